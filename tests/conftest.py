@@ -36,6 +36,11 @@ def sf001():
     return data_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd():
+    return data_dir("odd")
+
+
 @pytest.fixture(scope="session")
 def sf01():
     return data_dir("sf0.01")

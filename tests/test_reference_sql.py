@@ -21,3 +21,9 @@ def job(name):
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_matches_reference_sql(spark, sf01, name):
     assert_same(job(name)(spark, sf01), sf01, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    """The same comparison over tables full of NULLs, repeated rows and repeated keys."""
+    assert_same(job(name)(spark, odd), odd, reference_sql(name))
