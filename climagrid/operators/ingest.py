@@ -40,7 +40,9 @@ def catalog_files(catalog: DataFrame, grid: str | None = None,
         F.col(file_column).alias("source_file"), "variables",
         _role_name("low_value").alias("low_name"),
         _role_name("mid_value").alias("mid_name"),
-        _role_name("high_value").alias("high_name"))
+        _role_name("high_value").alias("high_name"),
+        *[F.array_contains(F.col("variables")["name"], v).alias(f"declares_{v}")
+          for v in RCM_VARIABLES])
     return bounded_broadcast(cat)
 
 
@@ -71,8 +73,15 @@ def latest_deliveries(rows: DataFrame, key: str = "source_file") -> DataFrame:
 
 
 def has_declared_value() -> Column:
-    """True when at least one variable the catalog lists for the file is present."""
-    return F.exists("variables", lambda v: ~is_missing(variable_value(v["name"])))
+    """True when at least one variable the catalog lists for the file is present.
+
+    The per-file ``declares_*`` flags come from the catalog side, so the row
+    test is plain boolean logic that stays inside generated code.
+    """
+    test = F.lit(False)
+    for v in RCM_VARIABLES:
+        test = test | (F.col(f"declares_{v}") & ~is_missing(F.col(v)))
+    return test
 
 
 def drop_empty_cells(tagged: DataFrame) -> DataFrame:
@@ -118,9 +127,13 @@ def one_row_per_key(facts: DataFrame, value_cols: list[str]) -> DataFrame:
     return facts.groupBy(*key).agg(*[F.max(c).alias(c) for c in value_cols])
 
 
-def regional_statistics(cube_rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Long statistics of every catalogued regional file's newest delivery."""
-    files = catalog_files(catalog, "RCM")
+def regional_statistics(cube_rows: DataFrame, catalog: DataFrame,
+                        files: DataFrame | None = None) -> DataFrame:
+    """Long statistics of every catalogued regional file's newest delivery.
+
+    ``files`` may pass in an already prepared ``catalog_files(catalog, "RCM")``.
+    """
+    files = files if files is not None else catalog_files(catalog, "RCM")
     tagged = tag_dataset(cube_rows, files)
     kept = drop_empty_cells(latest_deliveries(tagged))
     facts = to_statistics(map_variables(kept))

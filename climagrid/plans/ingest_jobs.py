@@ -39,9 +39,10 @@ def run_regional_ingest(spark: SparkSession, tables_dir: str,
     """Load every catalogued regional file's newest delivery, replacing its dataset."""
     cube = read_table(spark, tables_dir, "cube_rows")
     catalog = read_table(spark, tables_dir, "dataset_catalog")
-    facts = ing.regional_statistics(cube, catalog)
+    files = ing.catalog_files(catalog, "RCM")
+    facts = ing.regional_statistics(cube, catalog, files)
     published = _publish(spark, facts, store, "ingest_regional")
-    tagged = ing.latest_deliveries(ing.tag_dataset(cube, ing.catalog_files(catalog, "RCM")))
+    tagged = ing.latest_deliveries(ing.tag_dataset(cube, files))
     return IngestRun(published, ing.ingest_report(tagged, published))
 
 
