@@ -70,12 +70,13 @@ def point_ewkt_rows(cells: DataFrame) -> DataFrame:
                             lat.alias("lat_back"))
 
 
-def split_antimeridian(cells: DataFrame, clamp_lat: float = 90.0) -> DataFrame:
+def split_antimeridian(cells: DataFrame, clamp_lat: float = 90.0,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per box part: boxes crossing +-180 become two, latitude clamped.
 
     ``part`` numbers the pieces from 0: for east > 180, [west, 180] then
     [-180, east - 360]; for west < -180, [west + 360, 180] then [-180, east].
-    Area is kept.
+    Area is kept.  Columns named in ``keep`` are carried along.
     """
     w, e = F.col("west"), F.col("east")
     s = F.greatest(F.col("south"), F.lit(-clamp_lat))
@@ -88,15 +89,15 @@ def split_antimeridian(cells: DataFrame, clamp_lat: float = 90.0) -> DataFrame:
                                   F.lit(180.0).alias("e")),
                          F.struct(F.lit(1).alias("part"), F.lit(-180.0).alias("w"), e.alias("e")))
     parts = F.when(e > 180.0, east_cross).when(w < -180.0, west_cross).otherwise(one)
-    return (cells.select("coordinate_hash", s.alias("south"), n.alias("north"),
+    return (cells.select("coordinate_hash", *keep, s.alias("south"), n.alias("north"),
                          F.inline(parts))
-            .select("coordinate_hash", "part", F.col("w").alias("west"), "south",
+            .select("coordinate_hash", *keep, "part", F.col("w").alias("west"), "south",
                     F.col("e").alias("east"), "north"))
 
 
-def mercator_boxes(cells: DataFrame) -> DataFrame:
+def mercator_boxes(cells: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Split boxes clipped to the Web Mercator latitude range; boxes wholly beyond drop."""
-    parts = split_antimeridian(cells)
+    parts = split_antimeridian(cells, keep=keep)
     s = F.greatest(F.col("south"), F.lit(-MERCATOR_MAX_LAT))
     n = F.least(F.col("north"), F.lit(MERCATOR_MAX_LAT))
     return (parts.withColumn("south", s).withColumn("north", n)

@@ -32,16 +32,20 @@ def _index_range(f_lo: Column, f_hi: Column, z: Column) -> Column:
 
 
 def tile_cover(cells: DataFrame, zooms: tuple[int, int] = ZOOMS) -> DataFrame:
-    """Every (box part, tile) pair overlapping with positive area, at each zoom.
+    """Every (box part, tile) pair overlapping with positive area, at each zoom."""
+    return cover_boxes(mercator_boxes(cells), F.lit(zooms[0]), F.lit(zooms[1]))
+
+
+def cover_boxes(boxes: DataFrame, min_zoom: Column, max_zoom: Column) -> DataFrame:
+    """Each box with every tile it overlaps with positive area, zooms ``min..max``.
 
     Candidate tiles come from the inverse projection with one tile of margin;
     the exact test is then made against the tile bounds in degrees, so a box
     edge that lies on a tile edge does not count as touching.  The work per
-    cell is a handful of candidates: no join is needed.
+    box is a handful of candidates: no join is needed.
     """
-    boxes = mercator_boxes(cells)
     z = F.col("z")
-    with_z = boxes.withColumn("z", F.explode(F.sequence(F.lit(zooms[0]), F.lit(zooms[1]))))
+    with_z = boxes.withColumn("z", F.explode(F.sequence(min_zoom, max_zoom)))
     xs = _index_range(tm.lon_to_tile_float(z, F.col("west")),
                       tm.lon_to_tile_float(z, F.col("east")), z)
     ys = _index_range(tm.lat_to_tile_float(z, F.col("north")),
@@ -53,7 +57,8 @@ def tile_cover(cells: DataFrame, zooms: tuple[int, int] = ZOOMS) -> DataFrame:
     return cand.where(overlap)
 
 
-def tile_geometry(covered: DataFrame, extent: int = EXTENT) -> DataFrame:
+def tile_geometry(covered: DataFrame, extent: int = EXTENT,
+                  keep: tuple[str, ...] = ("coordinate_hash", "part")) -> DataFrame:
     """Box corners projected to whole tile pixels, clamped to [0, extent]."""
     z, x, y = F.col("z"), F.col("x"), F.col("y")
 
@@ -61,7 +66,7 @@ def tile_geometry(covered: DataFrame, extent: int = EXTENT) -> DataFrame:
         return F.least(F.greatest(tm.round_half_up(v), F.lit(0)), F.lit(extent)).cast("int")
 
     return covered.select(
-        "coordinate_hash", "part", "z", "x", "y",
+        *keep, "z", "x", "y",
         px(tm.pixel_x(z, x, F.col("west"), extent)).alias("x0"),
         px(tm.pixel_y(z, y, F.col("north"), extent)).alias("y0"),
         px(tm.pixel_x(z, x, F.col("east"), extent)).alias("x1"),
@@ -103,6 +108,21 @@ def wide_value(name: Column) -> Column:
     return expr
 
 
+def allowed_attributes() -> Column:
+    """Map of the layer's ``allowed_output`` names to their values.
+
+    Values are floored where the layer's ``floor_values`` asks; NULL values
+    are left out.
+    """
+    entries = F.transform(
+        "allowed_output",
+        lambda name: F.struct(name.alias("key"),
+                              F.when(F.col("floor_values"),
+                                     F.floor(wide_value(name)).cast("double"))
+                              .otherwise(wide_value(name)).alias("value")))
+    return F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))
+
+
 def layer_attributes(export_rows: DataFrame, assigned: DataFrame, layers: DataFrame) -> DataFrame:
     """Export rows per layer, keeping only the layer's allowed attributes.
 
@@ -112,15 +132,65 @@ def layer_attributes(export_rows: DataFrame, assigned: DataFrame, layers: DataFr
     lay = bounded_broadcast(layers.select("layer", "allowed_output", "floor_values"))
     rows = (export_rows.join(assigned.select("coordinate_hash", "layer"), "coordinate_hash")
             .join(lay, "layer"))
-    entries = F.transform(
-        "allowed_output",
-        lambda name: F.struct(name.alias("key"),
-                              F.when(F.col("floor_values"),
-                                     F.floor(wide_value(name)).cast("double"))
-                              .otherwise(wide_value(name)).alias("value")))
-    kept = F.filter(entries, lambda e: e["value"].isNotNull())
     return rows.select("dataset_id", "coordinate_hash", "occurrence", "layer",
-                       F.map_from_entries(kept).alias("attrs"))
+                       allowed_attributes().alias("attrs"))
+
+
+def layer_boxes(cells: DataFrame, layers: DataFrame) -> DataFrame:
+    """Cell box parts clipped to every layer box they overlap, with the layer's settings.
+
+    Boxes are first split at 180 and cut to the Web Mercator latitude range,
+    then matched to the layers of their grid's family (a size-checked
+    broadcast of the layer table, overlap as the residual condition).
+    """
+    lay = bounded_broadcast(layers.select(
+        "layer", "tileset_kind", "minzoom", "maxzoom", "allowed_output", "floor_values",
+        F.when(F.col("tileset_kind") == "world", "world").otherwise("regional").alias("family"),
+        F.col("west").alias("l_west"), F.col("south").alias("l_south"),
+        F.col("east").alias("l_east"), F.col("north").alias("l_north")))
+    parts = (mercator_boxes(cells, keep=("grid",))
+             .withColumn("family", layer_kind_of_grid(F.col("grid"))))
+    w = F.greatest(F.col("west"), F.col("l_west"))
+    e = F.least(F.col("east"), F.col("l_east"))
+    s = F.greatest(F.col("south"), F.col("l_south"))
+    n = F.least(F.col("north"), F.col("l_north"))
+    return (parts.join(lay, "family").where((w < e) & (s < n))
+            .select("coordinate_hash", "part", "layer", "tileset_kind", "minzoom", "maxzoom",
+                    "allowed_output", "floor_values", w.alias("west"), s.alias("south"),
+                    e.alias("east"), n.alias("north")))
+
+
+def tileset_name(owner: str, dataset_id: Column, kind: Column, version: int) -> Column:
+    """``{owner}.{id}`` for world tilesets, ``{owner}.{id}-{kind}-v{version}`` otherwise."""
+    ident = F.concat(F.lit(f"{owner}."), dataset_id.cast("string"))
+    return F.when(kind == "world", ident).otherwise(
+        F.concat(ident, F.lit("-"), kind, F.lit(f"-v{version}")))
+
+
+def tileset_features(export_rows: DataFrame, cells: DataFrame, layers: DataFrame,
+                     owner: str = "atlasgrid", version: int = 3,
+                     extent: int = EXTENT) -> DataFrame:
+    """Every exported row as a pixel box in each tile of each layer it reaches.
+
+    The export rows meet the layer boxes (about one per cell) before any
+    zoom or tile fan-out, so the join shuffles per-cell rows, not per-tile
+    ones.  Each feature keeps the layer's allowed attributes; the tileset is
+    named from the dataset and the layer's kind, the layer from the dataset
+    and the configured layer.  Boxes that round to no area at a zoom are left
+    out of that zoom.
+    """
+    rows = export_rows.select("dataset_id", "coordinate_hash", "occurrence", *WIDE_COLUMNS)
+    per_layer = rows.join(layer_boxes(cells, layers), "coordinate_hash")
+    named = per_layer.select(
+        "dataset_id",
+        tileset_name(owner, F.col("dataset_id"), F.col("tileset_kind"), version).alias("tileset"),
+        F.concat(F.col("dataset_id").cast("string"), F.lit("_"), F.col("layer")).alias("layer"),
+        "minzoom", "maxzoom", "west", "south", "east", "north",
+        allowed_attributes().alias("attrs"))
+    covered = cover_boxes(named, F.col("minzoom"), F.col("maxzoom"))
+    feats = tile_geometry(covered, extent, keep=("dataset_id", "tileset", "layer", "attrs"))
+    return (feats.where((F.col("x0") < F.col("x1")) & (F.col("y0") < F.col("y1")))
+            .withColumn("extent", F.lit(extent)))
 
 
 def tile_feature_position(feats: DataFrame) -> DataFrame:

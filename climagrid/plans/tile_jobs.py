@@ -10,6 +10,8 @@ from climagrid.operators import scenarios as sc
 from climagrid.operators import tiling as tl
 from climagrid.session import run_dir
 from climagrid.sources import geojson as gj
+from climagrid.sources import vector_tiles as vt
+from climagrid.sources.store import DatasetStore
 from climagrid.sources.tables import read_table
 
 EXPORT_VERSION = "v3"
@@ -128,3 +130,31 @@ def geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map features per exported row as JSON text, written per version and dataset."""
     feats, out_dir = export_features(spark, tables_dir)
     return feats
+
+
+def build_tiles(spark: SparkSession, tables_dir: str, store: DatasetStore | None = None,
+                owner: str = "atlasgrid", version: int = 3,
+                dataset_ids: list[int] | None = None) -> tuple[DataFrame, DatasetStore]:
+    """Encode the east, west and world tilesets of the stored datasets into ``store``.
+
+    Tiles are kept in a dataset-partitioned store, so building again into the
+    same store refreshes those datasets' tilesets under the same names in one
+    atomic step while every other dataset's tiles stay as they are.
+    ``dataset_ids`` restricts the build to some datasets.
+    """
+    facts = read_table(spark, tables_dir, "stored_facts")
+    if dataset_ids is not None:
+        facts = facts.where(F.col("dataset_id").isin(list(dataset_ids)))
+    cells = read_table(spark, tables_dir, "grid_cells")
+    layers = read_table(spark, tables_dir, "map_layers")
+    export = sc.export_projection(facts, read_table(spark, tables_dir, "dataset_catalog"), cells)
+    feats = tl.tileset_features(export, cells, layers, owner, version)
+    store = store or DatasetStore(spark, f"{run_dir(spark, 'tilesets')}/tiles")
+    store.write(vt.encode_tiles(feats))
+    return store.read(), store
+
+
+def build_tilesets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encoded vector tiles of every stored dataset, one row per tile."""
+    tiles, _store = build_tiles(spark, tables_dir)
+    return tiles.select("tileset", "z", "x", "y", "layers", "features", "bytes", "tile")
