@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climagrid.schema import TILE_FEATS, WIDE_COLUMNS
+from climagrid.sources.files import filesystem
 
 POLYGON = 3
 MOVE_TO, LINE_TO, CLOSE_PATH = 1, 2, 7
@@ -281,16 +282,14 @@ def write_tile_files(tiles: DataFrame, out_dir: str) -> None:
     rows = tiles.select("tileset", "z", "x", "y", "tile")
 
     def write_partition(it) -> None:
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(root)
-        filesystem.create_dir(base, recursive=True)
+        fs, base = filesystem(root)
+        fs.create_dir(base, recursive=True)
         for r in it:
             final = f"{base}/{r.tileset}-{r.z}-{r.x}-{r.y}.mvt"
             tmp = f"{final}.{uuid.uuid4().hex}.tmp"
-            with filesystem.open_output_stream(tmp) as out:
+            with fs.open_output_stream(tmp) as out:
                 out.write(bytes(r.tile))
-            filesystem.move(tmp, final)
+            fs.move(tmp, final)
 
     rows.foreachPartition(write_partition)
 
