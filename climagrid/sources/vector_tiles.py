@@ -8,8 +8,8 @@ properties are numeric.  Reading accepts any geometry and keeps its bounding
 box, and any numeric property value.
 
 Because a tile is a concatenation of layers, each (tile, layer) group is
-encoded on its own executor and the tile is joined from its layers' bytes
-inside the JVM; no group is larger than one layer of one tile.
+encoded on its own and the tile is joined from its layers' bytes inside the
+JVM; no Python call holds more than one layer of one tile.
 
 Files are named ``{tileset}-{z}-{x}-{y}.mvt``.
 """
@@ -20,7 +20,6 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -235,32 +234,69 @@ LAYER_BYTES = T.StructType([
 ])
 
 
-def _encode_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """All features of one (tile, layer) -> that layer's encoded bytes."""
-    pdf = pdf.sort_values(["y0", "x0", "y1", "x1"], kind="stable")
-    feats = ((r.x0, r.y0, r.x1, r.y1, dict(r.attrs) if r.attrs is not None else {})
-             for r in pdf.itertuples(index=False))
-    first = pdf.iloc[0]
-    data = encode_layer(first["layer"], int(first["extent"]), feats)
-    return pd.DataFrame([{
-        "dataset_id": int(first["dataset_id"]), "tileset": first["tileset"],
-        "z": int(first["z"]), "x": int(first["x"]), "y": int(first["y"]),
-        "layer": first["layer"], "features": len(pdf), "layer_bytes": data}])
+GROUP = ["tileset", "z", "x", "y", "layer"]
+
+
+def _encode_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Encode the (tile, layer) groups of one partition, whose rows arrive sorted by group.
+
+    A group's rows are contiguous, so each layer is encoded as soon as the
+    next group starts; only one group is held at a time.
+    """
+    schema = _arrow(LAYER_BYTES)
+    out: dict[str, list] = {f.name: [] for f in LAYER_BYTES.fields}
+    key, meta, feats = None, None, []
+
+    def flush():
+        name, extent = meta["layer"], meta["extent"]
+        out["dataset_id"].append(meta["dataset_id"])
+        for c in GROUP:
+            out[c].append(meta[c])
+        out["features"].append(len(feats))
+        out["layer_bytes"].append(encode_layer(name, extent, feats))
+
+    for batch in batches:
+        cols = batch.to_pydict()
+        for i in range(batch.num_rows):
+            k = tuple(cols[c][i] for c in GROUP)
+            if k != key:
+                if key is not None:
+                    flush()
+                key, feats = k, []
+                meta = {c: cols[c][i] for c in GROUP + ["dataset_id", "extent"]}
+            attrs = cols["attrs"][i]
+            feats.append((cols["x0"][i], cols["y0"][i], cols["x1"][i], cols["y1"][i],
+                          dict(attrs) if attrs is not None else {}))
+        if len(out["layer"]) >= 256:
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
+            out = {f.name: [] for f in LAYER_BYTES.fields}
+    if key is not None:
+        flush()
+    if out["layer"]:
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+
+def _arrow(schema: T.StructType) -> pa.Schema:
+    kinds = {T.StringType: pa.string(), T.IntegerType: pa.int32(), T.LongType: pa.int64(),
+             T.DoubleType: pa.float64(), T.BinaryType: pa.binary()}
+    return pa.schema([(f.name, kinds[type(f.dataType)]) for f in schema.fields])
 
 
 def encode_tiles(features: DataFrame) -> DataFrame:
     """Encoded tiles from box features.
 
     ``features`` has ``dataset_id, tileset, z, x, y, layer, extent, x0, y0, x1,
-    y1`` and ``attrs map<string,double>``.  Each (tile, layer) group is encoded
-    in one Arrow-batched Python call; the layers of a tile (a few dozen at
-    most) are then concatenated in name order by a JVM aggregate.
+    y1`` and ``attrs map<string,double>``.  Rows are hash-partitioned on the
+    (tile, layer) group and sorted within each partition, so one Arrow-batched
+    Python pass per partition encodes every group in turn (features in pixel
+    order).  The layers of a tile (a few dozen at most) are then concatenated
+    in name order by a JVM aggregate.
     """
-    cols = ["dataset_id", "tileset", "z", "x", "y", "layer", "extent",
-            "x0", "y0", "x1", "y1", "attrs"]
+    cols = ["dataset_id", *GROUP, "extent", "x0", "y0", "x1", "y1", "attrs"]
     layers = (features.select(*cols)
-              .groupBy("tileset", "z", "x", "y", "layer")
-              .applyInPandas(_encode_group, LAYER_BYTES))
+              .repartition(*GROUP)
+              .sortWithinPartitions(*GROUP, "y0", "x0", "y1", "x1")
+              .mapInArrow(_encode_sorted, LAYER_BYTES))
     parts = F.sort_array(F.collect_list(F.struct("layer", "layer_bytes")))
     tile = F.aggregate(parts, F.lit(b"").cast("binary"),
                        lambda acc, p: F.concat(acc, p["layer_bytes"]))
@@ -307,12 +343,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 for c in WIDE_COLUMNS:
                     v = props.get(c)
                     cols[c].append(v if isinstance(v, float) else None)
-        yield pa.RecordBatch.from_pydict(cols, schema=_arrow_schema())
-
-
-def _arrow_schema() -> pa.Schema:
-    kinds = {T.StringType: pa.string(), T.IntegerType: pa.int32(), T.DoubleType: pa.float64()}
-    return pa.schema([(f.name, kinds[type(f.dataType)]) for f in TILE_FEATS.fields])
+        yield pa.RecordBatch.from_pydict(cols, schema=_arrow(TILE_FEATS))
 
 
 def decode_tiles(tiles: DataFrame) -> DataFrame:
