@@ -33,12 +33,17 @@ def format_g4(c: Column) -> Column:
     general = F.regexp_replace(text, r"\.(e|$)", "$1")
     # Fast path, exact on the lattices: a value within half a unit of its
     # fourth significant digit of a non-zero tenth t (|t| < 1000) prints as t.
-    t = F.round(x, 1)
-    near = ((t != 0.0) & (F.abs(t) < 1000.0)
+    # The text of t is built from its whole number of tenths with integer
+    # arithmetic, which keeps the common case free of decimal conversions.
+    w = F.rint(x * F.lit(10.0))
+    t = w / F.lit(10.0)
+    near = ((w != 0.0) & (F.abs(w) < 10000.0)
             & (F.abs(x - t) < F.lit(5e-5) * F.greatest(F.abs(t), F.lit(1.0))))
-    whole = (t * 10.0).cast("long")
-    tenth = F.when(whole % 10 == 0, (whole / 10).cast("long").cast("string")) \
-        .otherwise(t.cast("decimal(5,1)").cast("string"))
+    a = F.abs(w.cast("long"))
+    tenth = F.concat(F.when(w < 0.0, F.lit("-")).otherwise(F.lit("")),
+                     (a / 10).cast("long").cast("string"),
+                     F.when(a % 10 != 0, F.concat(F.lit("."), (a % 10).cast("string")))
+                     .otherwise(F.lit("")))
     return F.when(x == 0.0, F.lit("0")).when(near, tenth).otherwise(general)
 
 
