@@ -92,7 +92,11 @@ def merge_values(stored: DataFrame, updates: DataFrame, run_time: Column) -> tup
     skey = stored.select(F.col("dataset_id").alias("_u_id"),
                          F.col("coordinate_hash").alias("_u_hash"),
                          F.lower(F.col("warming_scenario")).alias("_u_scen"))
-    unmatched = upd.join(skey, ["_u_id", "_u_hash", "_u_scen"], "left_anti")
+    unmatched = (upd.join(skey, ["_u_id", "_u_hash", "_u_scen"], "left_anti")
+                 .select(F.col("_u_id").alias("dataset_id"),
+                         F.col("_u_hash").alias("coordinate_hash"),
+                         F.col("_u_scen").alias("warming_scenario"),
+                         F.col("_u_values").alias("values")))
     return merged, unmatched
 
 
