@@ -23,9 +23,12 @@ DATASET_CSV_COLUMNS = ["id", "slug", "name", "description", "parent_category",
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Header CSV; fields with commas, quotes or line breaks are quoted with
-    doubled quotes; NULL is an empty field and an empty string is quoted."""
+    doubled quotes; NULL is an empty field and an empty string is quoted.
+    Leading and trailing spaces are written as they are (Spark trims them on
+    write by default), so text keys survive the round trip."""
     (df.write.mode("errorifexists").option("header", True).option("quote", '"')
        .option("escape", '"').option("nullValue", None).option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("encoding", "UTF-8").csv(path))
 
 
