@@ -134,15 +134,17 @@ def geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_tiles(spark: SparkSession, tables_dir: str, store: DatasetStore | None = None,
                 owner: str = "atlasgrid", version: int = 3,
-                dataset_ids: list[int] | None = None) -> tuple[DataFrame, DatasetStore]:
+                dataset_ids: list[int] | None = None,
+                facts: DataFrame | None = None) -> tuple[DataFrame, DatasetStore]:
     """Encode the east, west and world tilesets of the stored datasets into ``store``.
 
     Tiles are kept in a dataset-partitioned store, so building again into the
     same store refreshes those datasets' tilesets under the same names in one
     atomic step while every other dataset's tiles stay as they are.
-    ``dataset_ids`` restricts the build to some datasets.
+    ``dataset_ids`` restricts the build to some datasets; ``facts`` replaces
+    the stored facts, e.g. by a freshly ingested statistics table.
     """
-    facts = read_table(spark, tables_dir, "stored_facts")
+    facts = facts if facts is not None else read_table(spark, tables_dir, "stored_facts")
     if dataset_ids is not None:
         facts = facts.where(F.col("dataset_id").isin(list(dataset_ids)))
     cells = read_table(spark, tables_dir, "grid_cells")

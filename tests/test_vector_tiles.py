@@ -93,3 +93,25 @@ def test_features_stay_inside_tiles_and_layers(spark, sf001):
     assert bad.count() == 0
     world = feats.where(~F.col("tileset").contains("-"))
     assert world.where(F.exists(F.map_values("attrs"), lambda v: v != F.floor(v))).count() == 0
+
+
+def test_world_tileset_from_global_facts(spark, sf01):
+    """Global datasets go to one world tileset whose attributes are floored mids."""
+    from climagrid.plans import ingest_jobs
+
+    facts = ingest_jobs.ingest_all_datasets(spark, sf01)
+    tiles, _ = tile_jobs.build_tiles(spark, sf01, facts=facts)
+    world = tiles.where(~F.col("tileset").contains("-"))
+    assert world.count() > 0
+    feats = vt.decode_tiles(world)
+    allowed = read_table(spark, sf01, "map_layers").where("tileset_kind = 'world'") \
+        .select("allowed_output").first()[0]
+    cols = [c for c in allowed]
+    assert all(c.endswith("_mid") for c in cols)
+    rows = feats.select(*cols).collect()
+    assert rows
+    for r in rows:
+        for v in r:
+            assert v is None or v == int(v)
+    regional = tiles.where(F.col("tileset").contains("-")).select("tileset").distinct().collect()
+    assert all(t.tileset.endswith("-v3") for t in regional)
