@@ -204,11 +204,19 @@ def validate_checksums(compared: DataFrame) -> DataFrame:
 
 
 def latitude_coverage(in_tiles: DataFrame) -> DataFrame:
-    """Per tile and latitude, the ascending tenths longitudes of its source points."""
+    """Per tile and latitude, the ascending tenths longitudes of its source points.
+
+    Repeated points are counted per longitude before the shuffle, so only
+    distinct longitudes (at most one per lattice column) move; the list with
+    its repeats is rebuilt from the counts in the final expression.
+    """
     pts = in_tiles.select(*TILE, tm.tenths(F.col("lat")).alias("lat_tenths"),
                           tm.tenths(F.col("lon")).alias("lon_tenths"))
-    return pts.groupBy(*TILE, "lat_tenths").agg(
-        F.sort_array(F.collect_list("lon_tenths")).alias("lons"))
+    counted = pts.groupBy(*TILE, "lat_tenths", "lon_tenths").agg(F.count(F.lit(1)).alias("_c"))
+    runs = F.sort_array(F.collect_list(F.struct("lon_tenths", "_c")))
+    lons = F.flatten(F.transform(runs, lambda r: F.array_repeat(r["lon_tenths"],
+                                                                r["_c"].cast("int"))))
+    return counted.groupBy(*TILE, "lat_tenths").agg(lons.alias("lons"))
 
 
 def _feature_buckets(feats: DataFrame, size: int) -> DataFrame:
