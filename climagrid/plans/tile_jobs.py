@@ -28,6 +28,27 @@ def cell_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.cell_envelope(read_table(spark, tables_dir, "grid_cells"))
 
 
+def lattice_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell of the regional and global lattices, reconciled with the cell table.
+
+    The lattices are generated from index ranges (no cross join of axes), keyed
+    and boxed like stored cells, and fully outer-joined with ``grid_cells`` on
+    the key: ``in_table`` is false for lattice cells the table lacks, and
+    ``on_lattice`` is false for table cells that are off the lattice.
+    """
+    lattice = geo.lattice_cells(spark, "RCM").unionByName(geo.lattice_cells(spark, "GCM"))
+    cols = ["grid", "lon", "lat", "west", "south", "east", "north"]
+    table = read_table(spark, tables_dir, "grid_cells").select(
+        "coordinate_hash", *[F.col(c).alias(f"t_{c}") for c in cols])
+    joined = lattice.withColumn("_lattice", F.lit(True)).join(
+        table.withColumn("_table", F.lit(True)), "coordinate_hash", "full_outer")
+    return joined.select(
+        "coordinate_hash",
+        *[F.coalesce(F.col(c), F.col(f"t_{c}")).alias(c) for c in cols],
+        F.col("_table").isNotNull().alias("in_table"),
+        F.col("_lattice").isNotNull().alias("on_lattice"))
+
+
 def point_ewkt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cell centre as extended WKT, with the numbers parsed back."""
     return geo.point_ewkt_rows(read_table(spark, tables_dir, "grid_cells"))

@@ -71,3 +71,21 @@ def test_replace_grid_refuses_dangling_facts(spark, sf001):
     rebuilt = store_jobs.replace_grid(spark, sf001)
     assert sorted(r.coordinate_hash for r in rebuilt.collect()) == \
         sorted(r.coordinate_hash for r in cells.collect())
+
+
+def test_lattice_holds_every_stored_cell(spark, odd):
+    cells = tile_jobs.lattice_cells(spark, odd)
+    counts = {(r.grid, r.in_table, r.on_lattice): r["count"]
+              for r in cells.groupBy("grid", "in_table", "on_lattice").count().collect()}
+    assert counts[("RCM", True, True)] + counts[("RCM", False, True)] == 1800 * 901
+    assert counts[("GCM", True, True)] + counts[("GCM", False, True)] == 240 * 120
+    table = read_table(spark, odd, "grid_cells")
+    assert counts[("RCM", True, True)] + counts[("GCM", True, True)] == table.count()
+    assert not any(on is False for (_g, _t, on) in counts)
+    matched = cells.where("in_table").join(
+        table.select("coordinate_hash", *[F.col(c).alias(f"t_{c}") for c in
+                                          ("lon", "lat", "west", "south", "east", "north")]),
+        "coordinate_hash")
+    worst = matched.select(*[F.max(F.abs(F.col(c) - F.col(f"t_{c}"))).alias(c) for c in
+                             ("lon", "lat", "west", "south", "east", "north")]).first()
+    assert all(v < 1e-6 for v in worst)
