@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climagrid.functions.keys import rcm_hash, snap_rcm
+from climagrid.operators.common import bounded_broadcast
 from climagrid.operators.scenarios import percent_of, pivot_scenarios_max
 from climagrid.schema import CHANGE_STEMS, MID_COLUMNS, NOT_FOUND_COORD, NOT_FOUND_NAME
 
@@ -46,9 +47,10 @@ def geocode(addresses: DataFrame, gazetteer: DataFrame,
     Each distinct key is looked up once: keys already in ``cache`` (hits and
     misses) are reused, and only the rest are resolved and added.  A NULL city
     never matches.  The result keeps every input column, one row per address.
-    The join back to the addresses is keyed by (country, city); adaptive
-    execution broadcasts the lookup when it is small and splits a hot city's
-    partition when it is not.
+    The lookup has one row per distinct key, so it is broadcast after a
+    bounded row count and the addresses are never shuffled, however many of
+    them share one city.  Only a lookup beyond that bound is joined by a
+    shuffle, where adaptive execution splits a hot city's partition.
     """
     keys = (addresses.where(F.col("city").isNotNull() & F.col("country").isNotNull())
             .select(*LOOKUP_KEY).distinct())
@@ -57,7 +59,7 @@ def geocode(addresses: DataFrame, gazetteer: DataFrame,
         new_cache = cache.unionByName(resolve(todo, gazetteer))
     else:
         new_cache = resolve(keys, gazetteer)
-    lookup = new_cache.select(*LOOKUP_KEY, "place_name", "long", "lat")
+    lookup = bounded_broadcast(new_cache.select(*LOOKUP_KEY, "place_name", "long", "lat"))
     joined = addresses.join(lookup, LOOKUP_KEY, "left")
     miss = F.col("place_name").isNull()
     out = joined.select(
