@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from climagrid.operators import reconcile as rc
 from climagrid.operators import tiling as tl
+from climagrid.session import run_dir
 from climagrid.sources.tables import read_table
 
 
@@ -15,6 +16,18 @@ def _scan(spark: SparkSession, tables_dir: str) -> DataFrame:
                               read_table(spark, tables_dir, "dataset_catalog"))
 
 
+def _written_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed source lines, written once under the shared folder and read back.
+
+    The checks below read the parsed lines in several branches; writing them
+    once parses every line once, cuts the lineage and lets each branch read
+    only the columns it needs.
+    """
+    path = f"{run_dir(spark, 'source_scan')}/scan"
+    _scan(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _in_tiles(spark: SparkSession, tables_dir: str, scanned: DataFrame | None = None) -> DataFrame:
     scanned = scanned if scanned is not None else _scan(spark, tables_dir)
     pts = scanned.select("file_key", "line_no", "dataset_id", "lon", "lat")
@@ -57,7 +70,7 @@ def coverage_semi_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scanned = _scan(spark, tables_dir)
+    scanned = _written_scan(spark, tables_dir)
     in_tiles = _in_tiles(spark, tables_dir, scanned)
     pos = tl.tile_feature_position(read_table(spark, tables_dir, "tile_feats"))
     kept = rc.coverage_semi_join(pos, in_tiles)
@@ -99,6 +112,6 @@ def point_in_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of each source point against the feature covering it."""
-    scanned = _scan(spark, tables_dir)
+    scanned = _written_scan(spark, tables_dir)
     return rc.validate_points(_in_tiles(spark, tables_dir, scanned),
                               read_table(spark, tables_dir, "tile_feats"), scanned)
