@@ -102,3 +102,44 @@ def test_store_write_is_idempotent(spark):
     after = sorted(store.read().collect())
     assert [r for r in after if r.dataset_id == 1] == [r for r in once if r.dataset_id == 1]
     assert [r.mid_value for r in after if r.dataset_id == 2] == [None]
+
+
+
+def _checksum_parts(spark, tables, feats):
+    """Latitude comparison of ``feats`` against the source lines, and the matched features."""
+    from climagrid.operators import reconcile as rc
+    from climagrid.sources.tables import read_table
+
+    scanned = rc.source_csv_scan(read_table(spark, tables, "source_lines"),
+                                 read_table(spark, tables, "dataset_catalog"))
+    in_tiles = rc.bbox_filter(scanned.select("file_key", "line_no", "dataset_id", "lon", "lat"),
+                              feats)
+    kept = rc.coverage_semi_join(tl.tile_feature_position(feats), in_tiles)
+    return rc.compare_zonal_means(rc.zonal_sides(in_tiles, scanned, kept)), kept
+
+
+@settings(max_examples=3, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.integers(0, 10**6), st.sampled_from([1.0, -1.0, 0.5, 1e-3]))
+def test_seeded_corruption_is_reported(spark, sf01, pick, delta):
+    """Changing one matched tile value at a passing latitude makes that latitude fail."""
+    from climagrid.sources.tables import read_table
+
+    key = ["tileset", "z", "x", "y", "lat_tenths"]
+    # Each feature carries its row number in the layer name, which positions keep.
+    feats = read_table(spark, sf01, "tile_feats")
+    numbered = feats.withColumn("layer", F.concat_ws("#", F.col("layer"), F.monotonically_increasing_id()))
+    numbered = spark.createDataFrame(numbered.collect(), numbered.schema)
+    status, kept = _checksum_parts(spark, sf01, numbered)
+    candidates = (kept.join(status.where("status = 'ok'").select(*key), key)
+                  .where(F.col("data_2c_mid").isNotNull() & ~F.isnan("data_2c_mid"))
+                  .select("layer", *key).orderBy("layer").collect())
+    assert candidates
+    target = candidates[pick % len(candidates)]
+    corrupted = numbered.withColumn(
+        "data_2c_mid", F.when(F.col("layer") == target["layer"], F.col("data_2c_mid") + delta)
+        .otherwise(F.col("data_2c_mid")))
+    after, _kept = _checksum_parts(spark, sf01, corrupted)
+    row = after.where(" AND ".join(f"{k} = {target[k]!r}" if isinstance(target[k], str)
+                                   else f"{k} = {target[k]}" for k in key)).first()
+    assert row["status"] == "mismatch"
