@@ -168,10 +168,13 @@ def zonal_mean(sides: DataFrame) -> DataFrame:
     return sides.select("side", *TILE, "lat_tenths", "n", *means)
 
 
-def compare_zonal_means(sides: DataFrame) -> DataFrame:
+def compare_zonal_means(sides: DataFrame, compat: bool = False) -> DataFrame:
     """Full outer comparison of the two sides per tile and latitude.
 
     Means are compared exactly by cross-multiplying decimal sums and counts.
+    ``compat`` reproduces the older check: an inner join (latitudes missing on
+    one side are not reported) comparing floating-point means, row counts
+    ignored.
     """
     key = TILE + ["lat_tenths"]
 
@@ -179,6 +182,15 @@ def compare_zonal_means(sides: DataFrame) -> DataFrame:
         s = sides.where(F.col("side") == name).drop("side")
         return s.select(*key, *[F.col(c).alias(f"{tag}_{c}") for c in s.columns if c not in key])
 
+    if compat:
+        j = side("source", "s").join(side("tile", "t"), key, "inner")
+        same = F.lit(True)
+        for c in CHANGE_MIDS:
+            mean_s = F.col(f"s_sum_{c}").cast("double") / F.col(f"s_cnt_{c}")
+            mean_t = F.col(f"t_sum_{c}").cast("double") / F.col(f"t_cnt_{c}")
+            same = same & mean_s.eqNullSafe(mean_t)
+        return j.select(*key, F.when(same, "ok").otherwise("mismatch").alias("status"))
+
     j = side("source", "s").join(side("tile", "t"), key, "full_outer")
     same = F.col("s_n") == F.col("t_n")
     for c in CHANGE_MIDS:

@@ -101,13 +101,20 @@ def _sentinel_rule(a: Column, b: Column, value: Column) -> Column:
             .otherwise(value))
 
 
-def percent_of(mid: Column, base: Column) -> Column:
+def percent_of(mid: Column, base: Column, compat: bool = False) -> Column:
     """``100 * mid / base`` rounded half away from zero, with sentinels kept.
 
     Decimal division keeps eight fractional digits; two one-decimal values can
     never give a quotient that close to a half without being exactly on it, so
     the rounding is exact.  A zero or NULL baseline gives NULL.
+
+    ``compat`` reproduces the older view: only -99999 is guarded (so barren
+    over barren gives 100) and a zero baseline fails the query.
     """
+    if compat:
+        err = F.lit(ERROR_VALUE)
+        value = F.round(mid * F.lit(Decimal(100)) / base, 0).cast("int")
+        return F.when((mid == err) | (base == err), err).otherwise(value).cast("int")
     exact = F.try_divide(mid * F.lit(Decimal(100)), base)
     rounded = F.round(exact, 0).try_cast("int")
     value = F.when(mid.isNull() | base.isNull() | (base == 0), F.lit(None).cast("int")) \
@@ -115,35 +122,41 @@ def percent_of(mid: Column, base: Column) -> Column:
     return _sentinel_rule(mid, base, value).cast("int")
 
 
-def percent_of_baseline(wide: DataFrame, keys: list[str]) -> DataFrame:
+def percent_of_baseline(wide: DataFrame, keys: list[str], compat: bool = False) -> DataFrame:
     """Each non-baseline mid as a percentage of the baseline mid of the same row."""
     base = F.col("data_baseline_mid")
-    cols = [percent_of(F.col(f"data_{stem}_mid"), base).alias(f"data_{stem}_mid_percent")
+    cols = [percent_of(F.col(f"data_{stem}_mid"), base, compat).alias(f"data_{stem}_mid_percent")
             for stem in CHANGE_STEMS]
     return wide.select(*keys, base.alias("data_baseline_mid"), *cols)
 
 
 def rebase_baseline(wide: DataFrame, keys: list[str], neutral_low_high: float = 0.0,
-                    neutral_mid: float = 1.0) -> DataFrame:
+                    neutral_mid: float = 1.0, compat: bool = False) -> DataFrame:
     """Move baseline values to ``data_baseline_absolute_*`` and neutralise the baseline.
 
-    NULL and both sentinels in the old value are kept as they were.
+    NULL and both sentinels in the old value are kept as they were.  ``compat``
+    reproduces the older view, whose baseline mid is the neutral mid even
+    where the old value was NULL or a sentinel.
     """
     neutral = {"low": neutral_low_high, "mid": neutral_mid, "high": neutral_low_high}
     cols = []
     for role in ROLES:
         old = F.col(f"data_baseline_{role}")
         keep = old.isNull() | old.isin(ERROR_VALUE, BARREN_VALUE)
+        if compat and role == "mid":
+            keep = F.lit(False)
         new = F.when(keep, old).otherwise(F.lit(Decimal(str(neutral[role]))).cast("decimal(6,1)"))
         cols.append(new.cast("decimal(6,1)").alias(f"data_baseline_{role}"))
     absolute = [F.col(f"data_baseline_{r}").alias(f"data_baseline_absolute_{r}") for r in ROLES]
     return wide.select(*keys, *cols, *absolute)
 
 
-def change_to_absolute(wide_max: DataFrame) -> DataFrame:
+def change_to_absolute(wide_max: DataFrame, compat: bool = False) -> DataFrame:
     """Scenario deltas plus the baseline of the same role, sentinels kept.
 
     The sum of two ``decimal(6,1)`` values is exact as ``decimal(7,1)``.
+    ``compat`` reproduces the older view, which adds sentinels like values
+    (barren plus barren gives -177776).
     """
     cols = [F.col(f"data_baseline_{r}") for r in ROLES]
     for stem in CHANGE_STEMS:
@@ -151,8 +164,8 @@ def change_to_absolute(wide_max: DataFrame) -> DataFrame:
             d = F.col(f"data_{stem}_{role}")
             b = F.col(f"data_baseline_{role}")
             total = F.when(d.isNull() | b.isNull(), F.lit(None)).otherwise(d + b)
-            cols.append(_sentinel_rule(d, b, total).cast("decimal(7,1)")
-                        .alias(f"data_{stem}_{role}"))
+            value = total if compat else _sentinel_rule(d, b, total)
+            cols.append(value.cast("decimal(7,1)").alias(f"data_{stem}_{role}"))
     return wide_max.select(*KEY, *cols)
 
 

@@ -87,9 +87,9 @@ def latitude_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rc.latitude_coverage(_in_tiles(spark, tables_dir))
 
 
-def compare_zonal_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_zonal_means(spark: SparkSession, tables_dir: str, compat: bool = False) -> DataFrame:
     """Per tile and latitude: ok, mismatch, or missing on one side."""
-    return rc.compare_zonal_means(_sides(spark, tables_dir))
+    return rc.compare_zonal_means(_sides(spark, tables_dir), compat)
 
 
 def validate_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,25 +27,25 @@ def pivot_scenarios_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.pivot_scenarios_max(_facts(spark, tables_dir))
 
 
-def percent_of_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def percent_of_baseline(spark: SparkSession, tables_dir: str, compat: bool = False) -> DataFrame:
     """Each level's mid as a whole percentage of the baseline mid."""
-    return sc.percent_of_baseline(sc.pivot_scenarios(_facts(spark, tables_dir)), OCC_KEY)
+    return sc.percent_of_baseline(sc.pivot_scenarios(_facts(spark, tables_dir)), OCC_KEY, compat)
 
 
 def rebase_baseline(spark: SparkSession, tables_dir: str, neutral_low_high: float = 0.0,
-                    neutral_mid: float = 1.0) -> DataFrame:
+                    neutral_mid: float = 1.0, compat: bool = False) -> DataFrame:
     """Baseline moved to absolute columns, neutral values in its place."""
     return sc.rebase_baseline(sc.pivot_scenarios(_facts(spark, tables_dir)), OCC_KEY,
-                              neutral_low_high, neutral_mid)
+                              neutral_low_high, neutral_mid, compat)
 
 
-def change_to_absolute(spark: SparkSession, tables_dir: str) -> DataFrame:
+def change_to_absolute(spark: SparkSession, tables_dir: str, compat: bool = False) -> DataFrame:
     """Absolute values of change datasets (baseline plus each delta)."""
     catalog = read_table(spark, tables_dir, "dataset_catalog")
     change_ids = bounded_broadcast(
         catalog.where(F.col("is_change")).select(F.col("id").alias("dataset_id")))
     facts = _facts(spark, tables_dir).join(change_ids, "dataset_id", "left_semi")
-    return sc.change_to_absolute(sc.pivot_scenarios_max(facts))
+    return sc.change_to_absolute(sc.pivot_scenarios_max(facts), compat)
 
 
 def export_projection(spark: SparkSession, tables_dir: str) -> DataFrame:

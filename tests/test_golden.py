@@ -219,3 +219,51 @@ def test_merge_values_inserts_nothing(spark):
     # Stamp never moves backward: old stamp after T gets +1 ms.
     assert str(rows["0.5"].updated_at).startswith("2026-08-01 00:00:00.001")
     assert rows["1.0"].values is None
+
+
+def _wide_row(spark, base, mid, low=None, high=None):
+    cols = {c: None for c in scenarios.WIDE_COLUMNS}
+    cols["data_baseline_mid"], cols["data_1c_mid"] = base, mid
+    cols["data_baseline_low"], cols["data_1c_low"] = low, low
+    cols["data_baseline_high"], cols["data_1c_high"] = high, high
+    schema = ", ".join(["dataset_id int", "coordinate_hash string", "occurrence int"]
+                       + [f"{c} decimal(6,1)" for c in scenarios.WIDE_COLUMNS])
+    return spark.createDataFrame([(1, "h", 1, *[cols[c] for c in scenarios.WIDE_COLUMNS])], schema)
+
+
+def test_compat_views_reproduce_the_older_results(spark):
+    keys = ["dataset_id", "coordinate_hash", "occurrence"]
+    barren = D("-88888.0")
+    row = _wide_row(spark, barren, barren, barren, barren)
+    assert scenarios.percent_of_baseline(row, keys).first()["data_1c_mid_percent"] == -88888
+    assert scenarios.percent_of_baseline(row, keys, compat=True) \
+        .first()["data_1c_mid_percent"] == 100
+    assert scenarios.change_to_absolute(row.drop("occurrence")).first()["data_1c_mid"] == barren
+    assert scenarios.change_to_absolute(row.drop("occurrence"), compat=True) \
+        .first()["data_1c_mid"] == D("-177776.0")
+    empty = _wide_row(spark, None, D("2.0"))
+    assert scenarios.rebase_baseline(empty, keys).first()["data_baseline_mid"] is None
+    assert scenarios.rebase_baseline(empty, keys, compat=True) \
+        .first()["data_baseline_mid"] == D("1.0")
+    zero = _wide_row(spark, D("0.0"), D("2.0"))
+    assert scenarios.percent_of_baseline(zero, keys).first()["data_1c_mid_percent"] is None
+    with pytest.raises(Exception):
+        scenarios.percent_of_baseline(zero, keys, compat=True).collect()
+
+
+def test_compat_comparison_ignores_missing_latitudes(spark):
+    from climagrid.operators import reconcile
+
+    schema = ", ".join(["side string", "tileset string", "z int", "x int", "y int",
+                        "lat_tenths int", "n long"]
+                       + [f"{p}_{c} {'decimal(28,6)' if p == 'sum' else 'long'}"
+                          for c in reconcile.CHANGE_MIDS for p in ("sum", "cnt")])
+    vals = [D("3.0"), 2] * 5
+    sides = spark.createDataFrame(
+        [("source", "t", 5, 1, 1, 10, 2, *vals), ("tile", "t", 5, 1, 1, 10, 3, *vals),
+         ("source", "t", 5, 1, 1, 11, 2, *vals)], schema)
+    full = {r.lat_tenths: r.status for r in reconcile.compare_zonal_means(sides).collect()}
+    assert full == {10: "mismatch", 11: "missing_in_tile"}
+    old = {r.lat_tenths: r.status for r in
+           reconcile.compare_zonal_means(sides, compat=True).collect()}
+    assert old == {10: "ok"}
