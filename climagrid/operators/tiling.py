@@ -137,14 +137,16 @@ def layer_attributes(export_rows: DataFrame, assigned: DataFrame, layers: DataFr
 
 
 def layer_boxes(cells: DataFrame, layers: DataFrame) -> DataFrame:
-    """Cell box parts clipped to every layer box they overlap, with the layer's settings.
+    """Cell box parts clipped to every layer box they overlap.
 
     Boxes are first split at 180 and cut to the Web Mercator latitude range,
     then matched to the layers of their grid's family (a size-checked
-    broadcast of the layer table, overlap as the residual condition).
+    broadcast of the layer table, overlap as the residual condition).  Only
+    the key, part, layer name and clipped box are kept, so joins on the cell
+    key move narrow rows; layer settings are attached later by layer name.
     """
     lay = bounded_broadcast(layers.select(
-        "layer", "tileset_kind", "minzoom", "maxzoom", "allowed_output", "floor_values",
+        "layer",
         F.when(F.col("tileset_kind") == "world", "world").otherwise("regional").alias("family"),
         F.col("west").alias("l_west"), F.col("south").alias("l_south"),
         F.col("east").alias("l_east"), F.col("north").alias("l_north")))
@@ -155,8 +157,7 @@ def layer_boxes(cells: DataFrame, layers: DataFrame) -> DataFrame:
     s = F.greatest(F.col("south"), F.col("l_south"))
     n = F.least(F.col("north"), F.col("l_north"))
     return (parts.join(lay, "family").where((w < e) & (s < n))
-            .select("coordinate_hash", "part", "layer", "tileset_kind", "minzoom", "maxzoom",
-                    "allowed_output", "floor_values", w.alias("west"), s.alias("south"),
+            .select("coordinate_hash", "part", "layer", w.alias("west"), s.alias("south"),
                     e.alias("east"), n.alias("north")))
 
 
@@ -173,14 +174,16 @@ def tileset_features(export_rows: DataFrame, cells: DataFrame, layers: DataFrame
     """Every exported row as a pixel box in each tile of each layer it reaches.
 
     The export rows meet the layer boxes (about one per cell) before any
-    zoom or tile fan-out, so the join shuffles per-cell rows, not per-tile
-    ones.  Each feature keeps the layer's allowed attributes; the tileset is
+    zoom or tile fan-out, so the join shuffles narrow per-cell rows, not
+    per-tile ones; layer settings come from a broadcast of the layer table.  Each feature keeps the layer's allowed attributes; the tileset is
     named from the dataset and the layer's kind, the layer from the dataset
     and the configured layer.  Boxes that round to no area at a zoom are left
     out of that zoom.
     """
     rows = export_rows.select("dataset_id", "coordinate_hash", "occurrence", *WIDE_COLUMNS)
-    per_layer = rows.join(layer_boxes(cells, layers), "coordinate_hash")
+    settings = bounded_broadcast(layers.select("layer", "tileset_kind", "minzoom", "maxzoom",
+                                               "allowed_output", "floor_values"))
+    per_layer = rows.join(layer_boxes(cells, layers), "coordinate_hash").join(settings, "layer")
     named = per_layer.select(
         "dataset_id",
         tileset_name(owner, F.col("dataset_id"), F.col("tileset_kind"), version).alias("tileset"),
