@@ -84,9 +84,19 @@ def dataset_mids(facts: DataFrame, dataset_id: int) -> DataFrame:
 
 
 def enrich_points(points: DataFrame, facts: DataFrame, dataset_id: int) -> DataFrame:
-    """Each point with its snapped cell key and that cell's six mids; points never drop."""
+    """Each point with its snapped cell key and that cell's six mids; points never drop.
+
+    The mids are first looked up for the distinct cells the points fall in;
+    that lookup is broadcast back to the points when a bounded count allows,
+    so points crowding into one cell are not shuffled together.  A larger
+    lookup is joined by a shuffle, where adaptive execution splits a crowded
+    cell's partition.
+    """
     snapped = snap_points(points)
-    return (snapped.join(dataset_mids(facts, dataset_id), "coordinate_hash", "left")
+    touched = snapped.select("coordinate_hash").where(F.col("coordinate_hash").isNotNull()) \
+        .distinct()
+    lookup = bounded_broadcast(touched.join(dataset_mids(facts, dataset_id), "coordinate_hash"))
+    return (snapped.join(lookup, "coordinate_hash", "left")
             .select("point_id", "coordinate_hash", *MID_COLUMNS))
 
 
@@ -100,9 +110,18 @@ def points_scenario_percentages(points: DataFrame, facts: DataFrame, dataset_id:
 
 
 def address_climate(geocoded: DataFrame, facts: DataFrame, dataset_id: int) -> DataFrame:
-    """Geocoded addresses with the six mids of the cell at each found place."""
-    snapped = snap_points(geocoded, "long", "lat")
-    return (snapped.join(dataset_mids(facts, dataset_id), "coordinate_hash", "left")
+    """Geocoded addresses with the six mids of the cell at each found place.
+
+    Many addresses share a place, so each distinct place is snapped to its
+    cell and given that cell's mids first; the result (one row per place) is
+    broadcast back to the addresses after a bounded count.  Addresses of a
+    crowded city therefore never meet in one shuffle partition.
+    """
+    places = geocoded.select("long", "lat").distinct()
+    located = (snap_points(places, "long", "lat")
+               .join(dataset_mids(facts, dataset_id), "coordinate_hash", "left"))
+    lookup = bounded_broadcast(located)
+    return (geocoded.join(lookup, ["long", "lat"], "left")
             .select("pf_id", "place_name", "coordinate_hash", *MID_COLUMNS))
 
 
