@@ -337,9 +337,34 @@ def _check_shape(vars_: list[Variable], path: str) -> tuple[list[str], list[int]
     return dims, vars_[0].shape
 
 
-def plan_slabs(files: DataFrame, variables: list[str] | None,
-               slab_cells: int) -> DataFrame:
-    """Flat index ranges of at most ``slab_cells`` cells per file (headers only)."""
+def _axis(fetch, h: Header, dim: str, size: int) -> np.ndarray:
+    """Coordinate values along ``dim`` (the index when there is no coordinate variable)."""
+    coord = h.variables.get(dim)
+    if coord is not None and coord.dims == [dim]:
+        return unpack(read_flat(fetch, h, coord, 0, coord.shape[0]), coord)
+    return np.arange(size, dtype=np.float64)
+
+
+def _index_span(start: int, stop: int, shape: list[int], k: int) -> tuple[int, int] | None:
+    """Indices along dimension ``k`` that flat cells ``[start, stop)`` can touch.
+
+    ``None`` means every index: the range wraps past the end of dimension ``k``.
+    """
+    block = int(np.prod(shape[k + 1:], dtype=np.int64))
+    outer = block * shape[k]
+    if stop - start >= outer or start // outer != (stop - 1) // outer:
+        return None
+    return (start // block) % shape[k], ((stop - 1) // block) % shape[k]
+
+
+def plan_slabs(files: DataFrame, variables: list[str] | None, slab_cells: int,
+               bounds: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+    """Flat index ranges of at most ``slab_cells`` cells per file (headers only).
+
+    With ``bounds`` (inclusive coordinate ranges per dimension), a slab that
+    cannot hold a cell inside every bound is left out, so a regional read
+    skips the byte ranges of the rest of the globe.
+    """
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -347,12 +372,25 @@ def plan_slabs(files: DataFrame, variables: list[str] | None,
                 handle, fetch = _ranged_reader(f["path"])
                 try:
                     h = parse_header(fetch)
+                    dims, shape = _check_shape(_data_variables(h, variables), f["path"])
+                    masks = {}
+                    for d, (lo, hi) in (bounds or {}).items():
+                        if d in dims:
+                            k = dims.index(d)
+                            axis = _axis(fetch, h, d, shape[k])
+                            masks[k] = (axis >= lo) & (axis <= hi)
                 finally:
                     handle.close()
-                _dims, shape = _check_shape(_data_variables(h, variables), f["path"])
+                if any(not m.any() for m in masks.values()):
+                    continue
                 total = int(np.prod(shape, dtype=np.int64)) if shape else 0
                 for start in range(0, total, slab_cells):
-                    rows.append({**f, "start": start, "stop": min(total, start + slab_cells)})
+                    stop = min(total, start + slab_cells)
+                    spans = {k: _index_span(start, stop, shape, k) for k in masks}
+                    if any(span is not None and not masks[k][span[0]:span[1] + 1].any()
+                           for k, span in spans.items()):
+                        continue
+                    rows.append({**f, "start": start, "stop": stop})
             yield pa.RecordBatch.from_pylist(rows, schema=_arrow(SLAB))
 
     return files.mapInArrow(plan, SLAB)
@@ -403,12 +441,7 @@ def _slab_batch(s: dict, fetch, h: Header, dims: list[str], variables: list[str]
             cols[d] = pa.nulls(stop - start, pa.float64())
             continue
         k = file_dims.index(d)
-        coord = h.variables.get(d)
-        if coord is not None and coord.dims == [d]:
-            axis = unpack(read_flat(fetch, h, coord, 0, coord.shape[0]), coord)
-        else:
-            axis = np.arange(shape[k], dtype=np.float64)
-        cols[d] = pa.array(axis[idx[k]], from_pandas=True)
+        cols[d] = pa.array(_axis(fetch, h, d, shape[k])[idx[k]], from_pandas=True)
     by_name = {v.name: v for v in present}
     for name in out_vars:
         v = by_name.get(name)
@@ -422,7 +455,8 @@ def _slab_batch(s: dict, fetch, h: Header, dims: list[str], variables: list[str]
 
 def read_grid_files(spark: SparkSession, path: str, dims: list[str], variables: list[str],
                     slab_cells: int = 1 << 18, pattern: str = "*.nc",
-                    max_partitions: int | None = None) -> DataFrame:
+                    max_partitions: int | None = None,
+                    bounds: dict[str, tuple[float, float]] | None = None) -> DataFrame:
     """One row per index tuple of every file under ``path``.
 
     Columns: ``source_file`` (relative to ``path``), ``delivered_at`` (file
@@ -434,14 +468,20 @@ def read_grid_files(spark: SparkSession, path: str, dims: list[str], variables:
 
     Slabs (one small row each) are counted, then dealt round-robin over at
     most ``max_partitions`` tasks (default: four per core of the cluster).
+    ``bounds`` maps dimensions to inclusive coordinate ranges: slabs outside
+    them are never read, and the rows read are filtered to them exactly.
     """
     files = list_grid_files(spark, path, pattern)
-    slabs = plan_slabs(files, variables, slab_cells)
+    slabs = plan_slabs(files, variables, slab_cells, bounds)
     n = slabs.count()
     schema = grid_schema(dims, variables)
     limit = max_partitions or 4 * spark.sparkContext.defaultParallelism
     spread = slabs.repartition(max(1, min(n, limit))) if n > 1 else slabs
-    return spread.mapInArrow(_read_slabs(dims, variables, schema), schema)
+    out = spread.mapInArrow(_read_slabs(dims, variables, schema), schema)
+    for d, (lo, hi) in (bounds or {}).items():
+        if d in dims:
+            out = out.where(F.col(d).between(lo, hi))
+    return out
 
 
 def _arrow(schema: T.StructType) -> pa.Schema:

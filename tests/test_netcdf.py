@@ -118,3 +118,23 @@ def test_unpack_keeps_sentinels():
     var = netcdf.Variable("v", ["x"], [4], 6, {"_FillValue": 1e30}, 32, 0, False)
     got = netcdf.unpack(np.array([-99999.0, 1e30, np.nan, -88888.0]), var)
     assert got[0] == -99999.0 and np.isnan(got[1]) and np.isnan(got[2]) and got[3] == -88888.0
+
+
+def test_bounds_skip_slabs_and_filter_rows(spark, folder):
+    files = netcdf.list_grid_files(spark, folder)
+    all_slabs = netcdf.plan_slabs(files, ["packed"], 3).count()
+    kept = netcdf.plan_slabs(files, ["packed"], 3, {"y": (15.0, 25.0)}).count()
+    assert (all_slabs, kept) == (2, 1)
+    assert netcdf.plan_slabs(files, ["packed"], 3, {"y": (30.0, 40.0)}).count() == 0
+    df = netcdf.read_grid_files(spark, folder, ["y", "x"], ["packed"], slab_cells=2,
+                                bounds={"y": (15.0, 25.0), "x": (2.0, 3.0)})
+    assert sorted((r.y, r.x, r.packed) for r in df.collect()) == [(20.0, 2.0, 12.0),
+                                                                  (20.0, 3.0, 13.0)]
+
+
+def test_index_span():
+    # shape (2, 3): flat cells 0..5; dimension 0 is the row, 1 the column.
+    assert netcdf._index_span(0, 3, [2, 3], 0) == (0, 0)
+    assert netcdf._index_span(2, 4, [2, 3], 0) == (0, 1)
+    assert netcdf._index_span(1, 3, [2, 3], 1) == (1, 2)
+    assert netcdf._index_span(2, 4, [2, 3], 1) is None
