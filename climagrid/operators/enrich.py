@@ -40,13 +40,36 @@ def resolve(keys: DataFrame, gazetteer: DataFrame) -> DataFrame:
                     found.alias("found")))
 
 
-def geocode(addresses: DataFrame, gazetteer: DataFrame,
-            cache: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+RESOLVED = ("country string, city string, place_name string, long double, lat double, "
+            "status string")
+
+
+def external_lookup(misses: DataFrame, resolver) -> DataFrame:
+    """Keys the gazetteer missed, passed through a caller's ``resolver``.
+
+    ``resolver`` takes a pandas DataFrame of ``country, city`` and returns one
+    row per key with ``place_name, long, lat`` and ``status`` ('hit', 'miss'
+    or 'error').  It runs on the executors in Arrow batches of distinct keys,
+    so each key is asked for once per run.
+    """
+    def run(batches):
+        for keys in batches:
+            if len(keys):
+                yield resolver(keys[LOOKUP_KEY])
+
+    return misses.select(*LOOKUP_KEY).mapInPandas(run, RESOLVED)
+
+
+def geocode(addresses: DataFrame, gazetteer: DataFrame, cache: DataFrame | None = None,
+            resolver=None) -> tuple[DataFrame, DataFrame]:
     """Geocode addresses by exact (country, city); returns (result, updated cache).
 
     Each distinct key is looked up once: keys already in ``cache`` (hits and
     misses) are reused, and only the rest are resolved and added.  A NULL city
     never matches.  The result keeps every input column, one row per address.
+    Keys the gazetteer misses go to ``resolver`` when one is given (see
+    ``external_lookup``); a key it reports as an error counts as a miss in
+    this result but stays out of the cache, so a later run asks again.
     The lookup has one row per distinct key, so it is broadcast after a
     bounded row count and the addresses are never shuffled, however many of
     them share one city.  Only a lookup beyond that bound is joined by a
@@ -54,12 +77,25 @@ def geocode(addresses: DataFrame, gazetteer: DataFrame,
     """
     keys = (addresses.where(F.col("city").isNotNull() & F.col("country").isNotNull())
             .select(*LOOKUP_KEY).distinct())
-    if cache is not None:
-        todo = keys.join(cache.select(*LOOKUP_KEY), LOOKUP_KEY, "left_anti")
-        new_cache = cache.unionByName(resolve(todo, gazetteer))
-    else:
-        new_cache = resolve(keys, gazetteer)
-    lookup = bounded_broadcast(new_cache.select(*LOOKUP_KEY, "place_name", "long", "lat"))
+    todo = keys if cache is None else \
+        keys.join(cache.select(*LOOKUP_KEY), LOOKUP_KEY, "left_anti")
+    resolved = resolve(todo, gazetteer)
+    failed = None
+    if resolver is not None:
+        asked = external_lookup(resolved.where(~F.col("found")), resolver)
+        hit = F.col("status") == "hit"
+        answered = asked.select(
+            *LOOKUP_KEY,
+            F.when(hit, F.col("place_name")).otherwise(F.lit(NOT_FOUND_NAME)).alias("place_name"),
+            F.when(hit, F.col("long")).otherwise(F.lit(NOT_FOUND_COORD)).alias("long"),
+            F.when(hit, F.col("lat")).otherwise(F.lit(NOT_FOUND_COORD)).alias("lat"),
+            hit.alias("found"), (F.col("status") == "error").alias("_error"))
+        failed = answered.where("_error").drop("_error")
+        resolved = resolved.where(F.col("found")).unionByName(
+            answered.where(~F.col("_error")).drop("_error"))
+    new_cache = resolved if cache is None else cache.unionByName(resolved)
+    looked_up = new_cache if failed is None else new_cache.unionByName(failed)
+    lookup = bounded_broadcast(looked_up.select(*LOOKUP_KEY, "place_name", "long", "lat"))
     joined = addresses.join(lookup, LOOKUP_KEY, "left")
     miss = F.col("place_name").isNull()
     out = joined.select(

@@ -267,3 +267,35 @@ def test_compat_comparison_ignores_missing_latitudes(spark):
     old = {r.lat_tenths: r.status for r in
            reconcile.compare_zonal_means(sides, compat=True).collect()}
     assert old == {10: "ok"}
+
+
+def test_geocode_resolver_fills_misses_and_errors_are_not_cached(spark):
+    import pandas as pd
+
+    # Made-up places and a made-up resolver standing in for an external geocoder.
+    gaz = spark.createDataFrame(
+        [(1, "FR", "Lyon", "place", "Lyon, France", 4.8, 45.7, 1)],
+        "place_id long, country string, city string, place_type string, place_name string, "
+        "long double, lat double, rank int")
+    addresses = spark.createDataFrame(
+        [("a1", "c1", "Lyon", "FR"), ("a2", "c2", "Oslo", "NO"), ("a3", "c3", "Nowhere", "XX"),
+         ("a4", "c4", "Flaky", "ZZ"), ("a5", "c5", "Oslo", "NO")],
+        "pf_id string, id string, city string, country string")
+
+    def resolver(keys: pd.DataFrame) -> pd.DataFrame:
+        out = keys.copy()
+        out["place_name"] = [f"{c} (ext)" if c == "Oslo" else None for c in keys["city"]]
+        out["long"] = [10.7 if c == "Oslo" else None for c in keys["city"]]
+        out["lat"] = [59.9 if c == "Oslo" else None for c in keys["city"]]
+        out["status"] = ["hit" if c == "Oslo" else "error" if c == "Flaky" else "miss"
+                         for c in keys["city"]]
+        return out
+
+    result, cache = enrich.geocode(addresses, gaz, resolver=resolver)
+    got = {r.pf_id: (r.place_name, r.long) for r in result.collect()}
+    assert got == {"a1": ("Lyon, France", 4.8), "a2": ("Oslo (ext)", 10.7),
+                   "a3": ("NOT FOUND", -9999.0), "a4": ("NOT FOUND", -9999.0),
+                   "a5": ("Oslo (ext)", 10.7)}
+    cached = {(r.country, r.city): r.place_name for r in cache.collect()}
+    assert cached == {("FR", "Lyon"): "Lyon, France", ("NO", "Oslo"): "Oslo (ext)",
+                      ("XX", "Nowhere"): "NOT FOUND"}
