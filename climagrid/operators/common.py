@@ -20,6 +20,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the session's shared checkpoint folder.
+
+    Used before a size check on a derived table (such as the distinct lookup
+    keys of a large input), so that counting it and joining it do not both
+    recompute it; the stored copy also cuts the lineage.
+    """
+    from climagrid.session import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def salt_bucket(key, buckets: int):
     """Stable bucket in ``[0, buckets)`` from a key column, for spreading hot groups."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

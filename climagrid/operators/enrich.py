@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climagrid.functions.keys import rcm_hash, snap_rcm
-from climagrid.operators.common import bounded_broadcast
+from climagrid.operators.common import bounded_broadcast, materialized
 from climagrid.operators.scenarios import percent_of, pivot_scenarios_max
 from climagrid.schema import CHANGE_STEMS, MID_COLUMNS, NOT_FOUND_COORD, NOT_FOUND_NAME
 
@@ -95,7 +95,8 @@ def geocode(addresses: DataFrame, gazetteer: DataFrame, cache: DataFrame | None
             answered.where(~F.col("_error")).drop("_error"))
     new_cache = resolved if cache is None else cache.unionByName(resolved)
     looked_up = new_cache if failed is None else new_cache.unionByName(failed)
-    lookup = bounded_broadcast(looked_up.select(*LOOKUP_KEY, "place_name", "long", "lat"))
+    lookup = bounded_broadcast(materialized(
+        looked_up.select(*LOOKUP_KEY, "place_name", "long", "lat")))
     joined = addresses.join(lookup, LOOKUP_KEY, "left")
     miss = F.col("place_name").isNull()
     out = joined.select(
@@ -131,7 +132,8 @@ def enrich_points(points: DataFrame, facts: DataFrame, dataset_id: int) -> DataF
     snapped = snap_points(points)
     touched = snapped.select("coordinate_hash").where(F.col("coordinate_hash").isNotNull()) \
         .distinct()
-    lookup = bounded_broadcast(touched.join(dataset_mids(facts, dataset_id), "coordinate_hash"))
+    lookup = bounded_broadcast(materialized(
+        touched.join(dataset_mids(facts, dataset_id), "coordinate_hash")))
     return (snapped.join(lookup, "coordinate_hash", "left")
             .select("point_id", "coordinate_hash", *MID_COLUMNS))
 
@@ -156,7 +158,7 @@ def address_climate(geocoded: DataFrame, facts: DataFrame, dataset_id: int) -> D
     places = geocoded.select("long", "lat").distinct()
     located = (snap_points(places, "long", "lat")
                .join(dataset_mids(facts, dataset_id), "coordinate_hash", "left"))
-    lookup = bounded_broadcast(located)
+    lookup = bounded_broadcast(materialized(located))
     return (geocoded.join(lookup, ["long", "lat"], "left")
             .select("pf_id", "place_name", "coordinate_hash", *MID_COLUMNS))
 

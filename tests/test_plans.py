@@ -55,7 +55,12 @@ def test_python_only_where_bytes_are_coded(plans):
 
 
 def test_dataset_filter_reaches_the_scan(spark, sf001):
-    p = plan_text(enrich_jobs.enrich_points(spark, sf001))
+    """The one-dataset statistics behind point enrichment read only that dataset."""
+    from climagrid.operators import enrich
+    from climagrid.sources.tables import read_table
+
+    facts = read_table(spark, sf001, "stored_facts")
+    p = plan_text(enrich.dataset_mids(facts, 40104))
     assert "EqualTo(dataset_id,40104)" in p
 
 
