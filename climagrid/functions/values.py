@@ -30,25 +30,21 @@ def _tenths_to_decimal(tenths: Column) -> Column:
 def nearest_tenth_even(x: Column) -> Column:
     """Signed tenths nearest to the exact binary value of ``x``, ties to even.
 
-    Away from a tie Spark's ``round`` is right.  Near a tie ``a = |x|`` sits by
-    ``n / 20`` with ``n`` odd; the sign of ``20a - n`` decides the direction and
-    is computed exactly as ``(16a - n) + 4a``: ``16a`` and ``4a`` are exact,
-    ``16a - n`` is exact (the operands are within a factor of two), and the
-    final rounding cannot change the sign of a sum.  A zero sign is an exact
-    binary tie, which goes to the even tenth.
+    Away from a tie ``rint(10 |x|)`` is right: ``10 |x|`` is off by at most
+    one rounding, which can only matter next to a half.  Near a tie ``a = |x|``
+    sits by ``n / 20`` with ``n`` odd; the sign of ``20a - n`` decides the
+    direction and is computed exactly as ``(16a - n) + 4a``: ``16a`` and ``4a``
+    are exact, ``16a - n`` is exact (the operands are within a factor of two),
+    and the final rounding cannot change the sign of a sum.  A zero sign is an
+    exact binary tie, which goes to the even one of the two tenths
+    ``(n - 1) / 2`` and ``(n + 1) / 2``, that is ``2 ceil((n - 1) / 4)``.
     """
     a = F.abs(x)
-    t20 = a * F.lit(20.0)
-    n = F.rint(t20)
-    near_tie = (F.pmod(n, F.lit(2.0)) == 1.0) & (F.abs(t20 - n) < F.lit(1e-9))
-    side = (a * F.lit(16.0) - n) + a * F.lit(4.0)
-    down = (n - 1) / 2
-    up = (n + 1) / 2
-    even = F.when(F.pmod(down, F.lit(2.0)) == 0.0, down).otherwise(up)
-    tenths = (F.when(near_tie & (side > 0), up)
-              .when(near_tie & (side < 0), down)
-              .when(near_tie, even)
-              .otherwise(F.rint(F.round(a, 1) * F.lit(10.0))))
+    n = F.rint(a * F.lit(20.0))
+    near_tie = (F.pmod(n, F.lit(2.0)) == 1.0) & (F.abs(a * F.lit(20.0) - n) < F.lit(1e-9))
+    side = F.signum((a * F.lit(16.0) - n) + a * F.lit(4.0))
+    tie = F.when(side == 0.0, F.ceil((n - 1) / 4) * 2).otherwise((n + side) / 2)
+    tenths = F.when(near_tie, tie).otherwise(F.rint(a * F.lit(10.0)))
     return (F.signum(x) * tenths).cast("long")
 
 
