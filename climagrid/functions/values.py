@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,9 +21,13 @@ def is_missing(c: Column) -> Column:
 
 
 def _tenths_to_decimal(tenths: Column) -> Column:
-    """A signed whole number of tenths as ``decimal(6,1)`` (NULL on overflow)."""
-    exact = tenths.cast("decimal(18,0)") * F.lit(Decimal("0.1"))
-    return exact.try_cast(STAT_TYPE)
+    """A signed whole number of tenths as ``decimal(6,1)`` (NULL on overflow).
+
+    ``k / 10.0`` is the double nearest to k tenths, and Spark turns a double
+    into a decimal through its shortest text, which for that double is exactly
+    k tenths.
+    """
+    return (tenths.cast("double") / F.lit(10.0)).try_cast(STAT_TYPE)
 
 
 def nearest_tenth_even(x: Column) -> Column:
@@ -55,8 +58,7 @@ def round_tenth_even(x: Column) -> Column:
 
 def truncate_value(x: Column) -> Column:
     """``x`` truncated toward zero, as decimal(6,1) (NULL on overflow)."""
-    whole = F.when(~is_missing(x), x).try_cast("long")
-    return whole.cast("decimal(18,0)").try_cast(STAT_TYPE)
+    return F.when(~is_missing(x), x).try_cast("long").try_cast(STAT_TYPE)
 
 
 def quantize(x: Column, unit: Column) -> Column:
