@@ -8,8 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join strategy,
-# partition coalescing, skew splitting), UTC wall clock, no web UI.
+# partition coalescing, skew splitting), UTC wall clock, no web UI.  The JVM
+# option lets the JIT compiler also compile the large methods that whole-stage
+# code generation produces for the wide quantising and keying projections,
+# which otherwise run interpreted.
+JIT_HUGE_METHODS = "-XX:-DontCompileHugeMethods"
 DEFAULT_CONF = {
+    "spark.driver.extraJavaOptions": JIT_HUGE_METHODS,
+    "spark.executor.extraJavaOptions": JIT_HUGE_METHODS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
