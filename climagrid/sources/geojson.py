@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from climagrid.operators.geometry import ring
 from climagrid.schema import WIDE_COLUMNS
+from climagrid.sources.store import DatasetStore, _child_dirs
 
 
 def feature_json(df: DataFrame) -> DataFrame:
@@ -38,16 +39,37 @@ def feature_json(df: DataFrame) -> DataFrame:
     return df.withColumn("feature", feature)
 
 
+def feature_store(spark: SparkSession, path: str, version: str) -> DatasetStore:
+    """The text-file dataset store holding the feature lines of one export version."""
+    return DatasetStore(spark, f"{path.rstrip('/')}/version={version}", fmt="text")
+
+
 def write_features(df: DataFrame, path: str) -> None:
-    """Write feature lines as text partitioned by version and dataset.
+    """Write feature lines as text, stored per version and dataset.
 
-    Dynamic partition overwrite replaces each exported dataset's files as a
-    whole and leaves the other datasets untouched.
+    Each version is a dataset store of line files: writing publishes every
+    written dataset's lines as a whole in one atomic step and leaves the other
+    datasets as they are.  Earlier files are superseded, never deleted.
     """
-    (df.select("version", "dataset_id", "feature")
-       .hint("rebalance", "version", "dataset_id")
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("version", "dataset_id").text(path))
+    versions = [r[0] for r in df.select("version").distinct().collect()]  # one per export
+    for v in versions:
+        lines = df.where(F.col("version") == v).select("dataset_id", F.col("feature").alias("value"))
+        feature_store(df.sparkSession, path, v).write(lines)
+
+
+def live_lines(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current feature lines of every version under ``path``, with version and dataset."""
+    out = None
+    for name in sorted(_child_dirs(spark, path)):
+        if not name.startswith("version="):
+            continue
+        version = name.split("=", 1)[1]
+        part = feature_store(spark, path, version).read()
+        if part is None:
+            continue
+        part = part.select(F.lit(version).alias("version"), "dataset_id", "value")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 POLYGON = T.StructType([
@@ -63,10 +85,15 @@ POLYGON = T.StructType([
 def read_features(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Feature lines -> typed rows with bounds; returns (rows, invalid line count).
 
+    ``path`` is a folder written by ``write_features`` (only current lines
+    are read) or any folder of feature line files.
+
     Geometry coordinates are read as raw JSON and parsed by their type, one
     schema for a Polygon and one (nested once more) for a MultiPolygon.
     """
-    lines = spark.read.text(path)
+    lines = live_lines(spark, path)
+    if lines is None:
+        lines = spark.read.text(path)
     parsed = lines.select("*", F.from_json("value", POLYGON).alias("f"))
     gtype = F.col("f.geometry.type")
     poly = F.from_json(F.col("f.geometry.coordinates"), "array<array<array<double>>>")

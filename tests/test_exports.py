@@ -11,6 +11,7 @@ from climagrid.operators import scenarios as sc
 from climagrid.plans import store_jobs, tile_jobs
 from climagrid.schema import WIDE_COLUMNS
 from climagrid.session import run_dir
+from climagrid.sources import geojson as gj
 from climagrid.sources.tables import read_table
 
 
@@ -45,19 +46,24 @@ def test_feature_lines(spark, odd):
             (w, n), (w2, s), (e, s2), (e2, n2) = ring[:4]
             assert w == w2 and e == e2 and s == s2 and n == n2 and w < e and s < n
             assert -180 <= w and e <= 180 and -90 <= s and n <= 90
-    # Files are partitioned by version and dataset.
+    # Lines are stored per version and dataset.
     root = _local(out_dir)
-    assert "version=v3" in os.listdir(root)
-    datasets = {d for d in os.listdir(f"{root}/version=v3") if d.startswith("dataset_id=")}
-    assert datasets == {f"dataset_id={d}" for d, _h, _o in want}
+    assert os.listdir(root) == ["version=v3"]
+    live = gj.live_lines(spark, out_dir)
+    assert {r.dataset_id for r in live.select("dataset_id").distinct().collect()} == \
+        {d for d, _h, _o in want}
+    assert {r.version for r in live.select("version").distinct().collect()} == {"v3"}
 
 
 def test_rewrite_replaces_dataset_files(spark, sf001):
+    """Exporting again replaces each dataset's lines as a whole; old files are kept, unread."""
     out_dir = f"{run_dir(spark, 'geojson_test')}/features"
     tile_jobs.export_features(spark, sf001, out_dir=out_dir)
-    lines = spark.read.text(out_dir).count()
+    lines = gj.live_lines(spark, out_dir).count()
+    first = sorted(r.value for r in gj.live_lines(spark, out_dir).collect())
     tile_jobs.export_features(spark, sf001, out_dir=out_dir)
-    assert spark.read.text(out_dir).count() == lines
+    assert gj.live_lines(spark, out_dir).count() == lines
+    assert sorted(r.value for r in gj.live_lines(spark, out_dir).collect()) == first
 
 
 def test_replace_grid_refuses_dangling_facts(spark, sf001):
