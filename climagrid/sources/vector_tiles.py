@@ -311,9 +311,13 @@ def write_tile_files(tiles: DataFrame, out_dir: str) -> None:
 
     Runs on the executors through ``pyarrow.fs`` (local, HDFS or object
     stores).  A file is written under a temporary name and then moved to its
-    final name, and its content depends only on the tile, so a retried task
-    rewrites the same bytes.
+    final name.  A tile's bytes depend only on the tile, so a retried task
+    finding its file already there with the same bytes just drops its
+    temporary copy; a file with other bytes (from another export) is never
+    replaced: the write fails and asks for a new folder.
     """
+    from pyarrow import fs as pafs
+
     root = out_dir.rstrip("/")
     rows = tiles.select("tileset", "z", "x", "y", "tile")
 
@@ -322,9 +326,17 @@ def write_tile_files(tiles: DataFrame, out_dir: str) -> None:
         fs.create_dir(base, recursive=True)
         for r in it:
             final = f"{base}/{r.tileset}-{r.z}-{r.x}-{r.y}.mvt"
+            data = bytes(r.tile)
             tmp = f"{final}.{uuid.uuid4().hex}.tmp"
             with fs.open_output_stream(tmp) as out:
-                out.write(bytes(r.tile))
+                out.write(data)
+            if fs.get_file_info(final).type != pafs.FileType.NotFound:
+                with fs.open_input_stream(final) as existing:
+                    same = existing.read() == data
+                fs.delete_file(tmp)
+                if not same:
+                    raise FileExistsError(f"{final} holds another tile; write to a new folder")
+                continue
             fs.move(tmp, final)
 
     rows.foreachPartition(write_partition)

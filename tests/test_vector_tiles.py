@@ -2,6 +2,7 @@
 
 import struct
 
+import pytest
 from pyspark.sql import functions as F
 
 from climagrid.operators import scenarios as sc
@@ -115,3 +116,17 @@ def test_world_tileset_from_global_facts(spark, sf01):
             assert v is None or v == int(v)
     regional = tiles.where(F.col("tileset").contains("-")).select("tileset").distinct().collect()
     assert all(t.tileset.endswith("-v3") for t in regional)
+
+
+def test_tile_files_are_never_replaced(spark, sf001):
+    """Writing the same tiles again is harmless; different tiles under the same names fail."""
+    tiles, _ = tile_jobs.build_tiles(spark, sf001)
+    out = f"{run_dir(spark, 'tile_rewrite_test')}/mvt"
+    vt.write_tile_files(tiles, out)
+    before = vt.read_tile_files(spark, out).count()
+    vt.write_tile_files(tiles, out)
+    assert vt.read_tile_files(spark, out).count() == before
+    other = tiles.withColumn("tile", F.concat(F.col("tile"), F.col("tile")))
+    with pytest.raises(Exception):
+        vt.write_tile_files(other, out)
+    assert vt.read_tile_files(spark, out).count() == before
