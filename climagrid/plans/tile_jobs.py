@@ -143,7 +143,7 @@ def export_features(spark: SparkSession, tables_dir: str, out_dir: str | None =
     rows = _export(spark, tables_dir, ("grid", "west", "south", "east", "north"))
     feats = gj.feature_json(rows).withColumn("version", F.lit(version))
     out_dir = out_dir or f"{run_dir(spark, 'geojson_export')}/features"
-    gj.write_features(feats, out_dir)
+    gj.write_features(feats, out_dir, version)
     return feats.select("version", "dataset_id", "coordinate_hash", "occurrence", "feature"), out_dir
 
 

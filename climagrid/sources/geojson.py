@@ -44,17 +44,15 @@ def feature_store(spark: SparkSession, path: str, version: str) -> DatasetStore:
     return DatasetStore(spark, f"{path.rstrip('/')}/version={version}", fmt="text")
 
 
-def write_features(df: DataFrame, path: str) -> None:
-    """Write feature lines as text, stored per version and dataset.
+def write_features(df: DataFrame, path: str, version: str) -> None:
+    """Write the ``feature`` lines of ``df`` as text, stored under ``version`` per dataset.
 
     Each version is a dataset store of line files: writing publishes every
     written dataset's lines as a whole in one atomic step and leaves the other
     datasets as they are.  Earlier files are superseded, never deleted.
     """
-    versions = [r[0] for r in df.select("version").distinct().collect()]  # one per export
-    for v in versions:
-        lines = df.where(F.col("version") == v).select("dataset_id", F.col("feature").alias("value"))
-        feature_store(df.sparkSession, path, v).write(lines)
+    lines = df.select("dataset_id", F.col("feature").alias("value"))
+    feature_store(df.sparkSession, path, version).write(lines)
 
 
 def live_lines(spark: SparkSession, path: str) -> DataFrame | None:
