@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from climagrid.operators import geometry as geo
 from climagrid.operators import scenarios as sc
 from climagrid.operators import tiling as tl
+from climagrid.operators.common import materialized
 from climagrid.session import run_dir
 from climagrid.sources import geojson as gj
 from climagrid.sources import vector_tiles as vt
@@ -139,12 +140,19 @@ def legend_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     version: str = EXPORT_VERSION) -> tuple[DataFrame, str]:
-    """Write one GeoJSON feature line per exported row, stored per version and dataset."""
+    """Write one GeoJSON feature line per exported row, stored per version and dataset.
+
+    The feature rows are computed once and kept in the shared checkpoint
+    folder, so writing the lines and returning the rows do not both run the
+    export.
+    """
     rows = _export(spark, tables_dir, ("grid", "west", "south", "east", "north"))
-    feats = gj.feature_json(rows).withColumn("version", F.lit(version))
+    feats = materialized(gj.feature_json(rows).withColumn("version", F.lit(version))
+                         .select("version", "dataset_id", "coordinate_hash", "occurrence",
+                                 "feature"))
     out_dir = out_dir or f"{run_dir(spark, 'geojson_export')}/features"
     gj.write_features(feats, out_dir, version)
-    return feats.select("version", "dataset_id", "coordinate_hash", "occurrence", "feature"), out_dir
+    return feats, out_dir
 
 
 def geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
