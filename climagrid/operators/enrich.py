@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from climagrid.functions.keys import rcm_hash, snap_rcm
 from climagrid.operators.common import bounded_broadcast, materialized
+from climagrid.session import ship_package
 from climagrid.operators.scenarios import percent_of, pivot_scenarios_max
 from climagrid.schema import CHANGE_STEMS, MID_COLUMNS, NOT_FOUND_COORD, NOT_FOUND_NAME
 
@@ -57,6 +58,7 @@ def external_lookup(misses: DataFrame, resolver) -> DataFrame:
             if len(keys):
                 yield resolver(keys[LOOKUP_KEY])
 
+    ship_package(misses.sparkSession)
     return misses.select(*LOOKUP_KEY).mapInPandas(run, RESOLVED)
 
 

@@ -64,3 +64,40 @@ def shared_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/climagrid/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Jobs that run Python on executors (tile encoding, file decoding, a caller's
+    resolver) need the package there.  Where it is not installed on every
+    executor, it is zipped once per application into the shared folder and
+    added with ``addPyFile``, as ``--py-files`` would.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    from climagrid.sources.files import filesystem
+
+    target = f"{run_dir(spark, 'python')}/climagrid.zip"
+    fs, inner = filesystem(target)
+    fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(inner) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

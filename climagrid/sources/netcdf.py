@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from climagrid.session import ship_package
 from climagrid.sources.files import filesystem
 
 # Type codes of the format: numpy type (big-endian) and default fill value.
@@ -316,6 +317,7 @@ def _metadata_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def read_grid_metadata(spark: SparkSession, path: str, pattern: str = "*.nc") -> DataFrame:
     """One row per file and variable: global attributes, dimensions and the variable's
     dimensions, type, long name, units and attributes.  Only headers are read."""
+    ship_package(spark)
     return list_grid_files(spark, path, pattern).mapInArrow(_metadata_batches, METADATA)
 
 
@@ -393,6 +395,7 @@ def plan_slabs(files: DataFrame, variables: list[str] | None, slab_cells: int,
                     rows.append({**f, "start": start, "stop": stop})
             yield pa.RecordBatch.from_pylist(rows, schema=_arrow(SLAB))
 
+    ship_package(files.sparkSession)
     return files.mapInArrow(plan, SLAB)
 
 
@@ -471,6 +474,7 @@ def read_grid_files(spark: SparkSession, path: str, dims: list[str], variables:
     ``bounds`` maps dimensions to inclusive coordinate ranges: slabs outside
     them are never read, and the rows read are filtered to them exactly.
     """
+    ship_package(spark)
     files = list_grid_files(spark, path, pattern)
     slabs = plan_slabs(files, variables, slab_cells, bounds)
     n = slabs.count()

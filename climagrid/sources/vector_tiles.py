@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climagrid.schema import TILE_FEATS, WIDE_COLUMNS
+from climagrid.session import ship_package
 from climagrid.sources.files import filesystem
 
 POLYGON = 3
@@ -292,6 +293,7 @@ def encode_tiles(features: DataFrame) -> DataFrame:
     order).  The layers of a tile (a few dozen at most) are then concatenated
     in name order by a JVM aggregate.
     """
+    ship_package(features.sparkSession)
     cols = ["dataset_id", *GROUP, "extent", "x0", "y0", "x1", "y1", "attrs"]
     layers = (features.select(*cols)
               .repartition(*GROUP)
@@ -318,6 +320,7 @@ def write_tile_files(tiles: DataFrame, out_dir: str) -> None:
     """
     from pyarrow import fs as pafs
 
+    ship_package(tiles.sparkSession)
     root = out_dir.rstrip("/")
     rows = tiles.select("tileset", "z", "x", "y", "tile")
 
@@ -364,6 +367,7 @@ def decode_tiles(tiles: DataFrame) -> DataFrame:
     The bounding box is taken over all vertices; the 18 scenario attributes
     are read by name, NULL where a feature lacks them.
     """
+    ship_package(tiles.sparkSession)
     return (tiles.select("tileset", F.col("z").cast("int"), F.col("x").cast("int"),
                          F.col("y").cast("int"), "tile")
             .mapInArrow(_decode_batches, TILE_FEATS))
