@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from climagrid.llm.components import connected_components
 from climagrid.llm.exact_dedup import FOLD
-from climagrid.llm.slicing import table_of
+from climagrid.llm.slicing import pieces
 from climagrid.operators.common import bounded_broadcast, materialized
 from climagrid.session import ship_package
 
@@ -21,6 +21,7 @@ NODE_SIZE = 1 << 15      # fingerprints below one node of the shared top of the
 FRONTIER = 1 << 17       # node pairs that are split at once
 SMALL = 8                # node pairs with fewer leaf pairs are compared leaf by leaf
 SEED = 42
+LAST = (1 << 63) - 1
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4,
@@ -38,25 +39,48 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4,
     smallest doc_id of the group.  A NULL or empty text has fingerprint zero, linked like any
     other.  A NULL id never names a group unless the group has no other.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    return _grouped(docs, shingle, max_distance, id_col, text_col).select(
+        "doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of ``simhash_groups``, with the columns of ``docs``: that with the
+    smallest id (NULL last), and of repeated rows any one."""
+    key = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))
+    stays = (_grouped(docs, shingle, max_distance, id_col, text_col)
+             .groupBy("component", F.coalesce("doc_id", F.lit(LAST)).alias("_key"), F.col("text_hash").alias("_hash"))
+             .agg(F.count("*").alias("_copies"))
+             .groupBy("component").agg(F.min(F.struct("_key", "_hash", "_copies")).alias("first")).select("first.*"))
+    kept = docs.join(bounded_broadcast(materialized(stays)),
+                     (key == F.col("_key")) & (F.xxhash64(text_col) == F.col("_hash")))
+    once = kept.filter("_copies > 1").dropDuplicates(["_key", "_hash"])
+    return kept.filter("_copies = 1").unionByName(once).select(docs.columns)
+
+
+def _grouped(docs, shingle, max_distance, id_col, text_col) -> DataFrame:
+    """(doc_id, text_hash, fingerprint, component, component_id) per input row."""
+    ship_package(docs.sparkSession)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(t.as_py() or "").encode() for t in batch.column(1)]
-            yield pa.record_batch({"doc_id": batch.column(0),
-                                   "fingerprint": pa.array(fingerprints(texts, shingle).view(np.int64))})
-
-    prints = materialized(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-                          .mapInArrow(digest, "doc_id long, fingerprint long"))
+            texts = [(t.as_py() or "").encode() for t in batch.column("text")]
+            found = [fingerprints(texts[a:b], shingle) for a, b in pieces(texts)]
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
+                "fingerprint": pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))})
+
+    prints = materialized(
+        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
+                    F.col(text_col).alias("text"))
+        .mapInArrow(digest, "doc_id long, text_hash long, fingerprint long"))
     distinct = materialized(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(_links(distinct.select("fingerprint"), max_distance))
     named = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    lookup = materialized(named.join(smallest, "component").select("fingerprint", "component_id"))
-    return prints.join(bounded_broadcast(lookup), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    lookup = materialized(named.select("fingerprint", "component").join(smallest, "component"))
+    return prints.join(bounded_broadcast(lookup), "fingerprint")
 
 
 def fingerprints(texts: list[bytes], shingle: int) -> np.ndarray:
