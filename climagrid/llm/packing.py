@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -15,7 +17,9 @@ from climagrid.operators.common import materialized
 from climagrid.session import ship_package
 
 END_ID = 0
-CACHE_WORDS = 200_000
+#: A punctuation mark between a letter or digit and white space.
+MARK = re.compile(r"[.,;:!?](?<=[^\W_].)(?=[ \n]|\Z)")
+CACHE_WORDS = 300_000
 BUCKET_ROWS = 50_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -62,24 +66,48 @@ def _pieces(doc_id, ids: bytes, capacity: int) -> Iterator[tuple]:
 class WordEncoder:
     """Token ids of a text, put together from those of its space-separated words.
 
-    For tokenizers that drop white space and never join what it separates.
+    For tokenizers that drop white space and never join what it separates.  Most also lower-case,
+    keep runs of letters whole and spell bytes as characters; where a trial bears that out
+    (``plain``), marks after a word are words of their own and letters go straight to the model.
     """
 
     def __init__(self, model: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(model)
+        self.model = self.tokenizer.model
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(128, 256)) if c.isalpha()}
         self.known: dict[str, bytes] = {}
+        trial = "Reading, d\u00e9j\u00e0 \u00dcber.\nOF x2; it's!"
+        self.plain = True
+        self.plain = self.ids(trial) == self._whole(trial)
+        self.known = {}
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str, plain: bool) -> bytes:
+        if not plain or not word.isalpha() or max(word) > "\u00ff":
+            return self._whole(word)
+        if not word.isascii():
+            word = word.translate(self.spelling)
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
     def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) > CACHE_WORDS:
-                self.known = {}
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        # A capital sigma's lower case depends on its place; a special token is not lower-cased.
+        lower = text.lower()
+        plain = self.plain and "\u03a3" not in text and not any(t in lower for t in self.special)
+        words = (MARK.sub(r" \g<0>", lower) if plain else text).replace("\n", " ").split(" ")
+        if not plain:
+            return b"".join(self._word(word, False) for word in words)
+        new = set(words).difference(self.known)
+        if new and len(self.known) > CACHE_WORDS:
+            self.known, new = {}, set(words)
+        for word in new:
+            self.known[word] = self._word(word, True)
         return b"".join(map(self.known.__getitem__, words))
 
 
