@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from climagrid.llm.slicing import (REPLY, cuts_of, decode_sorted, encode_sorted, group_starts,
                                    range_bounds, read_replies, replies, table_of)
-from climagrid.operators.common import bounded_broadcast, materialized
+from climagrid.operators.common import materialized
 from climagrid.session import shared_root, ship_package
 
 BLOCK_ROWS = 1 << 14
@@ -50,13 +50,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     suspects = rows.filter("suspect")
 
     key = F.coalesce("doc_id", F.lit(-1 << 63)).alias("key")
-    wanted = bounded_broadcast(suspects.select(key).distinct())
+    wanted = suspects.select(key).distinct()
     equal = (texts.withColumn("key", key).join(wanted, "key", "left_semi")
              .groupBy(F.translate("text", UPPER, LOWER).alias("text"))
              .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
              .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
     stays = suspects.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row"))["row"].alias("keep_row"))
-    groups = bounded_broadcast(materialized(equal.join(stays, "text_sha256")))
+    groups = equal.join(stays, "text_sha256")
     grouped = suspects.join(groups, "text_sha256").withColumn("kept", F.col("row") == F.col("keep_row"))
     alone = rows.filter("not suspect").select(
         "*", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
@@ -71,7 +71,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .groupBy(F.coalesce("doc_id", F.lit(-1 << 63)).alias("_key"), F.col("text_sha256").alias("_sha"))
             .agg(F.max(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("_repeated")))
     sha = F.sha2(F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, LOWER), 256)
-    marked = docs.join(bounded_broadcast(materialized(gone)), (key == F.col("_key")) & (sha == F.col("_sha")), "left")
+    marked = docs.join(materialized(gone), (key == F.col("_key")) & (sha == F.col("_sha")), "left")
     # Repeated rows with the id that stays: one of them is kept.
     first = marked.filter("_repeated").dropDuplicates(["_key", "_sha"])
     return marked.filter("_sha is null").unionByName(first).select(docs.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from climagrid.llm.components import connected_components
 from climagrid.llm.exact_dedup import FOLD
 from climagrid.llm.slicing import pieces
-from climagrid.operators.common import bounded_broadcast, materialized
+from climagrid.operators.common import materialized
 from climagrid.session import ship_package
 
 NODE_SIZE = 1 << 15      # fingerprints below one node of the shared top of the trie, on average
@@ -52,7 +52,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int =
              .groupBy("component", F.coalesce("doc_id", F.lit(LAST)).alias("_key"), F.col("text_hash").alias("_hash"))
              .agg(F.count("*").alias("_copies"))
              .groupBy("component").agg(F.min(F.struct("_key", "_hash", "_copies")).alias("first")).select("first.*"))
-    kept = docs.join(bounded_broadcast(materialized(stays)),
+    kept = docs.join(materialized(stays),
                      (key == F.col("_key")) & (F.xxhash64(text_col) == F.col("_hash")))
     once = kept.filter("_copies > 1").dropDuplicates(["_key", "_hash"])
     return kept.filter("_copies = 1").unionByName(once).select(docs.columns)
@@ -80,7 +80,7 @@ def _grouped(docs, shingle, max_distance, id_col, text_col) -> DataFrame:
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     lookup = materialized(named.select("fingerprint", "component").join(smallest, "component"))
-    return prints.join(bounded_broadcast(lookup), "fingerprint")
+    return prints.join(lookup, "fingerprint")
 
 
 def fingerprints(texts: list[bytes], shingle: int) -> np.ndarray:
