@@ -20,7 +20,7 @@ LETTER = re.compile(r"[^\W\d_]")
 LONGEST = 24             # bytes that the network reads at once; longer words are read in parts
 TRAINING_DOCS = 4000     # labelled documents in the training sample at most, by hash of the id
 TRAINING_CHARS = 600     # characters of each that training reads
-CACHE_WORDS = 400_000
+CACHE_WORDS = 250_000
 HIDDEN, EMBEDDED = 16, 12
 GROUP = 512              # words that the network reads side by side
 PAD = 0
