@@ -18,6 +18,7 @@ from climagrid.operators.common import materialized
 from climagrid.session import ship_package
 
 NODE_SIZE = 1 << 15      # fingerprints below one node of the shared top of the trie, on average
+LEAST_DEPTH = 4          # levels of the shared top at least
 FRONTIER = 1 << 17       # node pairs that are split at once
 SMALL = 8                # node pairs with fewer leaf pairs are compared leaf by leaf
 SEED = 42
@@ -123,7 +124,7 @@ def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Links (a, b) between distinct fingerprints that connect every group."""
-    depth = max(0, (distinct.count() // NODE_SIZE).bit_length())
+    depth = max(LEAST_DEPTH, (distinct.count() // NODE_SIZE).bit_length())
     half = max_distance // 2
     flips = np.array([sum(1 << i for i in chosen) for n in range(half + 1)
                       for chosen in combinations(range(depth), n)], np.uint64)
@@ -133,7 +134,7 @@ def _links(distinct: DataFrame, max_distance: int) -> DataFrame:
         for batch in batches:
             values = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
             for turned in (0, 1):
-                top = _turn(values, turned) >> np.uint64(64 - depth) if depth else np.zeros_like(values)
+                top = _turn(values, turned) >> np.uint64(64 - depth)
                 for flip in flips:
                     other = top ^ flip
                     pair = (np.minimum(top, other) << np.uint64(depth)) | np.maximum(top, other)
