@@ -140,9 +140,13 @@ def train_network(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     """A network trained on a bounded sample: ``most_docs`` documents with text and language,
     chosen by a hash of their id, and ``words_each`` words for each language, so that a frequent
     language is not favoured.  None if no row has both."""
-    rows = (labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    known = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    # Only about twice the sample leaves the tasks, however many there are.
+    part = min(1.0, 2 * most_docs / max(1, known.count()))
+    rows = (known
             .select(F.substring(text_col, 1, TRAINING_CHARS).alias("text"), F.col(lang_col).cast("string").alias("lang"),
                     F.xxhash64(F.col(id_col).cast("string")).alias("draw"))
+            .filter(F.col("draw") <= int(part * (1 << 64)) - (1 << 63) - 1)
             .orderBy("draw", "text", "lang").limit(most_docs).collect())
     words = defaultdict(list)
     for row in rows:
