@@ -66,15 +66,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with their columns."""
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63))
-    gone = (exact_duplicates(docs, id_col, text_col).filter("not kept")
-            .groupBy(F.coalesce("doc_id", F.lit(-1 << 63)).alias("_key"), F.col("text_sha256").alias("_sha"))
-            .agg(F.max(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("_repeated")))
     sha = F.sha2(F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, LOWER), 256)
-    marked = docs.join(materialized(gone), (key == F.col("_key")) & (sha == F.col("_sha")), "left")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), sha.alias("sha"),
+                       F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)).alias("key"))
+    gone = (exact_duplicates(docs, id_col, text_col).filter("not kept")
+            .groupBy(F.coalesce("doc_id", F.lit(-1 << 63)).alias("key"), F.col("text_sha256").alias("sha"))
+            .agg(F.max(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("repeated")))
+    marked = rows.join(materialized(gone), ["key", "sha"], "left")
     # Repeated rows with the id that stays: one of them is kept.
-    first = marked.filter("_repeated").dropDuplicates(["_key", "_sha"])
-    return marked.filter("_sha is null").unionByName(first).select(docs.columns)
+    first = marked.filter("repeated").dropDuplicates(["key", "sha"])
+    return marked.filter("repeated is null").unionByName(first).select("row.*")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

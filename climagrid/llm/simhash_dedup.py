@@ -48,15 +48,15 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int =
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of ``simhash_groups``, with the columns of ``docs``: that with the
     smallest id (NULL last), and of repeated rows any one."""
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(text_col).alias("text_hash"),
+                       F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("key"))
     stays = (_grouped(docs, shingle, max_distance, id_col, text_col)
-             .groupBy("component", F.coalesce("doc_id", F.lit(LAST)).alias("_key"), F.col("text_hash").alias("_hash"))
-             .agg(F.count("*").alias("_copies"))
-             .groupBy("component").agg(F.min(F.struct("_key", "_hash", "_copies")).alias("first")).select("first.*"))
-    kept = docs.join(materialized(stays),
-                     (key == F.col("_key")) & (F.xxhash64(text_col) == F.col("_hash")))
-    once = kept.filter("_copies > 1").dropDuplicates(["_key", "_hash"])
-    return kept.filter("_copies = 1").unionByName(once).select(docs.columns)
+             .groupBy("component", F.coalesce("doc_id", F.lit(LAST)).alias("key"), "text_hash")
+             .agg(F.count("*").alias("copies"))
+             .groupBy("component").agg(F.min(F.struct("key", "text_hash", "copies")).alias("first")).select("first.*"))
+    kept = rows.join(materialized(stays), ["key", "text_hash"])
+    once = kept.filter("copies > 1").dropDuplicates(["key", "text_hash"])
+    return kept.filter("copies = 1").unionByName(once).select("row.*")
 
 
 def _grouped(docs, shingle, max_distance, id_col, text_col) -> DataFrame:
