@@ -65,9 +65,13 @@ def quantize(x: Column, unit: Column) -> Column:
 
     ``z-score`` keeps the nearest tenth (ties to even); every other unit
     truncates toward zero.  NaN and NULL give NULL; the sentinels -99999 and
-    -88888 are whole numbers and pass through unchanged.
+    -88888 are whole numbers and pass through unchanged.  A value that the
+    stored type cannot hold fails the job and is named.
     """
+    limit = F.when(unit == "z-score", F.lit(99999.95)).otherwise(F.lit(100000.0))
+    too_large = F.raise_error(F.concat(F.lit("value too large to store: "), x.cast("string")))
     return (F.when(is_missing(x), F.lit(None).cast(STAT_TYPE))
+            .when(F.abs(x) >= limit, too_large.cast(STAT_TYPE))
             .when(unit == "z-score", round_tenth_even(x))
             .otherwise(truncate_value(x)))
 
@@ -87,7 +91,8 @@ def is_known_scenario(label: Column) -> Column:
 
 def legacy_days(ns: Column) -> Column:
     """Whole days of a nanosecond duration, rounded down."""
-    return F.floor(ns / F.lit(86_400_000_000_000)).cast("long")
+    day = F.lit(86_400_000_000_000)
+    return F.round((ns - F.pmod(ns, day)) / day).cast("long")
 
 
 def pack_array(values: Column, unit: Column) -> Column:

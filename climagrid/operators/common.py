@@ -31,8 +31,3 @@ def materialized(df: DataFrame) -> DataFrame:
 
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def salt_bucket(key, buckets: int):
-    """Stable bucket in ``[0, buckets)`` from a key column, for spreading hot groups."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

@@ -163,9 +163,3 @@ def address_climate(geocoded: DataFrame, facts: DataFrame, dataset_id: int) -> D
     lookup = bounded_broadcast(materialized(located))
     return (geocoded.join(lookup, ["long", "lat"], "left")
             .select("pf_id", "place_name", "coordinate_hash", *MID_COLUMNS))
-
-
-def first_per_group(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """First row per group by ``order`` (explicit tie-break expected in ``order``)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

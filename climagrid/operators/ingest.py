@@ -224,7 +224,7 @@ def percentile_statistics(pctl_rows: DataFrame, catalog: DataFrame) -> DataFrame
         rcm_hash(F.col("lon"), F.col("lat")).alias("coordinate_hash"),
         scenario_label(F.col("wl")).alias("warming_scenario"),
         "values",
-    ).where(is_known_scenario(F.col("warming_scenario")))
+    )
     return one_row_per_key(facts, ["values"])
 
 

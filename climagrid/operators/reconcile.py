@@ -163,7 +163,7 @@ def zonal_mean(sides: DataFrame) -> DataFrame:
     """Per side, tile and latitude: n and the plain mean of each non-baseline mid."""
     means = []
     for stem, c in zip(CHANGE_STEMS, CHANGE_MIDS):
-        mean = (F.col(f"sum_{c}") / F.col(f"cnt_{c}")).cast("double")
+        mean = F.col(f"sum_{c}").cast("double") / F.col(f"cnt_{c}")
         means.append(F.when(F.col(f"cnt_{c}") > 0, mean).alias(f"mean_{stem}"))
     return sides.select("side", *TILE, "lat_tenths", "n", *means)
 

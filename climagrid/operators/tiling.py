@@ -177,8 +177,8 @@ def tileset_features(export_rows: DataFrame, cells: DataFrame, layers: DataFrame
     zoom or tile fan-out, so the join shuffles narrow per-cell rows, not
     per-tile ones; layer settings come from a broadcast of the layer table.  Each feature keeps the layer's allowed attributes; the tileset is
     named from the dataset and the layer's kind, the layer from the dataset
-    and the configured layer.  Boxes that round to no area at a zoom are left
-    out of that zoom.
+    and the configured layer.  A box that rounds to no area at a zoom is one
+    pixel wide or high there, inside the tile, so no box is lost.
     """
     rows = export_rows.select("dataset_id", "coordinate_hash", "occurrence", *WIDE_COLUMNS)
     settings = bounded_broadcast(layers.select("layer", "tileset_kind", "minzoom", "maxzoom",
@@ -192,8 +192,12 @@ def tileset_features(export_rows: DataFrame, cells: DataFrame, layers: DataFrame
         allowed_attributes().alias("attrs"))
     covered = cover_boxes(named, F.col("minzoom"), F.col("maxzoom"))
     feats = tile_geometry(covered, extent, keep=("dataset_id", "tileset", "layer", "attrs"))
-    return (feats.where((F.col("x0") < F.col("x1")) & (F.col("y0") < F.col("y1")))
-            .withColumn("extent", F.lit(extent)))
+    for low, high in (("x0", "x1"), ("y0", "y1")):
+        flat = F.col(low) >= F.col(high)
+        start = F.when(flat, F.greatest(F.lit(0), F.least(F.col(low), F.lit(extent - 1)))).otherwise(F.col(low))
+        feats = feats.withColumns({low: start.cast("int"), high: F.when(flat, start + 1).otherwise(
+            F.col(high)).cast("int")})
+    return feats.withColumn("extent", F.lit(extent))
 
 
 def tile_feature_position(feats: DataFrame) -> DataFrame:

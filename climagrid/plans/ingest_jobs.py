@@ -31,14 +31,26 @@ def _publish(spark: SparkSession, facts: DataFrame, store: DatasetStore | None,
              job: str) -> DataFrame:
     store = store or DatasetStore(spark, f"{run_dir(spark, job)}/statistics")
     store.write(facts)
-    return store.read().select(*STAT_COLUMNS)
+    return store.read(facts).select(*STAT_COLUMNS)
 
 
-def run_regional_ingest(spark: SparkSession, tables_dir: str,
-                        store: DatasetStore | None = None) -> IngestRun:
-    """Load every catalogued regional file's newest delivery, replacing its dataset."""
+def _chosen(catalog: DataFrame, ids: list[int] | None) -> DataFrame:
+    """The catalog entries with these ids (all without ids); an unknown id is an error."""
+    if ids is None:
+        return catalog
+    chosen = catalog.where(F.col("id").isin(ids))
+    unknown = set(ids) - {r["id"] for r in chosen.select("id").distinct().collect()}
+    if unknown:
+        raise ValueError(f"not in the catalog: {sorted(unknown)}")
+    return chosen
+
+
+def run_regional_ingest(spark: SparkSession, tables_dir: str, store: DatasetStore | None = None,
+                        ids: list[int] | None = None) -> IngestRun:
+    """Load the newest delivery of every catalogued regional file, or of those of the datasets
+    ``ids``, replacing its dataset."""
     cube = read_table(spark, tables_dir, "cube_rows")
-    catalog = read_table(spark, tables_dir, "dataset_catalog")
+    catalog = _chosen(read_table(spark, tables_dir, "dataset_catalog"), ids)
     files = ing.catalog_files(catalog, "RCM")
     facts = ing.regional_statistics(cube, catalog, files)
     published = _publish(spark, facts, store, "ingest_regional")
@@ -166,7 +178,7 @@ def load_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       read_table(spark, tables_dir, "dataset_catalog"))
     store = DatasetStore(spark, f"{run_dir(spark, 'load_percentiles')}/statistics")
     store.write(facts)
-    return store.read().select("dataset_id", "coordinate_hash", "warming_scenario", "values")
+    return store.read(facts).select("dataset_id", "coordinate_hash", "warming_scenario", "values")
 
 
 def normalize_zero(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,7 +140,3 @@ def replace_grid(spark: SparkSession, tables_dir: str, grid: str = "RCM",
     if new_cells is None:
         new_cells = build_cells(cells.where(F.col("grid") == grid).select("grid", "lon", "lat"))
     return mt.replace_grid(cells, new_cells, facts, grid)
-
-
-def catalog_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bounded_broadcast(read_table(spark, tables_dir, "dataset_catalog").select("id"))

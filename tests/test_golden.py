@@ -299,3 +299,16 @@ def test_geocode_resolver_fills_misses_and_errors_are_not_cached(spark):
     cached = {(r.country, r.city): r.place_name for r in cache.collect()}
     assert cached == {("FR", "Lyon"): "Lyon, France", ("NO", "Oslo"): "Oslo (ext)",
                       ("XX", "Nowhere"): "NOT FOUND"}
+
+
+def test_value_too_large_to_store_fails(spark):
+    for value, unit in ((250000.0, "days"), (99999.97, "z-score")):
+        with pytest.raises(Exception, match="too large to store: " + str(value)):
+            spark.createDataFrame([(value, unit)], "x double, u string").select(
+                values.quantize(F.col("x"), F.col("u"))).collect()
+
+
+def test_legacy_days_round_down_exactly(spark):
+    day = 86_400_000_000_000
+    rows = spark.createDataFrame([(1000 * day - 1,), (1000 * day,), (-1,)], "ns long")
+    assert [r[0] for r in rows.select(values.legacy_days(F.col("ns"))).collect()] == [999, 1000, -1]
