@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climagrid.llm import (exact_dedup, fertility, language_id, mixing, packing, personal_data,
@@ -80,11 +80,15 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "component_id")
 
 
+def _of_kind(kind: str) -> Column:
+    """How many spans are of this kind."""
+    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+
 def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The personal data in each document: counts of the basic kinds, and all spans."""
     found = personal_data.personal_data(_documents(spark, tables_dir))
-    count = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-             for kind in personal_data.BASE_KINDS]
+    count = [_of_kind(kind).alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
     basic = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
     return found.select("doc_id", *count, F.sha2(personal_data.span_text(basic), 256).alias("base_sha256"),
                         personal_data.span_text(F.col("spans")).alias("spans"))

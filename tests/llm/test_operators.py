@@ -235,6 +235,23 @@ def test_personal_data_equals_plain_patterns():
     assert not personal_data.find_spans("IBAN DE88 3704 0044 0532 0130 00")
 
 
+def test_personal_data_digests(spark, odd):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").dropDuplicates(["doc_id"]).collect()}
+    repeated = {r.doc_id for r in spark.read.parquet(f"{odd}/documents.parquet").groupBy("doc_id").count().filter("count > 1").collect()}
+    seen = Counter()
+    for r in queries.personal_spans(spark, odd).collect():
+        if r.doc_id in repeated:
+            continue
+        spans = personal_data.find_spans(texts[r.doc_id] or "")
+        kinds = Counter(s["kind"] for s in spans)
+        text = [f"{s['kind']}:{s['start']}:{s['end']}" for s in spans]
+        basic = ",".join(t for t in text if t.split(":")[0] in personal_data.BASE_KINDS)
+        assert [r[f"n_{k}"] for k in personal_data.BASE_KINDS] == [kinds[k] for k in personal_data.BASE_KINDS]
+        assert r.spans == ",".join(text) and r.base_sha256 == hashlib.sha256(basic.encode()).hexdigest()
+        seen += kinds
+    assert all(seen[k] for k in personal_data.BASE_KINDS)
+
+
 def test_urls(spark):
     urls = ["http://a.NET/x", "https://example.net/en/1?q", "http://b.example.com/de/", "x.net/", None, "http://planet/",
             "http://best-casino.example.com/en/1", "http://city-library.example.com/en/1", "http://w.org/fr/#://y.net/"]
