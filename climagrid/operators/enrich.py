@@ -81,8 +81,7 @@ def geocode(addresses: DataFrame, gazetteer: DataFrame, cache: DataFrame | None
             .select(*LOOKUP_KEY).distinct())
     todo = keys if cache is None else \
         keys.join(cache.select(*LOOKUP_KEY), LOOKUP_KEY, "left_anti")
-    resolved = resolve(todo, gazetteer)
-    failed = None
+    resolved = resolve(todo, gazetteer).withColumn("_error", F.lit(False))
     if resolver is not None:
         asked = external_lookup(resolved.where(~F.col("found")), resolver)
         hit = F.col("status") == "hit"
@@ -92,13 +91,13 @@ def geocode(addresses: DataFrame, gazetteer: DataFrame, cache: DataFrame | None
             F.when(hit, F.col("long")).otherwise(F.lit(NOT_FOUND_COORD)).alias("long"),
             F.when(hit, F.col("lat")).otherwise(F.lit(NOT_FOUND_COORD)).alias("lat"),
             hit.alias("found"), (F.col("status") == "error").alias("_error"))
-        failed = answered.where("_error").drop("_error")
-        resolved = resolved.where(F.col("found")).unionByName(
-            answered.where(~F.col("_error")).drop("_error"))
-    new_cache = resolved if cache is None else cache.unionByName(resolved)
-    looked_up = new_cache if failed is None else new_cache.unionByName(failed)
-    lookup = bounded_broadcast(materialized(
-        looked_up.select(*LOOKUP_KEY, "place_name", "long", "lat")))
+        resolved = resolved.where(F.col("found")).unionByName(answered)
+    if cache is not None:
+        resolved = resolved.unionByName(cache.withColumn("_error", F.lit(False)))
+    # The answers are stored once; the result and the cache both come from that copy.
+    looked_up = materialized(resolved)
+    new_cache = looked_up.where(~F.col("_error")).drop("_error")
+    lookup = bounded_broadcast(looked_up.select(*LOOKUP_KEY, "place_name", "long", "lat"))
     joined = addresses.join(lookup, LOOKUP_KEY, "left")
     miss = F.col("place_name").isNull()
     out = joined.select(

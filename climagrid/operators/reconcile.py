@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from climagrid.functions import text as tx
 from climagrid.functions import tiles as tm
-from climagrid.operators.common import bounded_broadcast
+from climagrid.operators.common import bounded_broadcast, materialized
 from climagrid.operators.tiling import TILE, tileset_dataset_id
 from climagrid.schema import CHANGE_STEMS, SCENARIO_STEMS, WIDE_COLUMNS
 
@@ -23,6 +23,18 @@ POINT = ["file_key", "line_no"]
 CHANGE_MIDS = [f"data_{s}_mid" for s in CHANGE_STEMS]
 # Pixel buckets used to turn point-in-box lookups into equi-joins.
 PIXEL_BUCKET = 256
+# Part of a tile's width within which a point counts as lying on its edge.
+EDGE = 1e-6
+
+
+def file_headers(fields: DataFrame, is_coords: Column) -> DataFrame:
+    """Whether each file has the one-column coordinate layout, by its header line.
+
+    One row per file, stored once and broadcast after a size check, so data
+    lines are not shuffled by file.
+    """
+    headers = fields.where(F.col("line_no") == 0).select("file_key", is_coords.alias("is_coords"))
+    return bounded_broadcast(materialized(headers))
 
 
 def source_fields(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -32,9 +44,7 @@ def source_fields(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     after a size check).
     """
     fields = lines.select(*POINT, "line", tx.split_fields(F.col("line")).alias("fields"))
-    headers = (fields.where(F.col("line_no") == 0)
-               .select("file_key",
-                       (tx.unquote(F.get(F.col("fields"), 0)) == "coords").alias("is_coords")))
+    headers = file_headers(fields, tx.unquote(F.get(F.col("fields"), 0)) == "coords")
     cat = bounded_broadcast(catalog.select(
         F.col("id").alias("dataset_id"), "unit",
         F.get(F.filter("variables", lambda v: v["role"] == "mid_value"), 0)["name"]
@@ -57,10 +67,7 @@ def coordinates(fields: Column, is_coords: Column) -> tuple[Column, Column]:
 def parse_coordinates(lines: DataFrame) -> DataFrame:
     """Longitude and latitude of every data line, in either layout."""
     fields = lines.select(*POINT, tx.split_fields(F.col("line")).alias("fields"))
-    headers = (fields.where(F.col("line_no") == 0)
-               .select("file_key",
-                       tx.unquote(F.get(F.col("fields"), 0)).startswith("coords")
-                       .alias("is_coords")))
+    headers = file_headers(fields, tx.unquote(F.get(F.col("fields"), 0)).startswith("coords"))
     data = fields.where(F.col("line_no") > 0).join(headers, "file_key", "left")
     lon, lat = coordinates(F.col("fields"), F.coalesce(F.col("is_coords"), F.lit(False)))
     return data.select(*POINT, lon.alias("lon"), lat.alias("lat"))
@@ -113,22 +120,24 @@ def distinct_tiles(feats: DataFrame) -> DataFrame:
 def bbox_filter(points: DataFrame, feats: DataFrame) -> DataFrame:
     """Every (tile, point) with the point inside the tile's bounds, edges included.
 
-    Each point is offered the 3 x 3 tiles around the one its coordinates fall
-    in, at each zoom that the dataset's tiles use, and those candidates are
-    equi-joined to the tiles present; the exact inclusive test then runs on
-    the tile bounds in degrees.  No point is compared with every tile.
+    Each point is offered the tile its coordinates fall in, and the neighbour
+    when it lies on an edge, at each zoom that the dataset's tiles use.  Those
+    candidates are equi-joined to the tiles present; the exact inclusive test
+    then runs on the tile bounds in degrees.  The distinct tiles are stored
+    once and broadcast after a size check, so points are not shuffled.
     """
-    tiles = distinct_tiles(feats)
-    zooms = tiles.select("dataset_id", "z").distinct()
+    tiles = materialized(distinct_tiles(feats))
+    zooms = bounded_broadcast(tiles.select("dataset_id", "z").distinct())
     pts = points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     z = F.col("z")
-    per_zoom = pts.join(zooms, "dataset_id")
-    xf = F.floor(tm.lon_to_tile_float(z, F.col("lon"))).cast("int")
-    yf = F.floor(tm.lat_to_tile_float(z, F.col("lat"))).cast("int")
-    offs = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    cand = (per_zoom.withColumn("x", F.explode(F.transform(offs, lambda d: xf + d)))
-            .withColumn("y", F.explode(F.transform(offs, lambda d: yf + d))))
-    joined = cand.join(tiles, ["dataset_id", "z", "x", "y"])
+
+    def touched(place: Column) -> Column:
+        return F.explode(F.sequence(F.floor(place - EDGE).cast("int"), F.floor(place + EDGE).cast("int")))
+
+    cand = (pts.join(zooms, "dataset_id")
+            .withColumn("x", touched(tm.lon_to_tile_float(z, F.col("lon"))))
+            .withColumn("y", touched(tm.lat_to_tile_float(z, F.col("lat")))))
+    joined = cand.join(bounded_broadcast(tiles), ["dataset_id", "z", "x", "y"])
     b = tm.tile_bounds(z, F.col("x"), F.col("y"))
     inside = ((b["west"] <= F.col("lon")) & (F.col("lon") <= b["east"])
               & (b["south"] <= F.col("lat")) & (F.col("lat") <= b["north"]))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climagrid.operators import enrich as en
-from climagrid.sources.tables import read_table
+from climagrid.session import run_dir
+from climagrid.sources.tables import read_table, stored
 
 DEFAULT_DATASET = 40104
 
@@ -16,11 +17,20 @@ def best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
         "country", "city", "place_id", "place_name", "candidates")
 
 
+def run_geocode(spark: SparkSession, tables_dir: str, cache: DataFrame | None = None,
+                resolver=None) -> tuple[DataFrame, DataFrame]:
+    """Every address with its place, and the lookup cache of hits and misses for the next run.
+
+    The cache is written as a table of its own; ``cache`` is that of an earlier run.
+    """
+    out, cache = en.geocode(read_table(spark, tables_dir, "addresses"),
+                            read_table(spark, tables_dir, "gazetteer"), cache, resolver)
+    return out, stored(cache, f"{run_dir(spark, 'geocode')}/cache")
+
+
 def geocode_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every address with its best place or the miss marker."""
-    out, _cache = en.geocode(read_table(spark, tables_dir, "addresses"),
-                             read_table(spark, tables_dir, "gazetteer"))
-    return out
+    return run_geocode(spark, tables_dir)[0]
 
 
 def enrich_points(spark: SparkSession, tables_dir: str,

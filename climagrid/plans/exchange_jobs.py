@@ -8,7 +8,8 @@ from climagrid.operators import enrich as en
 from climagrid.session import run_dir
 from climagrid.sources import geojson as gj
 from climagrid.sources import text_tables as tt
-from climagrid.sources.tables import read_table
+from climagrid.sources.store import DatasetStore
+from climagrid.sources.tables import read_table, stored
 
 
 def table_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,22 +22,23 @@ def table_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def bulk_load_statistics(spark: SparkSession, copy_path: str,
-                         target_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+                         store: DatasetStore | None = None) -> tuple[DataFrame, DataFrame]:
     """Replace the statistics table with COPY text: truncate, then load.
 
-    The new table is written to a fresh folder (the old one is never
-    overwritten while it may be read) and returned read back, with the
-    rejected lines.
+    Readers of ``store`` see the old table until the new one is complete.
+    Returns the new table and the rejected lines, which are also written as a
+    table of their own.
     """
+    folder = run_dir(spark, "table_bulk_load")
     rows, rejected = tt.load_copy_text(spark, copy_path)
-    target_dir = target_dir or f"{run_dir(spark, 'table_bulk_load')}/statistics"
-    rows.write.mode("errorifexists").parquet(target_dir)
-    return spark.read.parquet(target_dir), rejected
+    store = store or DatasetStore(spark, f"{folder}/statistics")
+    return store.replace(rows).select(*rows.columns), stored(rejected, f"{folder}/rejected")
 
 
 def scan_features(spark: SparkSession, features_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Exported feature lines read back into typed rows with bounds."""
-    return gj.read_features(spark, features_dir)
+    """Exported feature lines read back into typed rows with bounds, and how many were invalid."""
+    rows, invalid = gj.read_features(spark, features_dir)
+    return rows, stored(invalid, f"{run_dir(spark, 'feature_scan')}/invalid")
 
 
 def geocode_address_file(spark: SparkSession, csv_path: str, tables_dir: str,

@@ -15,23 +15,27 @@ from pyspark.sql import functions as F
 
 from climagrid.operators import ingest as ing
 from climagrid.schema import STAT_COLUMNS
+from climagrid.plans.store_jobs import copy_of_stored_facts
 from climagrid.session import run_dir
 from climagrid.sources.store import DatasetStore
-from climagrid.sources.tables import read_table
+from climagrid.sources.tables import read_table, stored
 
 
 @dataclass
 class IngestRun:
+    """The live table after a run, its row counts per dataset, and the catalog entries without a
+    file.  The last two are small tables written beside the statistics."""
+
     statistics: DataFrame
     report: DataFrame
     undelivered: DataFrame | None = None
 
 
-def _publish(spark: SparkSession, facts: DataFrame, store: DatasetStore | None,
-             job: str) -> DataFrame:
-    store = store or DatasetStore(spark, f"{run_dir(spark, job)}/statistics")
-    store.write(facts)
-    return store.read(facts).select(*STAT_COLUMNS)
+def _publish(facts: DataFrame, store: DatasetStore) -> tuple[DataFrame, DataFrame]:
+    """Replace the datasets of ``facts``; the live table, and its rows of those datasets."""
+    ids = store.write(facts)
+    live = store.read(facts)
+    return live, live.where(F.col("dataset_id").isin(ids))
 
 
 def _chosen(catalog: DataFrame, ids: list[int] | None) -> DataFrame:
@@ -52,10 +56,12 @@ def run_regional_ingest(spark: SparkSession, tables_dir: str, store: DatasetStor
     cube = read_table(spark, tables_dir, "cube_rows")
     catalog = _chosen(read_table(spark, tables_dir, "dataset_catalog"), ids)
     files = ing.catalog_files(catalog, "RCM")
-    facts = ing.regional_statistics(cube, catalog, files)
-    published = _publish(spark, facts, store, "ingest_regional")
+    folder = run_dir(spark, "ingest_regional")
+    live, written = _publish(ing.regional_statistics(cube, catalog, files),
+                             store or DatasetStore(spark, f"{folder}/statistics"))
     tagged = ing.latest_deliveries(ing.tag_dataset(cube, files))
-    return IngestRun(published, ing.ingest_report(tagged, published))
+    report = stored(ing.ingest_report(tagged, written), f"{folder}/report")
+    return IngestRun(live.select(*STAT_COLUMNS), report)
 
 
 def ingest_regional_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,11 +69,13 @@ def ingest_regional_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_regional_ingest(spark, tables_dir).statistics
 
 
-def ingest_global_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Global files (one column per level) -> mid-only long statistics."""
+def ingest_global_files(spark: SparkSession, tables_dir: str, store: DatasetStore | None = None,
+                        ids: list[int] | None = None) -> DataFrame:
+    """Global files (one column per level) -> mid-only long statistics, replacing their datasets."""
     gcm = read_table(spark, tables_dir, "gcm_rows")
-    catalog = read_table(spark, tables_dir, "dataset_catalog")
-    return _publish(spark, ing.global_statistics(gcm, catalog), None, "ingest_global")
+    catalog = _chosen(read_table(spark, tables_dir, "dataset_catalog"), ids)
+    store = store or DatasetStore(spark, f"{run_dir(spark, 'ingest_global')}/statistics")
+    return _publish(ing.global_statistics(gcm, catalog), store)[0].select(*STAT_COLUMNS)
 
 
 def run_catalog_ingest(spark: SparkSession, tables_dir: str,
@@ -76,10 +84,12 @@ def run_catalog_ingest(spark: SparkSession, tables_dir: str,
     cube = read_table(spark, tables_dir, "cube_rows")
     gcm = read_table(spark, tables_dir, "gcm_rows")
     catalog = read_table(spark, tables_dir, "dataset_catalog")
-    facts = ing.all_statistics(cube, gcm, catalog)
-    published = _publish(spark, facts, store, "ingest_all")
-    report = published.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows_written"))
-    return IngestRun(published, report, ing.undelivered_entries(catalog, cube, gcm))
+    folder = run_dir(spark, "ingest_all")
+    live, written = _publish(ing.all_statistics(cube, gcm, catalog),
+                             store or DatasetStore(spark, f"{folder}/statistics"))
+    report = written.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows_written"))
+    return IngestRun(live.select(*STAT_COLUMNS), stored(report, f"{folder}/report"),
+                     stored(ing.undelivered_entries(catalog, cube, gcm), f"{folder}/undelivered"))
 
 
 def ingest_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,13 +182,14 @@ def pack_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.size("values").alias("n"))
 
 
-def load_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Percentile files as facts carrying only ``values``, replacing their datasets."""
+def load_percentiles(spark: SparkSession, tables_dir: str,
+                     store: DatasetStore | None = None) -> DataFrame:
+    """Percentile files as facts carrying only ``values``, replacing their datasets in ``store``
+    (by default a copy of the stored facts).  Returns the rows of those datasets."""
     facts = ing.percentile_statistics(read_table(spark, tables_dir, "pctl_rows"),
                                       read_table(spark, tables_dir, "dataset_catalog"))
-    store = DatasetStore(spark, f"{run_dir(spark, 'load_percentiles')}/statistics")
-    store.write(facts)
-    return store.read(facts).select("dataset_id", "coordinate_hash", "warming_scenario", "values")
+    store = store or copy_of_stored_facts(spark, tables_dir, "load_percentiles")
+    return _publish(facts, store)[1].select("dataset_id", "coordinate_hash", "warming_scenario", "values")
 
 
 def normalize_zero(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from climagrid.operators import reconcile as rc
 from climagrid.operators import tiling as tl
 from climagrid.session import run_dir
-from climagrid.sources.tables import read_table
+from climagrid.sources.tables import read_table, stored
 
 
 def _scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,9 +23,7 @@ def _written_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     once parses every line once, cuts the lineage and lets each branch read
     only the columns it needs.
     """
-    path = f"{run_dir(spark, 'source_scan')}/scan"
-    _scan(spark, tables_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(_scan(spark, tables_dir), f"{run_dir(spark, 'source_scan')}/scan")
 
 
 def _in_tiles(spark: SparkSession, tables_dir: str, scanned: DataFrame | None = None) -> DataFrame:
@@ -97,12 +95,15 @@ def validate_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rc.validate_checksums(rc.compare_zonal_means(_sides(spark, tables_dir)))
 
 
-def assert_checksums_pass(summary: DataFrame) -> None:
-    """Raise when any tile has a failing latitude (for use as a job exit status)."""
-    bad = summary.where(F.size("failed") > 0).limit(20).collect()
-    if bad:
-        tiles = ", ".join(f"{r['tileset']}/{r['z']}/{r['x']}/{r['y']}" for r in bad)
-        raise SystemExit(f"tile checksum failures in: {tiles}")
+def require_valid_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The checksum summary, written as a table; exits with failure when any tile has failures."""
+    summary = stored(validate_checksums(spark, tables_dir), f"{run_dir(spark, 'checksums')}/summary")
+    bad = summary.where(F.size("failed") > 0)
+    total = bad.count()
+    if total:
+        tiles = ", ".join(f"{r['tileset']}/{r['z']}/{r['x']}/{r['y']}" for r in bad.limit(20).collect())
+        raise SystemExit(f"{total} tiles fail their checksums, among them: {tiles}")
+    return summary
 
 
 def point_in_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,8 +111,15 @@ def point_in_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rc.point_in_cell(_in_tiles(spark, tables_dir), read_table(spark, tables_dir, "tile_feats"))
 
 
+def run_validate_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Status of each source point, and how many were processed and valid; both are written."""
+    scanned = _written_scan(spark, tables_dir)
+    folder = run_dir(spark, "validate_points")
+    points = stored(rc.validate_points(_in_tiles(spark, tables_dir, scanned),
+                                       read_table(spark, tables_dir, "tile_feats"), scanned), f"{folder}/points")
+    return points, stored(rc.point_counts(points), f"{folder}/counts")
+
+
 def validate_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of each source point against the feature covering it."""
-    scanned = _written_scan(spark, tables_dir)
-    return rc.validate_points(_in_tiles(spark, tables_dir, scanned),
-                              read_table(spark, tables_dir, "tile_feats"), scanned)
+    return run_validate_points(spark, tables_dir)[0]

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from climagrid.operators import ingest as ing
 from climagrid.operators import maintenance as mt
-from climagrid.operators.common import bounded_broadcast
 from climagrid.schema import STAT_COLUMNS
 from climagrid.session import run_dir
 from climagrid.sources.store import DatasetStore
-from climagrid.sources.tables import read_table
+from climagrid.sources.tables import read_table, stored
 
 FACT_COLUMNS = STAT_COLUMNS + ["values", "created_at", "updated_at"]
 
 
-def _store_of_stored_facts(spark: SparkSession, tables_dir: str, job: str) -> DatasetStore:
+def copy_of_stored_facts(spark: SparkSession, tables_dir: str, job: str) -> DatasetStore:
     """A store seeded with the current stored facts, as the table to change."""
     store = DatasetStore(spark, f"{run_dir(spark, job)}/statistics")
     store.write(read_table(spark, tables_dir, "stored_facts"))
@@ -40,7 +39,7 @@ def run_replace_dataset(spark: SparkSession, tables_dir: str,
     if dry_run:
         result = mt.replace_datasets(read_table(spark, tables_dir, "stored_facts"), new)
     else:
-        store = store or _store_of_stored_facts(spark, tables_dir, "replace_dataset")
+        store = store or copy_of_stored_facts(spark, tables_dir, "replace_dataset")
         store.write(new)
         result = store.read()
     result = result.select(*FACT_COLUMNS)
@@ -54,20 +53,25 @@ def replace_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_merge_percentiles(spark: SparkSession, tables_dir: str,
-                          run_time: datetime | str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Merge percentile arrays into stored facts and publish the merged table.
+                          run_time: datetime | str | None = None,
+                          store: DatasetStore | None = None) -> tuple[DataFrame, DataFrame]:
+    """Merge percentile arrays into the facts of ``store`` (by default a copy of the stored facts).
 
     Only datasets with at least one matched update are rewritten.  Returns
-    the merged table and the updates that matched nothing.
+    the merged table and the updates that matched nothing, which are also
+    written as a table of their own.
     """
-    stored = read_table(spark, tables_dir, "stored_facts")
-    updates = ing.percentile_statistics(read_table(spark, tables_dir, "pctl_rows"),
-                                        read_table(spark, tables_dir, "dataset_catalog"))
+    folder = run_dir(spark, "merged_percentiles")
+    store = store or copy_of_stored_facts(spark, tables_dir, "merge_percentiles")
+    facts = store.read(read_table(spark, tables_dir, "stored_facts"))
+    updates = stored(ing.percentile_statistics(read_table(spark, tables_dir, "pctl_rows"),
+                                               read_table(spark, tables_dir, "dataset_catalog")),
+                     f"{folder}/updates")
     if mt.duplicate_update_keys(updates).limit(1).count():
         raise ValueError("percentile updates repeat a key")
-    merged, unmatched = mt.merge_values(stored, updates, mt.run_time_column(run_time))
-    store = _store_of_stored_facts(spark, tables_dir, "merge_percentiles")
-    keys = stored.select("dataset_id", "coordinate_hash",
+    merged, unmatched = mt.merge_values(facts, updates, mt.run_time_column(run_time))
+    unmatched = stored(unmatched, f"{folder}/unmatched")
+    keys = facts.select("dataset_id", "coordinate_hash",
                          F.lower(F.col("warming_scenario")).alias("warming_scenario"))
     touched = (updates.select("dataset_id", "coordinate_hash", "warming_scenario")
                .join(keys, ["dataset_id", "coordinate_hash", "warming_scenario"], "left_semi")
@@ -90,11 +94,13 @@ def select_datasets(spark: SparkSession, tables_dir: str, ids: list[int] | None
 
 
 def run_cascade_delete(spark: SparkSession, tables_dir: str,
-                       ids: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
+                       ids: list[int] | None = None,
+                       store: DatasetStore | None = None) -> tuple[DataFrame, DataFrame]:
     """Delete datasets with their facts and catalog entries.
 
-    By default every catalog id whose category digits are 09.  Returns the
-    remaining facts and the remaining catalog.  The fact partitions of the
+    By default every catalog id whose category digits are 09, from a copy of
+    the stored facts unless a ``store`` is given.  Returns the remaining facts
+    and the remaining catalog, written as a new table.  The fact partitions of the
     deleted datasets are dropped from the live table without rewriting the
     others.
     """
@@ -102,10 +108,10 @@ def run_cascade_delete(spark: SparkSession, tables_dir: str,
     if ids is None:
         ids = [r["id"] for r in catalog.where(mt.category_digits(F.col("id")) == "09")
                .select("id").collect()]  # one row per dataset
-    store = _store_of_stored_facts(spark, tables_dir, "cascade_delete")
+    store = store or copy_of_stored_facts(spark, tables_dir, "cascade_delete")
     store.drop(ids)
-    remaining_catalog = catalog.where(~F.col("id").isin(ids))
-    return store.read().select(*STAT_COLUMNS), remaining_catalog
+    remaining = stored(catalog.where(~F.col("id").isin(ids)), f"{run_dir(spark, 'catalog')}/dataset_catalog")
+    return store.read(read_table(spark, tables_dir, "stored_facts")).select(*STAT_COLUMNS), remaining
 
 
 def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +135,7 @@ def replace_grid(spark: SparkSession, tables_dir: str, grid: str = "RCM",
                  new_cells: DataFrame | None = None) -> DataFrame:
     """Cells after replacing all cells of ``grid``, refused while facts would dangle.
 
-    Without ``new_cells`` the grid is rebuilt from its own cells' centres, with
+    The new cell table is written to a fresh folder and returned read back.  Without ``new_cells`` the grid is rebuilt from its own cells' centres, with
     keys and boxes recomputed, which is the refresh done after a key format
     change.
     """
@@ -139,4 +145,4 @@ def replace_grid(spark: SparkSession, tables_dir: str, grid: str = "RCM",
     facts = read_table(spark, tables_dir, "stored_facts")
     if new_cells is None:
         new_cells = build_cells(cells.where(F.col("grid") == grid).select("grid", "lon", "lat"))
-    return mt.replace_grid(cells, new_cells, facts, grid)
+    return stored(mt.replace_grid(cells, new_cells, facts, grid), f"{run_dir(spark, 'replace_grid')}/grid_cells")

@@ -18,3 +18,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` as Parquet and read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
