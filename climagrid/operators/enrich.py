@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from climagrid.functions.keys import rcm_hash, snap_rcm
 from climagrid.operators.common import bounded_broadcast, materialized
 from climagrid.session import ship_package
-from climagrid.operators.scenarios import percent_of, pivot_scenarios_max
-from climagrid.schema import CHANGE_STEMS, MID_COLUMNS, NOT_FOUND_COORD, NOT_FOUND_NAME
+from climagrid.operators.scenarios import absolute, percent_of, pivot_scenarios_max
+from climagrid.operators.tiling import legend_class
+from climagrid.schema import (CHANGE_STEMS, MID_COLUMNS, NOT_FOUND_COORD, NOT_FOUND_NAME,
+                              SCENARIOS)
 
 PLACE_TYPES = ("place", "locality")
 LOOKUP_KEY = ["country", "city"]
@@ -162,3 +164,39 @@ def address_climate(geocoded: DataFrame, facts: DataFrame, dataset_id: int) -> D
     lookup = bounded_broadcast(materialized(located))
     return (geocoded.join(lookup, ["long", "lat"], "left")
             .select("pf_id", "place_name", "coordinate_hash", *MID_COLUMNS))
+
+
+def exposure_report(points: DataFrame, facts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How many points fall in each legend class, per regional dataset and warming level.
+
+    Points are counted per cell first, so a crowded cell is one row, and only
+    the facts of those cells are pivoted.  Change datasets count by their
+    absolute values.  Points without a value have the class 'none'; it is what
+    the other classes leave of all points, so datasets without facts have it too.
+    """
+    total = points.count()
+    cells = bounded_broadcast(materialized(
+        snap_points(points).where(F.col("coordinate_hash").isNotNull())
+        .groupBy("coordinate_hash").agg(F.count(F.lit(1)).alias("points"))))
+    datasets = bounded_broadcast(catalog.where(F.col("grid") == "RCM").select(
+        F.col("id").alias("dataset_id"), "grid", "is_change", "legend_stops", "legend_colors"))
+    wide = (pivot_scenarios_max(facts.join(cells, "coordinate_hash", "left_semi"))
+            .join(datasets, "dataset_id").join(cells, "coordinate_hash"))
+    base = F.col(MID_COLUMNS[0])
+    mids = [base] + [F.when(F.col("is_change"), absolute(F.col(c), base)).otherwise(F.col(c))
+                     for c in MID_COLUMNS[1:]]
+    levels = F.array(*[F.struct(F.lit(s).alias("warming_scenario"), m.cast("decimal(7,1)").alias("value"))
+                       for s, m in zip(SCENARIOS, mids)])
+    name, color = legend_class(F.col("value"), F.col("grid"), F.col("legend_stops"), F.col("legend_colors"))
+    key = ["dataset_id", "warming_scenario"]
+    classes = materialized(
+        wide.select("dataset_id", "grid", "legend_stops", "legend_colors", "points", F.inline(levels))
+        .where(F.col("value").isNotNull())
+        .groupBy(*key, name.alias("class"), color.alias("color")).agg(F.sum("points").alias("n")))
+    valued = classes.groupBy(*key).agg(F.sum("n").alias("valued"))
+    rest = (datasets.select("dataset_id", F.explode(F.array(*map(F.lit, SCENARIOS))).alias("warming_scenario"))
+            .join(valued, key, "left")
+            .select(*key, F.lit("none").alias("class"), F.lit(None).cast("string").alias("color"),
+                    (F.lit(total) - F.coalesce("valued", F.lit(0))).alias("n"))
+            .where(F.col("n") > 0))
+    return classes.unionByName(rest).withColumn("share", F.col("n") / F.lit(float(total)))

@@ -16,8 +16,8 @@ from climagrid.functions.keys import gcm_hash, normalize_zero, rcm_hash
 from climagrid.functions.values import (is_known_scenario, is_missing, missing_to_null,
                                         pack_array, quantize, scenario_label)
 from climagrid.operators.common import bounded_broadcast
-from climagrid.schema import (GCM_VALUE_COLUMNS, PERCENTILE_COLUMNS, RCM_VARIABLES,
-                              SCENARIOS, STAT_COLUMNS)
+from climagrid.schema import (BARREN_VALUE, ERROR_VALUE, GCM_VALUE_COLUMNS, PERCENTILE_COLUMNS,
+                              RCM_VARIABLES, SCENARIOS, STAT_COLUMNS)
 
 STAT_TYPE = "decimal(6,1)"
 ROW_COLUMNS = ["source_file", "delivered_at", "wl", "lat", "lon"] + RCM_VARIABLES
@@ -308,3 +308,36 @@ def delivery_log(*row_tables: DataFrame) -> DataFrame:
         counts = c if counts is None else counts.unionByName(c)
     w = Window.partitionBy("source_file")
     return counts.withColumn("latest", F.col("delivered_at") == F.max("delivered_at").over(w))
+
+
+def redelivery_changes(cube_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What the newest delivery of each redelivered regional file changes, per dataset and level.
+
+    Every delivery is turned into facts by the rules of the ingest.  A key's
+    new fact is that of the newest delivery, its old one that of the last
+    earlier delivery holding the key.  Files delivered once are left out before
+    any value is converted.
+    """
+    tagged = tag_dataset(cube_rows, catalog_files(catalog, "RCM"))
+    # One row per dataset: a bounded broadcast.
+    newest = F.broadcast(tagged.groupBy("dataset_id")
+                         .agg(F.max("delivered_at").alias("newest"), F.min("delivered_at").alias("oldest"))
+                         .where(F.col("newest") > F.col("oldest")))
+    kept = drop_empty_cells(tagged.join(newest, "dataset_id"))
+    key = ["dataset_id", "coordinate_hash", "warming_scenario"]
+    values = ["low_value", "mid_value", "high_value"]
+    deliveries = (to_statistics(map_variables(kept)).groupBy(*key, "delivered_at")
+                  .agg(*[F.max(c).alias(c) for c in values]).join(newest, "dataset_id"))
+    is_new = F.col("delivered_at") == F.col("newest")
+    pairs = deliveries.groupBy(*key).agg(
+        F.max(F.when(is_new, F.struct(*values))).alias("new"),
+        F.max(F.when(~is_new, F.struct("delivered_at", F.struct(*values).alias("fact"))))["fact"].alias("old"))
+    new, old = F.col("new"), F.col("old")
+    both = new.isNotNull() & old.isNotNull()
+    equal = new.eqNullSafe(old)
+    mids = [F.when(~side["mid_value"].isin(ERROR_VALUE, BARREN_VALUE), side["mid_value"])
+            for side in (new, old)]
+    return pairs.groupBy("dataset_id", "warming_scenario").agg(
+        F.count_if(old.isNull()).alias("added"), F.count_if(new.isNull()).alias("removed"),
+        F.count_if(both & equal).alias("same"), F.count_if(both & ~equal).alias("changed"),
+        F.max(F.abs(mids[0] - mids[1])).cast("decimal(7,1)").alias("max_change"))

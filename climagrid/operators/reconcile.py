@@ -102,6 +102,22 @@ def source_csv_scan(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return data.select(*POINT, "dataset_id", lon.alias("lon"), lat.alias("lat"), *cols)
 
 
+def mean_median_scan(lines: DataFrame, catalog: DataFrame, mid: str = "mean") -> DataFrame:
+    """Typed mids of source files that hold only a mean and a median per warming level.
+
+    Two coordinate fields, then a mean and a median for each of the six levels;
+    ``mid`` says which of the two the tiles were built from.  The baseline isn't
+    read, and what can't be read is NULL.  Callers ask for this layout: its
+    lines can't be told from those of the other layouts.
+    """
+    first = {"mean": 2, "median": 3}[mid]
+    data = source_fields(lines, catalog)
+    lon, lat = coordinates(F.col("fields"), F.col("is_coords"))
+    mids = [tx.normalize_source_value(F.get("fields", F.lit(first + 2 * s)), F.col("unit")).alias(c)
+            for s, c in enumerate(CHANGE_MIDS, start=1)]
+    return data.select(*POINT, "dataset_id", lon.alias("lon"), lat.alias("lat"), *mids)
+
+
 def source_values(lines: DataFrame, catalog: DataFrame, v1: bool = False) -> DataFrame:
     """One row per value field (positions 2 and up) with its normalised value."""
     data = source_fields(lines, catalog)

@@ -16,8 +16,8 @@ from climagrid.schema import (BARREN_VALUE, CHANGE_STEMS, ERROR_VALUE, ROLES, SC
 
 KEY = ["dataset_id", "coordinate_hash"]
 ROLE_COLUMN = {"low": "low_value", "mid": "mid_value", "high": "high_value"}
-# Occurrences of one (dataset, cell, scenario) are generated in chunks of this
-# many, so a value repeated millions of times is expanded by many tasks.
+# Occurrences of one dataset and cell are generated in chunks of this many, so a
+# value repeated millions of times is expanded by many tasks.
 OCCURRENCE_CHUNK = 100_000
 
 
@@ -52,9 +52,10 @@ def pivot_scenarios(facts: DataFrame) -> DataFrame:
     Within each (dataset, cell, scenario) facts are ordered by mid, low, high
     (NULLs last); the n-th fact of every scenario goes to wide row n.
     Identical facts are first counted, not shuffled one by one; each distinct
-    fact gets the range of occurrence numbers its copies take, and ranges are
-    expanded in chunks spread across tasks, so a heavily repeated fact cannot
-    stall one task.  The final aggregate is keyed by occurrence as well.
+    fact gets the range of occurrence numbers its copies take.  Ranges are cut
+    at multiples of the chunk size and hashed by (dataset, cell, chunk), so a
+    heavily repeated fact is expanded by many tasks, and the final aggregate
+    needs no further shuffle.
     """
     scen_key = KEY + ["warming_scenario"]
     vals = ["low_value", "mid_value", "high_value"]
@@ -64,32 +65,17 @@ def pivot_scenarios(facts: DataFrame) -> DataFrame:
          .orderBy(F.col("mid_value").asc_nulls_last(), F.col("low_value").asc_nulls_last(),
                   F.col("high_value").asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, 0))
-    ranged = (copies.withColumn("_end", F.sum("_c").over(w))
-              .withColumn("_start", F.col("_end") - F.col("_c") + 1))
-    numbered = expand_ranges(ranged, "_start", "_end", "_c", "occurrence")
-    return (numbered.groupBy(*KEY, "occurrence")
-            .agg(*_wide_aggregates(lambda r: F.col(ROLE_COLUMN[r]))))
-
-
-def expand_ranges(ranged: DataFrame, start: str, end: str, count: str, out: str,
-                  chunk_size: int = OCCURRENCE_CHUNK) -> DataFrame:
-    """One row per number in ``[start, end]`` of each row, named ``out``.
-
-    Ranges longer than ``chunk_size`` are cut into chunks that are hashed over
-    tasks by (chunk, start) before expansion; short ranges expand
-    in place.  Spark reuses the shared upstream exchange for both branches.
-    """
-    chunk = F.lit(chunk_size)
-    short = ranged.where(F.col(count) <= chunk)
-    long = ranged.where(F.col(count) > chunk)
-    long = (long.withColumn("_chunk", F.explode(F.sequence(F.lit(0),
-                                                          F.floor((F.col(count) - 1) / chunk))))
-            .repartition("_chunk", start))
-    lo = F.col(start) + F.col("_chunk") * chunk
-    hi = F.least(F.col(end), lo + chunk - 1)
-    long = long.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_chunk")
-    short = short.withColumn(out, F.explode(F.sequence(F.col(start), F.col(end))))
-    return short.unionByName(long).withColumn(out, F.col(out).cast("int"))
+    size = F.lit(OCCURRENCE_CHUNK)
+    start, end = F.col("_end") - F.col("_c") + 1, F.col("_end")
+    chunks = F.sequence(F.floor((start - 1) / size), F.floor((end - 1) / size))
+    chunked = (copies.withColumn("_end", F.sum("_c").over(w))
+               .withColumn("_chunk", F.explode(chunks))
+               .repartition(*KEY, "_chunk"))
+    numbers = F.sequence(F.greatest(start, F.col("_chunk") * size + 1),
+                         F.least(end, (F.col("_chunk") + 1) * size))
+    return (chunked.withColumn("occurrence", F.explode(numbers.cast("array<int>")))
+            .groupBy(*KEY, "_chunk", "occurrence")
+            .agg(*_wide_aggregates(lambda r: F.col(ROLE_COLUMN[r]))).drop("_chunk"))
 
 
 def _sentinel_rule(a: Column, b: Column, value: Column) -> Column:
@@ -151,6 +137,12 @@ def rebase_baseline(wide: DataFrame, keys: list[str], neutral_low_high: float =
     return wide.select(*keys, *cols, *absolute)
 
 
+def absolute(delta: Column, base: Column, compat: bool = False) -> Column:
+    """A change added to its baseline; a sentinel on either side is kept (not with ``compat``)."""
+    total = F.when(delta.isNull() | base.isNull(), F.lit(None)).otherwise(delta + base)
+    return (total if compat else _sentinel_rule(delta, base, total)).cast("decimal(7,1)")
+
+
 def change_to_absolute(wide_max: DataFrame, compat: bool = False) -> DataFrame:
     """Scenario deltas plus the baseline of the same role, sentinels kept.
 
@@ -163,9 +155,7 @@ def change_to_absolute(wide_max: DataFrame, compat: bool = False) -> DataFrame:
         for role in ROLES:
             d = F.col(f"data_{stem}_{role}")
             b = F.col(f"data_baseline_{role}")
-            total = F.when(d.isNull() | b.isNull(), F.lit(None)).otherwise(d + b)
-            value = total if compat else _sentinel_rule(d, b, total)
-            cols.append(value.cast("decimal(7,1)").alias(f"data_{stem}_{role}"))
+            cols.append(absolute(d, b, compat).alias(f"data_{stem}_{role}"))
     return wide_max.select(*KEY, *cols)
 
 

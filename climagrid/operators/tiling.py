@@ -258,29 +258,30 @@ def tile_layer_budget(feats: DataFrame, layers: DataFrame | None = None) -> Data
                       (F.col("est_kib") > budget).alias("over_budget"))
 
 
-def classify_values(export_rows: DataFrame, catalog: DataFrame,
-                    value: str = "data_1c_mid") -> DataFrame:
-    """Legend class and colour of each exported row's value.
+def legend_class(value: Column, grid: Column, stops: Column, colors: Column) -> tuple[Column, Column]:
+    """Legend class and colour of a value (both NULL for a NULL value).
 
     Regional datasets send -99999 to 'error' and -88888 to 'barren'; otherwise
     the class is the number of legend stops at or below the value.
     """
+    v = value.cast("double")
+    error = (grid == "RCM") & (v < -99998)
+    barren = (grid == "RCM") & (v < -88887)
+    bin_no = F.size(F.filter(stops, lambda s: s <= v))
+    name = F.when(error, "error").when(barren, "barren") \
+        .otherwise(F.concat(F.lit("bin_"), bin_no.cast("string")))
+    color = F.when(error, "#f5f5f5").when(barren, "#e6e6e6").otherwise(F.get(colors, bin_no))
+    return F.when(v.isNotNull(), name), F.when(v.isNotNull(), color)
+
+
+def classify_values(export_rows: DataFrame, catalog: DataFrame,
+                    value: str = "data_1c_mid") -> DataFrame:
+    """Legend class and colour of each exported row's value."""
     legends = bounded_broadcast(catalog.select(
         F.col("id").alias("dataset_id"), "grid", "legend_stops", "legend_colors"))
-    rows = export_rows.join(legends, "dataset_id")
-    v = F.col(value).cast("double")
-    bin_no = F.size(F.filter("legend_stops", lambda s: s <= v))
-    regional = F.col("grid") == "RCM"
-    cls = (F.when(v.isNull(), F.lit(None))
-           .when(regional & (v < -99998), F.lit("error"))
-           .when(regional & (v < -88887), F.lit("barren"))
-           .otherwise(F.concat(F.lit("bin_"), bin_no.cast("string"))))
-    color = (F.when(v.isNull(), F.lit(None))
-             .when(regional & (v < -99998), F.lit("#f5f5f5"))
-             .when(regional & (v < -88887), F.lit("#e6e6e6"))
-             .otherwise(F.get(F.col("legend_colors"), bin_no)))
-    return rows.select("dataset_id", "coordinate_hash", "occurrence",
-                       cls.alias("class"), color.alias("color"))
+    name, color = legend_class(F.col(value), F.col("grid"), F.col("legend_stops"), F.col("legend_colors"))
+    return export_rows.join(legends, "dataset_id").select(
+        "dataset_id", "coordinate_hash", "occurrence", name.alias("class"), color.alias("color"))
 
 
 def legend_class_counts(classified: DataFrame) -> DataFrame:

@@ -2,17 +2,20 @@
 
 Some jobs have a reference SQL text beside them (``<job>.sql``, DuckDB dialect,
 over views named after the tables) that states the same result independently;
-the test suite compares the two.
+the test suite compares the two.  ``{other_job}`` in such a text stands for the
+text of another job, in brackets.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
     """The reference SQL stored beside the job ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda m: f"({reference_sql(m[1])})", text)
 
 
 def reference_sql_names() -> list[str]:

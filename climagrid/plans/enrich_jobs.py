@@ -55,3 +55,10 @@ def address_climate_enrichment(spark: SparkSession, tables_dir: str,
                                   read_table(spark, tables_dir, "gazetteer"))
     return en.address_climate(geocoded, read_table(spark, tables_dir, "stored_facts"),
                               dataset_id)
+
+
+def exposure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points per legend class, for every regional dataset and warming level."""
+    return en.exposure_report(read_table(spark, tables_dir, "points"),
+                              read_table(spark, tables_dir, "stored_facts"),
+                              read_table(spark, tables_dir, "dataset_catalog"))

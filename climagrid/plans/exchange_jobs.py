@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climagrid.operators import enrich as en
 from climagrid.session import run_dir
 from climagrid.sources import geojson as gj
+from climagrid.sources import netcdf
 from climagrid.sources import text_tables as tt
 from climagrid.sources.store import DatasetStore
 from climagrid.sources.tables import read_table, stored
@@ -49,3 +51,16 @@ def geocode_address_file(spark: SparkSession, csv_path: str, tables_dir: str,
     out_path = out_path or f"{run_dir(spark, 'address_csv')}/geocoded"
     tt.write_csv(out, out_path)
     return tt.read_csv(spark, out_path, tt.GEOCODED_CSV_SCHEMA)
+
+
+def scan_grid_files(spark: SparkSession, files_dir: str, tables_dir: str) -> DataFrame:
+    """Delivered gridded files as one row per level and cell, with every catalogued variable.
+
+    A file lacks most variables; those are NULL, like its missing values.  The
+    warming level is the dimension ``wl``, or ``time`` in older files.
+    """
+    catalog = read_table(spark, tables_dir, "dataset_catalog")
+    names = catalog.select(F.explode("variables.name").alias("name")).distinct()  # a few per dataset
+    variables = sorted(r["name"] for r in names.collect())
+    rows = netcdf.read_grid_files(spark, files_dir, ["wl", "time", "lat", "lon"], variables)
+    return rows.withColumn("wl", F.coalesce("wl", "time")).drop("time")

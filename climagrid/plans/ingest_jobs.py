@@ -8,27 +8,37 @@ the lineage of what they computed.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climagrid.operators import ingest as ing
+from climagrid.operators import maintenance as mt
 from climagrid.schema import STAT_COLUMNS
-from climagrid.plans.store_jobs import copy_of_stored_facts
+from climagrid.plans.store_jobs import FACT_COLUMNS, copy_of_stored_facts
 from climagrid.session import run_dir
 from climagrid.sources.store import DatasetStore
 from climagrid.sources.tables import read_table, stored
 
 
+# The datasets that a refresh loads unless told otherwise, and its run time.
+REFRESH_IDS = (40104, 20102, 20901, 10101, 40801)
+REFRESH_TIME = "2026-07-01T00:00:00Z"
+
+
 @dataclass
 class IngestRun:
-    """The live table after a run, its row counts per dataset, and the catalog entries without a
-    file.  The last two are small tables written beside the statistics."""
+    """The live table after a run, its row counts per dataset, the catalog entries without a
+    file, and the catalog after the run where the run changes it.  All but the first are small
+    tables written beside the statistics."""
 
     statistics: DataFrame
     report: DataFrame
     undelivered: DataFrame | None = None
+    catalog: DataFrame | None = None
 
 
 def _publish(facts: DataFrame, store: DatasetStore) -> tuple[DataFrame, DataFrame]:
@@ -87,8 +97,7 @@ def run_catalog_ingest(spark: SparkSession, tables_dir: str,
     folder = run_dir(spark, "ingest_all")
     live, written = _publish(ing.all_statistics(cube, gcm, catalog),
                              store or DatasetStore(spark, f"{folder}/statistics"))
-    report = written.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows_written"))
-    return IngestRun(live.select(*STAT_COLUMNS), stored(report, f"{folder}/report"),
+    return IngestRun(live.select(*STAT_COLUMNS), stored(_row_counts(written), f"{folder}/report"),
                      stored(ing.undelivered_entries(catalog, cube, gcm), f"{folder}/undelivered"))
 
 
@@ -97,6 +106,57 @@ def ingest_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_catalog_ingest(spark, tables_dir).statistics
 
 
+def run_refresh(spark: SparkSession, tables_dir: str, ids: Iterable[int] = REFRESH_IDS,
+                run_time: datetime | str | None = REFRESH_TIME, store: DatasetStore | None = None,
+                live_catalog: DataFrame | None = None, dry_run: bool = False) -> IngestRun:
+    """Load chosen datasets, regional or global, with their percentiles into the live table.
+
+    An unknown id fails the run before anything changes.  Datasets without a
+    delivered file keep their rows and are listed.  The chosen entries replace
+    those of ``live_catalog``.  Without a ``store`` the run changes a copy of
+    the stored regional and global facts.  A dry run counts the new rows per
+    dataset and writes nothing; its tables are what the run would give.
+    """
+    catalog = read_table(spark, tables_dir, "dataset_catalog")
+    chosen = _chosen(catalog, sorted(set(ids)))
+    cube, gcm = (read_table(spark, tables_dir, name) for name in ("cube_rows", "gcm_rows"))
+    percentiles = ing.percentile_statistics(read_table(spark, tables_dir, "pctl_rows"), chosen)
+    new = mt.stamp_insert(ing.all_statistics(cube, gcm, chosen).join(percentiles, mt.FACT_KEY, "left"),
+                          mt.run_time_column(run_time)).select(*FACT_COLUMNS)
+    missing = ing.undelivered_entries(chosen, cube, gcm)
+    revised = mt.upsert_by_key(live_catalog if live_catalog is not None else catalog, chosen)
+    if dry_run:
+        old = store.read(new) if store else _existing_facts(spark, tables_dir)
+        return IngestRun(mt.replace_datasets(old, new).select(*FACT_COLUMNS), _row_counts(new), missing, revised)
+    folder = run_dir(spark, "refresh")
+    if store is None:
+        store = DatasetStore(spark, f"{folder}/statistics")
+        store.write(_existing_facts(spark, tables_dir))
+    live, written = _publish(new, store)
+    return IngestRun(live.select(*FACT_COLUMNS), stored(_row_counts(written), f"{folder}/report"),
+                     stored(missing, f"{folder}/undelivered"), stored(revised, f"{folder}/dataset_catalog"))
+
+
+def _existing_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "stored_facts").unionByName(
+        read_table(spark, tables_dir, "global_facts"))
+
+
+def _row_counts(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows_written"))
+
+
+def refresh_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statistics table after loading a few chosen datasets with their percentiles."""
+    return run_refresh(spark, tables_dir).statistics
+
+
+def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts that each redelivered file adds, removes, keeps and changes."""
+    return ing.redelivery_changes(read_table(spark, tables_dir, "cube_rows"),
+                                  read_table(spark, tables_dir, "dataset_catalog"))
+
+
 def undelivered_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog entries whose file never arrived (reported, not an error)."""
     catalog = read_table(spark, tables_dir, "dataset_catalog")

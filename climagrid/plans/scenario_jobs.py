@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climagrid.operators import scenarios as sc
+from climagrid.operators.comparison import compare_models as compare
 from climagrid.operators.common import bounded_broadcast
 from climagrid.schema import WIDE_COLUMNS
 from climagrid.sources.tables import read_table
@@ -59,3 +60,10 @@ def attach_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide rows joined to their cell's centre and box."""
     wide = sc.pivot_scenarios(_facts(spark, tables_dir))
     return sc.attach_cells(wide, read_table(spark, tables_dir, "grid_cells"))
+
+
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regional projections averaged onto the global grid, beside the global ones."""
+    facts = _facts(spark, tables_dir).unionByName(read_table(spark, tables_dir, "global_facts"))
+    return compare(facts, read_table(spark, tables_dir, "dataset_catalog"),
+                   read_table(spark, tables_dir, "grid_cells"))

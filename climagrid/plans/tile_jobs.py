@@ -189,3 +189,8 @@ def build_tilesets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encoded vector tiles of every stored dataset, one row per tile."""
     tiles, _store = build_tiles(spark, tables_dir)
     return tiles.select("tileset", "z", "x", "y", "layers", "features", "bytes", "tile")
+
+
+def tile_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of the stored tile files, with box and properties."""
+    return vt.tile_file_features(read_table(spark, tables_dir, "tile_files"))

@@ -32,6 +32,7 @@ GCM_VALUE_COLUMNS = ["v_0_5", "v_1_0", "v_1_5", "v_2_0", "v_2_5", "v_3_0"]
 RCM_LON0, RCM_LAT0, RCM_STEP, RCM_NX, RCM_NY = -179.8, -90.0, 0.2, 1800, 901
 RCM_HALF_W, RCM_HALF_H = 0.09999999660721, 0.099999999999991
 GCM_HALF = 0.75225225
+GCM_STEP, GCM_NX, GCM_NY = 1.5, 240, 120
 
 # Web Mercator latitude limit.
 MERCATOR_MAX_LAT = 85.0511287798
@@ -169,6 +170,11 @@ MAP_LAYERS = T.StructType([
     T.StructField("layer_size", T.IntegerType()),
 ])
 
+FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 TABLE_SCHEMAS = {
     "cube_rows": CUBE_ROWS,
     "gcm_rows": GCM_ROWS,
@@ -176,10 +182,13 @@ TABLE_SCHEMAS = {
     "dataset_catalog": CATALOG,
     "grid_cells": GRID_CELLS,
     "stored_facts": STATISTICS,
+    "global_facts": STATISTICS,
     "tile_feats": TILE_FEATS,
     "source_lines": SOURCE_LINES,
     "addresses": ADDRESSES,
     "gazetteer": GAZETTEER,
     "points": POINTS,
     "map_layers": MAP_LAYERS,
+    "grid_files": FILES,
+    "tile_files": FILES,
 }

@@ -279,7 +279,8 @@ def _encode_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _arrow(schema: T.StructType) -> pa.Schema:
     kinds = {T.StringType: pa.string(), T.IntegerType: pa.int32(), T.LongType: pa.int64(),
-             T.DoubleType: pa.float64(), T.BinaryType: pa.binary()}
+             T.DoubleType: pa.float64(), T.BinaryType: pa.binary(),
+             T.MapType: pa.map_(pa.string(), pa.string())}
     return pa.schema([(f.name, kinds[type(f.dataType)]) for f in schema.fields])
 
 
@@ -345,8 +346,12 @@ def write_tile_files(tiles: DataFrame, out_dir: str) -> None:
     rows.foreachPartition(write_partition)
 
 
+# A decoded feature: the columns of ``tile_feats`` and every other property as text.
+DECODED = T.StructType(TILE_FEATS.fields + [T.StructField("other", T.MapType(T.StringType(), T.StringType()))])
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [f.name for f in TILE_FEATS.fields]
+    names = [f.name for f in DECODED.fields]
     for batch in batches:
         cols: dict[str, list] = {n: [] for n in names}
         for r in batch.to_pylist():
@@ -355,33 +360,39 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                              ("y", r["y"]), ("layer", layer), ("extent", extent),
                              ("x0", x0), ("y0", y0), ("x1", x1), ("y1", y1)):
                     cols[n].append(v)
+                values = {c: props.pop(c) for c in WIDE_COLUMNS if isinstance(props.get(c), float)}
                 for c in WIDE_COLUMNS:
-                    v = props.get(c)
-                    cols[c].append(v if isinstance(v, float) else None)
-        yield pa.RecordBatch.from_pydict(cols, schema=_arrow(TILE_FEATS))
+                    cols[c].append(values.get(c))
+                cols["other"].append([(k, str(v)) for k, v in props.items() if v is not None])
+        yield pa.RecordBatch.from_pydict(cols, schema=_arrow(DECODED))
 
 
 def decode_tiles(tiles: DataFrame) -> DataFrame:
-    """One row per feature (``tile_feats`` layout) from ``tileset, z, x, y, tile`` rows.
+    """One row per feature (``DECODED`` layout) from ``tileset, z, x, y, tile`` rows.
 
     The bounding box is taken over all vertices; the 18 scenario attributes
-    are read by name, NULL where a feature lacks them.
+    are read by name, NULL where a feature lacks them.  Any other property,
+    such as a place name, is in the map ``other``.
     """
     ship_package(tiles.sparkSession)
     return (tiles.select("tileset", F.col("z").cast("int"), F.col("x").cast("int"),
                          F.col("y").cast("int"), "tile")
-            .mapInArrow(_decode_batches, TILE_FEATS))
+            .mapInArrow(_decode_batches, DECODED))
 
 
 def read_tile_files(spark: SparkSession, path: str) -> DataFrame:
-    """Features of every ``{tileset}-{z}-{x}-{y}.mvt`` file under ``path``.
+    """Features of every ``{tileset}-{z}-{x}-{y}.mvt`` file under ``path``, read by Spark's
+    binary file source."""
+    return tile_file_features(spark.read.format("binaryFile").option("pathGlobFilter", "*.mvt")
+                              .option("recursiveFileLookup", "true").load(path))
+
+
+def tile_file_features(files: DataFrame) -> DataFrame:
+    """Features of tile files given as rows of ``path`` and ``content``.
 
-    Files are listed and read by Spark's binary file source; the tile address
-    comes from the file name, so a misnamed file yields NULL coordinates
-    rather than being silently attributed.
+    The tile address comes from the file name, so a misnamed file yields NULL
+    coordinates rather than being silently attributed.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.mvt")
-             .option("recursiveFileLookup", "true").load(path))
     p = F.col("path")
     named = files.select(
         F.regexp_extract(p, FILE_PATTERN, 1).alias("tileset"),

@@ -14,9 +14,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return round(v, 10) + 0.0
     if isinstance(v, Decimal):
-        return round(float(v), 6) + 0.0
+        return round(float(v), 10) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):

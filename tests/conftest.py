@@ -9,7 +9,7 @@ from climagrid.session import DEFAULT_CONF
 
 TABLES = ["cube_rows", "gcm_rows", "pctl_rows", "dataset_catalog", "grid_cells",
           "stored_facts", "tile_feats", "source_lines", "addresses", "gazetteer",
-          "points", "map_layers"]
+          "points", "map_layers", "global_facts"]
 
 
 def data_dir(sf: str) -> str:

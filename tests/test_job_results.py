@@ -102,3 +102,20 @@ def test_source_points_are_not_shuffled_to_their_tiles(spark, sf01):
     plan = reconcile_jobs.bbox_filter(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "hashpartitioning(file_key" not in plan
     assert "hashpartitioning(dataset_id" not in plan.split("BroadcastExchange")[0]
+
+
+def test_refresh_changes_chosen_datasets_only(spark, sf01):
+    planned = ingest_jobs.run_refresh(spark, sf01, dry_run=True)
+    done = ingest_jobs.run_refresh(spark, sf01, ids=[*ingest_jobs.REFRESH_IDS, 40104])
+    rows = [{r.dataset_id: r.rows_written for r in run.report.collect()} for run in (planned, done)]
+    assert rows[0] == rows[1] and set(rows[0]) <= set(ingest_jobs.REFRESH_IDS)
+    assert planned.statistics.exceptAll(done.statistics).isEmpty()
+    assert planned.statistics.count() == done.statistics.count()
+    assert {r.id for r in done.undelivered.collect()} == set(ingest_jobs.REFRESH_IDS) - set(rows[0])
+    assert done.catalog.exceptAll(spark.read.schema(done.catalog.schema)
+                                  .parquet(f"{sf01}/dataset_catalog.parquet")).isEmpty()
+    store = _store(spark)
+    before = store.live_versions()
+    with pytest.raises(ValueError, match="99999"):
+        ingest_jobs.run_refresh(spark, sf01, ids=[40104, 99999], store=store)
+    assert store.live_versions() == before
