@@ -20,12 +20,16 @@ WHITE = "\t\n\x0b\x0c\r "
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 CACHE_WORDS = 200_000
-#: Spreads (quartile distance scaled to a normal distribution) from the median of a language or
-#: script within which a measure may lie, and the least spread assumed.
+#: Spreads (quartile distance scaled to a normal distribution) from the median of texts of like
+#: length in a language or script within which a measure may lie.
 BAND = 4.0
-#: Short texts scatter more: a text of so many words has twice the band of a very long one.
+#: Texts of a language and length class (a doubling of the word count) that have a band of their
+#: own; smaller classes have that of the whole language.
+ENOUGH = 100
+#: The least spread assumed of very long texts.  Short ones scatter more: a text of SHORT words
+#: has twice as much.
+LEAST_SPREAD = {"chars_per_token": 0.005, "byte_share": 0.02, "token_entropy": 0.003}
 SHORT = 400
-LEAST_SPREAD = {"chars_per_token": 0.02, "byte_share": 0.02, "token_entropy": 0.02}
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = tuple(LEAST_SPREAD)
 SCHEMA = ", ".join(["doc_id long", "lang string", *(f"{c} long" for c in COUNTS),
@@ -42,7 +46,8 @@ def quality_rules(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     word: characters per token, the share of byte-fallback tokens, and the entropy of the tokens
     relative to the largest possible.  A text is rejected if a measure lies outside the band of
     its language, or of its script where the language is NULL or ``lang_col`` is None.  Bands
-    come from the quartiles of all documents that do not fail.
+    come from the quartiles of all documents that do not fail, by length, once the trend with the
+    length is taken out: the entropy falls and the scatter shrinks as texts grow.
 
     Returns one row per input row: doc_id, band (language or script), the counts, the measures,
     base_failed and kept.  A NULL text has no words; its measures are NULL.
@@ -69,15 +74,26 @@ def quality_rules(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
                         .withColumnRenamed("lang", "band")
                         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                                     | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))))
-    quartiles = rows.filter("not base_failed").groupBy(F.col("band").alias("of")).agg(
-        *(F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"{m}_q") for m in MEASURES))
+    length = F.log2(F.greatest("n_words", F.lit(1)))
+    trends = rows.filter("not base_failed").groupBy(F.col("band").alias("trend_of")).agg(
+        *(F.regr_slope(F.col(m), length).alias(f"{m}_trend") for m in MEASURES))
+    level = rows.join(bounded_broadcast(trends), F.col("band") == F.col("trend_of"), "left").select(
+        *rows.columns, F.floor(length).alias("size"),
+        *((F.col(m) - F.coalesce(f"{m}_trend", F.lit(0.0)) * length).alias(f"{m}_level") for m in MEASURES))
+    quartiles = materialized(level.filter("not base_failed").rollup(F.col("band").alias("of"), F.col("size").alias("of_size")).agg(
+        F.count("*").alias("texts"), *(F.percentile_approx(
+            f"{m}_level", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"{m}_q") for m in MEASURES)))
+    whole = quartiles.filter("of is not null and of_size is null").select(
+        F.col("of").alias("whole_of"), *(F.col(f"{m}_q").alias(f"{m}_whole") for m in MEASURES))
+    classes = quartiles.filter((F.col("texts") >= ENOUGH) & F.col("of_size").isNotNull())
     inside = F.lit(True)
     for m, least in LEAST_SPREAD.items():
-        q = F.col(f"{m}_q")
-        reach = (BAND * F.greatest((q[2] - q[0]) / 1.349, F.lit(least))
-                 * (1 + F.sqrt(SHORT / F.greatest("n_words", F.lit(1)))))
-        inside &= F.coalesce(F.abs(F.col(m) - q[1]) <= reach, F.lit(True))
-    return (rows.join(bounded_broadcast(quartiles), F.col("band") == F.col("of"), "left")
+        q = F.coalesce(f"{m}_q", f"{m}_whole")
+        spread = F.greatest((q[2] - q[0]) / 1.349,
+                            least * (1 + F.sqrt(SHORT / F.greatest("n_words", F.lit(1)))))
+        inside &= F.coalesce(F.abs(F.col(f"{m}_level") - q[1]) <= BAND * spread, F.lit(True))
+    return (level.join(bounded_broadcast(whole), F.col("band") == F.col("whole_of"), "left")
+            .join(bounded_broadcast(classes), (F.col("band") == F.col("of")) & (F.col("size") == F.col("of_size")), "left")
             .withColumn("kept", ~F.col("base_failed") & inside)
             .select("doc_id", "band", *COUNTS, *MEASURES, "base_failed", "kept"))
 

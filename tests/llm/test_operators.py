@@ -194,6 +194,13 @@ def test_quality_counts(docs, rows):
     assert not any(r.kept and r.base_failed for r in got)
 
 
+def test_quality_bands_part_junk_from_prose(spark, sf01):
+    judged = queries.document_quality(spark, sf01).filter("not base_failed").join(
+        spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").collect()
+    good, junk = ([r.kept for r in judged if r.quality == q] for q in (1, 0))
+    assert np.mean(good) > 0.97 and np.mean(junk) < 0.2
+
+
 def test_language_gradients_and_accuracy(spark, sf01):
     network = language_id.Network(["a", "b"])
     network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
