@@ -21,10 +21,19 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Looks ahead only, so an account may start within a string that proved to be none.
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{2,5}\)?[ /.-][0-9]{3,4}[ .-]?[0-9]{3,5}(?![0-9.-])")
-SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,200}+(?![A-Za-z0-9+/_-])")
+SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?![A-Za-z0-9+/_-])")
+
+#: Characters of an account number by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC"}.items() for country in countries.split()}
 
 # Words before a span that speak for its kind.
 CONTEXT = {
@@ -101,6 +110,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, whatever capitals or digits follow: they end with a word, at the length
+    that their country fixes; where it is not known, at the last word end that passes the check."""
+    free = 0
+    for m in IBAN.finditer(text):
+        start, last = m.span(1)
+        if start < free:
+            continue
+        fixed = IBAN_LENGTHS.get(text[start:start + 2])
+        for end in reversed([e.start() for e in WORD_END.finditer(text, start, last + 1) if e.start() <= last]):
+            account = text[start:end].replace(" ", "")
+            if (len(account) == fixed if fixed else len(account) >= 15) and mod97(account):
+                yield start, end
+                free = end
+                break
+
+
 def _matches(pattern: re.Pattern, text: str, check) -> Iterator[tuple[int, int]]:
     return (m.span() for m in pattern.finditer(text) if check(m[0]))
 
@@ -109,17 +135,19 @@ CHECKS = {
     "ip": (IP, lambda x: all(len(p.lstrip("0")) < 4 and int(p[-3:]) < 256 for p in x.split("."))),
     "card": (CARD, lambda x: 13 <= len(d := _digits(x)) <= 19 and luhn(d)),
     "phone": (PHONE, lambda x: 9 <= len(_digits(x)) <= 15),
-    "iban": (IBAN, lambda x: 15 <= len(a := x.replace(" ", "")) <= 34 and mod97(a)),
     "national_id": (NATIONAL_ID, lambda x: x[:3] not in ("000", "666") and x[0] != "9"),
     "local_phone": (LOCAL_PHONE, lambda x: 7 <= len(_digits(x)) <= 12),
     "secret": (SECRET, lambda x: any(c.isdigit() for c in x) and any(c.isalpha() for c in x)),
 }
 
 
+FINDERS = {"email": _emails, "iban": _accounts}
+
+
 def find_spans(text: str) -> list[dict]:
     spans = []
     for kind in KINDS:
-        for start, end in _emails(text) if kind == "email" else _matches(CHECKS[kind][0], text, CHECKS[kind][1]):
+        for start, end in FINDERS[kind](text) if kind in FINDERS else _matches(CHECKS[kind][0], text, CHECKS[kind][1]):
             near = CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start)
             score = round(PRIOR[kind] + 0.3 * bool(near), 2)
             if kind in BASE_KINDS or score >= ACCEPTED:

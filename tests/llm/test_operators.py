@@ -242,6 +242,18 @@ def test_personal_data_equals_plain_patterns():
     assert not personal_data.find_spans("IBAN DE88 3704 0044 0532 0130 00")
 
 
+def test_accounts_and_secrets_whatever_their_surroundings():
+    # Published example account numbers; the rest is made up for the test.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text, want in ((f"IBAN {german} BIC COBADEFFXXX", [german]), (f"IBAN {german} 2024", [german]),
+                       (f"IBAN {german} {british} EUR", [german, british]), (f"IBAN NR12 {german}.", [german]),
+                       (f"IBAN {german.replace(' ', '')} BIC", [german.replace(" ", "")])):
+        assert [text[s["start"]:s["end"]] for s in personal_data.find_spans(text) if s["kind"] == "iban"] == want
+    for length in (40, 200, 201, 5000):
+        spans = personal_data.find_spans("token = " + ("aB3x" * length)[:length])
+        assert [(s["kind"], s["end"] - s["start"]) for s in spans] == [("secret", length)]
+
+
 def test_personal_data_digests(spark, odd):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").dropDuplicates(["doc_id"]).collect()}
     repeated = {r.doc_id for r in spark.read.parquet(f"{odd}/documents.parquet").groupBy("doc_id").count().filter("count > 1").collect()}
