@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climagrid.llm.slicing import pieces
+from climagrid.operators.common import bounded_broadcast, materialized
 from climagrid.session import ship_package
 
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 LONGEST = 24             # bytes that the network reads at once; longer words are read in parts
-TRAINING_DOCS = 4000     # labelled documents in the training sample at most, by hash of the id
-TRAINING_CHARS = 600     # characters of each that training reads
+TRAINING_DOCS = 2000     # labelled documents of each language in a sample, by hash of id and text
 CACHE_WORDS = 250_000
 HIDDEN, EMBEDDED = 16, 12
 GROUP = 512              # words that the network reads side by side
@@ -134,23 +134,42 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().replace("\0", " ").encode().split()
 
 
+def _sample(labelled: DataFrame, most_docs: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    """(text, lang, draw, docs) of about ``most_docs`` documents of each language, or of all ``docs``
+    that it has if they are fewer; rows with the same id and text have the same draw."""
+    known = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"),
+        F.xxhash64(F.col(id_col).cast("string"), text_col).alias("draw"))
+    sizes = materialized(known.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("docs")))
+    return known.join(bounded_broadcast(sizes), F.col("lang") == F.col("of")).filter(
+        F.col("draw") / 2.0 ** 64 + 0.5 <= most_docs / F.col("docs")).select("text", "lang", "draw", "docs")
+
+
 def train_network(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", most_docs: int = TRAINING_DOCS,
                   words_each: int = 10_000) -> Network | None:
-    """A network trained on a bounded sample: ``most_docs`` documents with text and language,
-    chosen by a hash of their id, and ``words_each`` words for each language, so that a frequent
-    language is not favoured.  None if no row has both."""
-    known = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    # Only about twice the sample leaves the tasks, however many there are.
-    part = min(1.0, 2 * most_docs / max(1, known.count()))
-    rows = (known
-            .select(F.substring(text_col, 1, TRAINING_CHARS).alias("text"), F.col(lang_col).cast("string").alias("lang"),
-                    F.xxhash64(F.col(id_col).cast("string")).alias("draw"))
-            .filter(F.col("draw") <= int(part * (1 << 64)) - (1 << 63) - 1)
-            .orderBy("draw", "text", "lang").limit(most_docs).collect())
+    """A network trained on a bounded sample: about ``most_docs`` documents of each language, with
+    words from all parts of their texts, and of these ``words_each`` for each language, so that
+    a frequent language is not favoured.  None if no row has both text and language."""
+    ship_package(labelled.sparkSession)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of each text, its share of twice the words needed, at even distances."""
+        for batch in batches:
+            found = []
+            for text, docs in zip(batch.column(0).to_pylist(), batch.column(3).to_pylist()):
+                words, share = words_of(text), -(-2 * words_each // min(docs, most_docs))
+                at = np.linspace(0, len(words), min(share, len(words)), endpoint=False).astype(int)
+                found.append([words[i][:LONGEST] for i in at])
+            yield pa.record_batch({"lang": batch.column(1), "draw": batch.column(2),
+                                   "words": pa.array(found, pa.list_(pa.binary()))})
+
+    rows = (_sample(labelled, most_docs, id_col, text_col, lang_col)
+            .mapInArrow(spread, "lang string, draw long, words array<binary>")
+            .dropDuplicates(["lang", "draw"]).collect())
     words = defaultdict(list)
-    for row in rows:
-        words[row["lang"]] += [w[:LONGEST] for w in words_of(row["text"])]
+    for row in sorted(rows, key=lambda row: (row["lang"], row["draw"])):
+        words[row["lang"]] += map(bytes, row["words"])
     labels = sorted(x for x in words if words[x])
     if not labels:
         return None

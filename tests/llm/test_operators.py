@@ -227,6 +227,16 @@ def test_language_of_odd_texts(docs):
         assert r.lang_pred in ("en", "und") and 0 <= r.score <= 1
 
 
+def test_rare_languages_are_learned_from_whole_texts(spark):
+    rng = random.Random(4)
+    header = "terms and conditions of this licence " * 30
+    rows = [(i, header + "".join(rng.choice("aeiou") + rng.choice("bdg") for _ in range(4)) + " wind rain" * 200, "en") for i in range(2000)]
+    rows += [(-i, header + "žluťoučký kůň úpěl ďábelské ódy " * 100, "cs") for i in range(1, 6)]
+    network = language_id.train_network(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_docs=50)
+    assert network.labels == ["cs", "en"]
+    assert language_id.Reader(network).judge(["příliš žluťoučký kůň", "wind rain"])[0] == ["cs", "en"]
+
+
 def test_personal_data_equals_plain_patterns():
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
