@@ -20,6 +20,8 @@ UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 LONGEST = 24             # bytes that the network reads at once; longer words are read in parts
 TRAINING_DOCS = 2000     # labelled documents of each language in a sample, by hash of id and text
+SCORED_DOCS = 1000       # held-out documents of each language that tell the least score
+MARGIN = 0.75            # good texts outside a sample may score so much lower than those in it
 CACHE_WORDS = 250_000
 HIDDEN, EMBEDDED = 16, 12
 GROUP = 512              # words that the network reads side by side
@@ -180,6 +182,44 @@ def train_network(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     return network
 
 
+def train_with_least_score(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           lang_col: str = "lang", most_docs: int = SCORED_DOCS) -> tuple[Network | None, float]:
+    """A network trained on nine tenths of the labelled documents, and the least score to trust.
+
+    The rest, about ``most_docs`` of each language, tells the score (see ``least_score``).
+    """
+    held_out = F.pmod(F.xxhash64(text_col, F.col(id_col).cast("string")), F.lit(10)) == 0
+    network = train_network(labelled.filter(~held_out), id_col, text_col, lang_col)
+    if network is None:
+        return None, 0.0
+    model = labelled.sparkSession.sparkContext.broadcast(network)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(model.value)
+        for batch in batches:
+            langs, scores = reader.judge(batch.column(0).to_pylist())
+            right = [a == b for a, b in zip(langs, batch.column(1).to_pylist())]
+            yield pa.record_batch({"draw": batch.column(2), "score": pa.array(scores, pa.float64()),
+                                   "right": pa.array(right, pa.bool_())}).filter(
+                pa.array([x != UNDETERMINED for x in langs], pa.bool_()))
+
+    rows = (_sample(labelled.filter(held_out), most_docs, id_col, text_col, lang_col)
+            .mapInArrow(score, "draw long, score double, right boolean").dropDuplicates(["draw"]).collect())
+    return network, least_score([(row["score"], row["right"]) for row in rows])
+
+
+def least_score(judged: list[tuple[float, bool]]) -> float:
+    """From (score, right) of labels: the score up to which wrong ones outnumber right ones by the
+    most, but at least MARGIN of the lowest score of a right one."""
+    least = MARGIN * min((score for score, right in judged if right), default=0.0)
+    most = ahead = 0
+    for score, right in sorted(judged):
+        ahead += -1 if right else 1
+        if ahead > most:
+            most, least = ahead, max(least, float(np.nextafter(score, 1)))
+    return least
+
+
 class Reader:
     """Pools the labels of all positions of a text; each different word is run once."""
 
@@ -257,7 +297,10 @@ def identify_language(docs: DataFrame, network: Network | None, id_col: str = "d
 
 def keep_identified(docs: DataFrame, network: Network | None, least_score: float = 0.0,
                     text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with their columns, whose language is known with ``least_score``."""
+    """The rows of ``docs``, with their columns, whose language is known with ``least_score``.
+
+    Without a network, no language can be told, and every text with a letter stays.
+    """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(network)
     place = docs.columns.index(text_col)
@@ -265,8 +308,11 @@ def keep_identified(docs: DataFrame, network: Network | None, least_score: float
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(model.value)
         for batch in batches:
-            langs, scores = reader.judge(batch.column(place).to_pylist())
-            yield batch.filter(pa.array([x != UNDETERMINED and s >= least_score for x, s in zip(langs, scores)],
-                                        pa.bool_()))
+            texts = batch.column(place).to_pylist()
+            if reader.network:
+                stay = [x != UNDETERMINED and s >= least_score for x, s in zip(*reader.judge(texts))]
+            else:
+                stay = [LETTER.search(t or "") is not None for t in texts]
+            yield batch.filter(pa.array(stay, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

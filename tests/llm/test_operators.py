@@ -237,6 +237,25 @@ def test_rare_languages_are_learned_from_whole_texts(spark):
     assert language_id.Reader(network).judge(["příliš žluťoučký kůň", "wind rain"])[0] == ["cs", "en"]
 
 
+def test_language_stage_without_labels_keeps_texts(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "wind and rain", None), (2, "123 !", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()] == [1]
+
+
+def test_least_score_parts_wrong_labels_from_right(spark, sf01):
+    mixed = [(0.3, False), (0.4, False), (0.5, True), (0.6, False), (0.9, True), (0.95, True)]
+    assert 0.4 < language_id.least_score(mixed) < 0.5
+    assert 0 < language_id.least_score([(0.3, True), (0.4, False), (0.9, True)]) < 0.3
+    assert language_id.least_score([]) == 0.0
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    network, least = language_id.train_with_least_score(docs)
+    good = docs.join(spark.read.parquet(f"{sf01}/labels.parquet").filter("quality = 1"), "doc_id", "left_semi")
+    assert least > 0 and language_id.keep_identified(good, network, least).count() >= 0.99 * good.count()
+
+
 def test_personal_data_equals_plain_patterns():
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
