@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climagrid.llm import (exact_dedup, fertility, language_id, mixing, packing, personal_data,
-                           repeat_index, simhash_dedup, substring_dedup, url_filter)
+                           repeat_index, secret_scan, simhash_dedup, substring_dedup, url_filter)
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -85,6 +85,17 @@ def _of_kind(kind: str) -> Column:
     return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
 
 
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in each document: counts of the fixed patterns, and all spans."""
+    docs = _documents(spark, tables_dir)
+    model = secret_scan.train(secret_scan.labelled_strings(secret_scan.sample_words(docs)))
+    found = secret_scan.secrets(docs, model)
+    count = [_of_kind(kind).alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS]
+    basic = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+    return found.select("doc_id", *count, F.sha2(personal_data.span_text(basic), 256).alias("base_sha256"),
+                        personal_data.span_text(F.col("spans")).alias("spans"))
+
+
 def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The personal data in each document: counts of the basic kinds, and all spans."""
     found = personal_data.personal_data(_documents(spark, tables_dir))
