@@ -25,10 +25,28 @@ def parse_number(text: Column) -> Column:
     return F.when(t.rlike(NUMBER), t.try_cast("double"))
 
 
-def parse_decimal(text: Column) -> Column:
-    """A plain decimal number, exactly, as decimal(38,10); anything else is NULL."""
+def whole_part(text: Column) -> Column:
+    """A plain decimal number cut at its point, however many decimals it has; else NULL."""
     t = F.trim(text)
-    return F.when(t.rlike(NUMBER), t.try_cast("decimal(38,10)"))
+    digits = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
+    whole = F.when(digits.isin("", "+", "-"), F.lit(0).cast("decimal(38,0)")).otherwise(digits.try_cast("decimal(38,0)"))
+    return F.when(t.rlike(NUMBER), whole)
+
+
+def floored(text: Column) -> Column:
+    """The greatest whole number that is not above a plain decimal number; else NULL."""
+    below = F.trim(text).rlike(r"^-.*\..*[1-9]")
+    return whole_part(text) - F.when(below, 1).otherwise(0)
+
+
+def one_decimal(text: Column) -> Column:
+    """A plain decimal number rounded to one decimal, halves away from zero; else NULL.
+
+    The second decimal decides, so later ones are cut off before anything is rounded.
+    """
+    t = F.trim(text)
+    start = F.regexp_extract(t, r"^([+-]?[0-9]*\.?[0-9]{0,2})", 1)
+    return F.when(t.rlike(NUMBER), F.round(start.try_cast("decimal(38,2)"), 1))
 
 
 def coords_pair(field: Column) -> tuple[Column, Column]:
@@ -47,15 +65,13 @@ def leading_integer(text: Column) -> Column:
 def normalize_source_value(text: Column, unit: Column) -> Column:
     """Value as the tile checker reads it: z-scores to one decimal (halves away
     from zero), every other unit the leading integer."""
-    zscore = F.round(parse_decimal(text), 1).cast("double")
+    zscore = one_decimal(text).cast("double")
     return F.when(unit == "z-score", zscore).otherwise(leading_integer(text))
 
 
 def normalize_source_value_v1(text: Column, unit: Column) -> Column:
     """The older rule: days truncate; degrees, likelihoods and percents round to one
     decimal then floor; everything else floors."""
-    x = parse_decimal(text)
-    truncated = F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))
-    return (F.when(unit == "days", truncated)
-            .when(unit.isin("°C", "likelihood", "%"), F.floor(F.round(x, 1)))
-            .otherwise(F.floor(x))).cast("double")
+    return (F.when(unit == "days", whole_part(text))
+            .when(unit.isin("°C", "likelihood", "%"), F.floor(one_decimal(text)))
+            .otherwise(floored(text))).cast("double")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from climagrid.functions.keys import gcm_hash, normalize_zero, rcm_hash
 from climagrid.functions.values import (is_known_scenario, is_missing, missing_to_null,
                                         pack_array, quantize, scenario_label)
-from climagrid.operators.common import bounded_broadcast
+from climagrid.operators.common import bounded_broadcast, materialized
 from climagrid.schema import (BARREN_VALUE, ERROR_VALUE, GCM_VALUE_COLUMNS, PERCENTILE_COLUMNS,
                               RCM_VARIABLES, SCENARIOS, STAT_COLUMNS)
 
@@ -59,17 +59,19 @@ def tag_dataset(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.join(files, "source_file", "inner")
 
 
-def latest_deliveries(rows: DataFrame, key: str = "source_file") -> DataFrame:
+def latest_deliveries(rows: DataFrame, key: str = "source_file", files_bounded: bool = True) -> DataFrame:
     """Keep only the rows of each file's newest delivery.
 
     The newest delivery time per file is a partial-then-final aggregate (one
     row per file, so a hot file does not land in one task) and the rows are
-    filtered by a broadcast semi join: the large side is never shuffled.
-    Callers pass rows already restricted to catalogued files, which bounds the
-    aggregate by the catalog size.
+    filtered by a semi join.  Callers whose rows are restricted to catalogued
+    files leave ``files_bounded``: the catalog bounds the aggregate, so it is
+    broadcast and the rows are never shuffled.  For rows of any files it is
+    computed once and only broadcast if it is small.
     """
     newest = rows.groupBy(key).agg(F.max("delivered_at").alias("delivered_at"))
-    return rows.join(F.broadcast(newest), [key, "delivered_at"], "left_semi")
+    newest = F.broadcast(newest) if files_bounded else bounded_broadcast(materialized(newest))
+    return rows.join(newest, [key, "delivered_at"], "left_semi")
 
 
 def has_declared_value() -> Column:
@@ -89,6 +91,16 @@ def drop_empty_cells(tagged: DataFrame) -> DataFrame:
     return tagged.where(has_declared_value())
 
 
+def declared_variables(catalog: DataFrame) -> DataFrame:
+    """The variables of each file, taken together over all entries that name it.
+
+    Rows joined to this table are returned once, however many datasets a file feeds.
+    """
+    flags = [f"declares_{v}" for v in RCM_VARIABLES]
+    return bounded_broadcast(catalog_files(catalog).groupBy("source_file").agg(
+        *[F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in flags]))
+
+
 def map_variables(tagged: DataFrame) -> DataFrame:
     """Raw low, mid and high by the catalog roles; NaN and absent roles are NULL."""
     return tagged.select(

@@ -179,8 +179,9 @@ def integrity_report(facts: DataFrame, cells: DataFrame, catalog: DataFrame) ->
     scen = facts.where(F.col("warming_scenario").isNotNull()
                        & ~F.lower(F.col("warming_scenario")).isin(*SCENARIOS))
     unknown_scen = scen.groupBy("warming_scenario").agg(F.count(F.lit(1)).alias("n"))
-    dup_fact = (facts.groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1))
+    # Facts without a scenario, or with an empty one, have the same key, which ends with a bar.
+    dup_fact = (facts.withColumn("warming_scenario", F.coalesce("warming_scenario", F.lit("")))
+                .groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
     dup_key = F.concat_ws("|", F.col("dataset_id").cast("string"), F.col("coordinate_hash"),
                           F.col("warming_scenario"))
     dup_cell = (cells.groupBy("coordinate_hash").agg(F.count(F.lit(1)).alias("n"))

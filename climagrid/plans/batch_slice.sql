@@ -1,26 +1,13 @@
 -- Batch 1 of 1,500,000 rows of the file with most rows: its newest delivery's non-empty rows
 -- in (wl, lat, lon) order.
 WITH kept AS (
-WITH cat AS (
-    SELECT id AS dataset_id, grid, unit, filename, list_transform(variables, lambda v: v.name) AS names,
-           list_filter(variables, lambda v: v.role = 'low_value')[1].name AS low_name,
-           list_filter(variables, lambda v: v.role = 'mid_value')[1].name AS mid_name,
-           list_filter(variables, lambda v: v.role = 'high_value')[1].name AS high_name
-    FROM dataset_catalog
-)
-SELECT r.source_file, r.delivered_at, r.wl, r.lat, r.lon, r.perc05, r.mean, r.perc50, r.perc95
-FROM cube_rows r JOIN cat c ON c.filename = r.source_file
-WHERE ((list_contains(names, 'perc05') AND perc05 IS NOT NULL AND NOT (CAST(perc05 AS VARCHAR) IN ('nan', '-nan')))
-       OR (list_contains(names, 'mean') AND mean IS NOT NULL AND NOT (CAST(mean AS VARCHAR) IN ('nan', '-nan')))
-       OR (list_contains(names, 'perc50') AND perc50 IS NOT NULL AND NOT (CAST(perc50 AS VARCHAR) IN ('nan', '-nan')))
-       OR (list_contains(names, 'perc95') AND perc95 IS NOT NULL AND NOT (CAST(perc95 AS VARCHAR) IN ('nan', '-nan'))))
+SELECT * FROM {drop_empty_cells}
 ),
 latest AS (
     SELECT * FROM kept QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY source_file)
 ),
 biggest AS (
-    SELECT r.source_file FROM cube_rows r
-    JOIN dataset_catalog c ON c.filename = r.source_file AND c.grid = 'RCM'
+    SELECT r.source_file FROM cube_rows r WHERE r.source_file IN (SELECT filename FROM dataset_catalog)
     GROUP BY r.source_file ORDER BY count(*) DESC, r.source_file LIMIT 1
 ),
 placed AS (

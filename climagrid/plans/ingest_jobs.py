@@ -176,9 +176,15 @@ def tag_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
         "dataset_id", "grid", "unit", *ing.ROW_COLUMNS)
 
 
+def _file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of catalogued files, each once, with the variables that their files declare."""
+    files = ing.declared_variables(read_table(spark, tables_dir, "dataset_catalog"))
+    return read_table(spark, tables_dir, "cube_rows").join(files, "source_file")
+
+
 def drop_empty_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened rows with at least one declared variable present."""
-    return ing.drop_empty_cells(_rcm_tagged(spark, tables_dir)).select(*ing.ROW_COLUMNS)
+    return ing.drop_empty_cells(_file_rows(spark, tables_dir)).select(*ing.ROW_COLUMNS)
 
 
 def map_variables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,8 +205,7 @@ def unpivot_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tagged = _rcm_tagged(spark, tables_dir)
-    return ing.drop_empty_cells(ing.latest_deliveries(tagged))
+    return ing.drop_empty_cells(ing.latest_deliveries(_file_rows(spark, tables_dir)))
 
 
 def sample_rows(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
@@ -212,7 +217,7 @@ def batch_slice(spark: SparkSession, tables_dir: str, file: str | None = None,
                 b: int = 1, n: int = 1_500_000) -> DataFrame:
     """Batch ``b`` of ``n`` rows of one file (default: the file with most rows)."""
     if file is None:
-        catalogued = _rcm_tagged(spark, tables_dir).select("source_file")
+        catalogued = _file_rows(spark, tables_dir).select("source_file")
         file = ing.largest_file(catalogued).first()["source_file"]
     kept = _latest_kept(spark, tables_dir).where(F.col("source_file") == file)
     return ing.batch_slice(kept, b, n).drop("_pos")
@@ -222,10 +227,9 @@ def grid_axes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Axis ranges, sizes and steps of every file's newest delivery."""
     cube = read_table(spark, tables_dir, "cube_rows")
     gcm = read_table(spark, tables_dir, "gcm_rows")
-    rows = (ing.latest_deliveries(cube.select("source_file", "delivered_at", "lon", "lat"))
-            .unionByName(ing.latest_deliveries(
-                gcm.select("source_file", "delivered_at", "lon", "lat"))))
-    return ing.grid_axes(rows)
+    parts = [ing.latest_deliveries(rows.select("source_file", "delivered_at", "lon", "lat"), files_bounded=False)
+             for rows in (cube, gcm)]
+    return ing.grid_axes(parts[0].unionByName(parts[1]))
 
 
 def delivery_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ SELECT 'unknown_scenario', warming_scenario, count(*) FROM stored_facts
 WHERE warming_scenario IS NOT NULL AND lower(warming_scenario) NOT IN ('0.5', '1.0', '1.5', '2.0', '2.5', '3.0')
 GROUP BY warming_scenario
 UNION ALL
-SELECT 'duplicate_fact', concat_ws('|', CAST(dataset_id AS VARCHAR), coordinate_hash, warming_scenario), count(*)
-FROM stored_facts GROUP BY dataset_id, coordinate_hash, warming_scenario HAVING count(*) > 1
+SELECT 'duplicate_fact', concat_ws('|', CAST(dataset_id AS VARCHAR), coordinate_hash, coalesce(warming_scenario, '')), count(*)
+FROM stored_facts GROUP BY dataset_id, coordinate_hash, coalesce(warming_scenario, '') HAVING count(*) > 1
 UNION ALL
 SELECT 'duplicate_cell', coordinate_hash, count(*) FROM grid_cells GROUP BY coordinate_hash HAVING count(*) > 1
 UNION ALL

@@ -7,12 +7,12 @@ WITH cat AS (
     FROM dataset_catalog
 ),
 kept AS (
-    SELECT r.* FROM cube_rows r JOIN cat c ON c.filename = r.source_file
+    SELECT r.* FROM cube_rows r
     WHERE r.delivered_at = (SELECT max(delivered_at) FROM cube_rows x WHERE x.source_file = r.source_file)
-      AND ((list_contains(names, 'perc05') AND perc05 IS NOT NULL AND NOT (CAST(perc05 AS VARCHAR) IN ('nan', '-nan')))
+      AND EXISTS (SELECT 1 FROM cat c WHERE c.filename = r.source_file AND ((list_contains(names, 'perc05') AND perc05 IS NOT NULL AND NOT (CAST(perc05 AS VARCHAR) IN ('nan', '-nan')))
        OR (list_contains(names, 'mean') AND mean IS NOT NULL AND NOT (CAST(mean AS VARCHAR) IN ('nan', '-nan')))
        OR (list_contains(names, 'perc50') AND perc50 IS NOT NULL AND NOT (CAST(perc50 AS VARCHAR) IN ('nan', '-nan')))
-       OR (list_contains(names, 'perc95') AND perc95 IS NOT NULL AND NOT (CAST(perc95 AS VARCHAR) IN ('nan', '-nan'))))
+       OR (list_contains(names, 'perc95') AND perc95 IS NOT NULL AND NOT (CAST(perc95 AS VARCHAR) IN ('nan', '-nan')))))
 ),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY wl + 0.0, lat + 0.0, lon + 0.0,

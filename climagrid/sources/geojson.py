@@ -16,12 +16,13 @@ def feature_json(df: DataFrame) -> DataFrame:
     MultiPolygon) and the 18 ``data_`` properties, NULL written as null.
 
     Requires the cell box (``west, south, east, north``) and the wide columns.
-    Latitude is clamped to the poles.  Key order is type, geometry, properties.
+    A whole cell keeps its ring, which passes the pole by half a cell in the polar rows;
+    the parts of a split cell are clamped to latitude 90.  Key order is type, geometry, properties.
     """
     w, e = F.col("west"), F.col("east")
     s = F.greatest(F.col("south"), F.lit(-90.0))
     n = F.least(F.col("north"), F.lit(90.0))
-    single = F.array(ring(w, s, e, n))
+    single = F.array(ring(w, F.col("south"), e, F.col("north")))
     east_split = F.array(F.array(ring(w, s, F.lit(180.0), n)),
                          F.array(ring(F.lit(-180.0), s, e - 360.0, n)))
     west_split = F.array(F.array(ring(w + 360.0, s, F.lit(180.0), n)),

@@ -45,7 +45,10 @@ def test_feature_lines(spark, odd):
             assert ring[0] == ring[-1] and len(ring) == 5
             (w, n), (w2, s), (e, s2), (e2, n2) = ring[:4]
             assert w == w2 and e == e2 and s == s2 and n == n2 and w < e and s < n
-            assert -180 <= w and e <= 180 and -90 <= s and n <= 90
+            if geom["type"] == "Polygon":
+                assert (w, s, e, n) == (cell.west, cell.south, cell.east, cell.north)
+            else:
+                assert -180 <= w and e <= 180 and -90 <= s and n <= 90
     # Lines are stored per version and dataset.
     root = _local(out_dir)
     assert os.listdir(root) == ["version=v3"]

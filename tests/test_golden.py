@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from climagrid.functions import keys, text, tiles, values
-from climagrid.operators import enrich, geometry, maintenance, scenarios, tiling
+from climagrid.operators import enrich, geometry, ingest, maintenance, scenarios, tiling
 
 D = Decimal
 
@@ -312,3 +312,40 @@ def test_legacy_days_round_down_exactly(spark):
     day = 86_400_000_000_000
     rows = spark.createDataFrame([(1000 * day - 1,), (1000 * day,), (-1,)], "ns long")
     assert [r[0] for r in rows.select(values.legacy_days(F.col("ns"))).collect()] == [999, 1000, -1]
+
+
+def test_source_numbers_are_read_exactly(spark):
+    """Numbers just below a limit stay below it, however many decimals they have."""
+    cases = [("0.24999999999999997", 0.2, 0.0, 0.0, 0.0), ("2.99999999999999", 3.0, 2.0, 3.0, 2.0),
+             ("-2.00000000000001", -2.0, -2.0, -2.0, -3.0), ("-0.25", -0.3, 0.0, -1.0, -1.0),
+             ("0.949999999999999999999", 0.9, 0.0, 0.0, 0.0), (" 7 ", 7.0, 7.0, 7.0, 7.0), (".5", 0.5, 0.0, 0.0, 0.0),
+             ("-.05", -0.1, 0.0, -1.0, -1.0), ("1e3", None, None, None, None), ("-", None, None, None, None),
+             (None, None, None, None, None)]
+    units = spark.createDataFrame(cases, "t string, z double, days double, percent double, mm double")
+    old = {unit: text.normalize_source_value_v1(F.col("t"), F.lit(name))
+           for unit, name in (("days", "days"), ("percent", "%"), ("mm", "mm"))}
+    got = units.select("t", text.normalize_source_value(F.col("t"), F.lit("z-score")), *old.values()).collect()
+    assert [tuple(r) for r in got] == cases
+
+
+def test_file_of_two_datasets_gives_each_row_once(spark):
+    variable = lambda name, role: [(name, role)]
+    catalog = spark.createDataFrame(
+        [(1, "RCM", "days", False, "f", variable("mean", "mid_value")), (2, "RCM", "days", False, "f", variable("perc95", "high_value"))],
+        "id int, grid string, unit string, is_change boolean, filename string, variables array<struct<name string, role string>>")
+    rows = spark.createDataFrame(
+        [("f", 1.0, None, None, None), ("f", None, None, None, 2.0), ("f", None, 3.0, float("nan"), None), ("g", 1.0, None, None, None)],
+        "source_file string, mean double, perc05 double, perc50 double, perc95 double")
+    kept = ingest.drop_empty_cells(rows.join(ingest.declared_variables(catalog), "source_file"))
+    assert sorted((r.mean or 0, r.perc95 or 0) for r in kept.collect()) == [(0, 2.0), (1.0, 0)]
+    tagged = ingest.drop_empty_cells(ingest.tag_dataset(rows, ingest.catalog_files(catalog)))
+    assert sorted((r.dataset_id, r.mean or 0) for r in tagged.collect()) == [(1, 1.0), (2, 0)]
+
+
+def test_repeated_fact_without_scenario_keeps_an_empty_part_in_its_key(spark):
+    facts = spark.createDataFrame([(7, "h", None), (7, "h", ""), (7, "h", "1.0")],
+                                  "dataset_id int, coordinate_hash string, warming_scenario string")
+    cells = spark.createDataFrame([("h",)], "coordinate_hash string")
+    catalog = spark.createDataFrame([(7, "slug")], "id int, slug string")
+    report = maintenance.integrity_report(facts, cells, catalog).where("rule = 'duplicate_fact'").collect()
+    assert [(r.key, r.n) for r in report] == [("7|h|", 2)]
