@@ -166,20 +166,18 @@ def unpivot_scenarios(gcm_rows: DataFrame, labels: list[Column] | None = None) -
     return gcm_rows.select(*keep, F.inline(pairs))
 
 
-def global_statistics(gcm_rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Mid-only long statistics of every catalogued global file's newest delivery.
+def global_facts(tagged: DataFrame) -> DataFrame:
+    """Mid-only fact rows of tagged global rows, with the delivery they came with.
 
     Each row's six columns become six facts whose scenario is the role of the
-    catalog variable in the same position.
+    catalog variable in the same position.  Rows without any value are dropped.
     """
-    files = catalog_files(catalog, "GCM")
-    tagged = latest_deliveries(tag_dataset(gcm_rows, files))
     present = F.exists(F.array(*[F.col(c) for c in GCM_VALUE_COLUMNS]),
                        lambda v: ~is_missing(v))
-    tagged = tagged.where(present)
     roles = [F.get(F.col("variables"), i)["role"] for i in range(len(GCM_VALUE_COLUMNS))]
-    long = unpivot_scenarios(tagged, roles)
-    facts = long.select(
+    long = unpivot_scenarios(tagged.where(present), roles)
+    return long.select(
+        "delivered_at",
         "dataset_id",
         gcm_hash(F.col("lon"), F.col("lat")).alias("coordinate_hash"),
         "warming_scenario",
@@ -187,7 +185,12 @@ def global_statistics(gcm_rows: DataFrame, catalog: DataFrame) -> DataFrame:
         quantize(F.col("value"), F.col("unit")).alias("mid_value"),
         F.lit(None).cast(STAT_TYPE).alias("high_value"),
     ).where(is_known_scenario(F.col("warming_scenario")))
-    return one_row_per_key(facts, ["low_value", "mid_value", "high_value"])
+
+
+def global_statistics(gcm_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Mid-only long statistics of every catalogued global file's newest delivery."""
+    tagged = tag_dataset(gcm_rows, catalog_files(catalog, "GCM"))
+    return one_row_per_key(global_facts(latest_deliveries(tagged)), ["low_value", "mid_value", "high_value"])
 
 
 def all_statistics(cube_rows: DataFrame, gcm_rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climagrid.operators import enrich as en
+from climagrid.operators import nearest as nr
+from climagrid.operators import spelling
 from climagrid.session import run_dir
 from climagrid.sources.tables import read_table, stored
 
 DEFAULT_DATASET = 40104
+# What makes up a place's climate when places are compared.
+ANALOGUE_DATASETS = (40104, 20201, 20601)
 
 
 def best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +66,23 @@ def exposure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return en.exposure_report(read_table(spark, tables_dir, "points"),
                               read_table(spark, tables_dir, "stored_facts"),
                               read_table(spark, tables_dir, "dataset_catalog"))
+
+
+def approximate_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The intended place of every address that the exact lookup misses."""
+    return spelling.approximate_geocode(read_table(spark, tables_dir, "addresses"),
+                                        read_table(spark, tables_dir, "gazetteer"))
+
+
+def nearest_valued_cell(spark: SparkSession, tables_dir: str, dataset_id: int = DEFAULT_DATASET) -> DataFrame:
+    """Each point with the six mids of the nearest cell that has any."""
+    return nr.nearest_valued_cell(read_table(spark, tables_dir, "points"), read_table(spark, tables_dir, "stored_facts"),
+                                  read_table(spark, tables_dir, "grid_cells"), dataset_id)
+
+
+def climate_analogues(spark: SparkSession, tables_dir: str, datasets: tuple[int, ...] = ANALOGUE_DATASETS,
+                      level: str = "2.0") -> DataFrame:
+    """For each point, the place whose climate today is most like the point's at a warming level."""
+    return nr.climate_analogues(
+        read_table(spark, tables_dir, "points"), read_table(spark, tables_dir, "stored_facts"),
+        read_table(spark, tables_dir, "dataset_catalog"), read_table(spark, tables_dir, "grid_cells"), datasets, level)

@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climagrid.operators import history as hs
 from climagrid.operators import ingest as ing
 from climagrid.operators import maintenance as mt
 from climagrid.schema import STAT_COLUMNS
@@ -157,6 +158,21 @@ def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   read_table(spark, tables_dir, "dataset_catalog"))
 
 
+def delivery_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every statistic of every delivery with the span of time in which it held."""
+    return hs.delivery_history(*[read_table(spark, tables_dir, t) for t in ("cube_rows", "gcm_rows", "dataset_catalog")])
+
+
+def statistics_as_of(spark: SparkSession, tables_dir: str, time: datetime | str) -> DataFrame:
+    """The statistics table as it stood at a past time."""
+    return hs.as_of(delivery_history(spark, tables_dir), time)
+
+
+def tile_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The map tiles that redelivered files make out of date."""
+    return hs.tile_differences(*[read_table(spark, tables_dir, t) for t in ("cube_rows", "dataset_catalog", "grid_cells")])
+
+
 def undelivered_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog entries whose file never arrived (reported, not an error)."""
     catalog = read_table(spark, tables_dir, "dataset_catalog")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climagrid.operators import regions
 from climagrid.operators import scenarios as sc
 from climagrid.operators.comparison import compare_models as compare
 from climagrid.operators.common import bounded_broadcast
 from climagrid.schema import WIDE_COLUMNS
-from climagrid.sources.tables import read_table
+from climagrid.session import run_dir
+from climagrid.sources.tables import read_table, stored
 
 OCC_KEY = ["dataset_id", "coordinate_hash", "occurrence"]
 
@@ -67,3 +69,24 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = _facts(spark, tables_dir).unionByName(read_table(spark, tables_dir, "global_facts"))
     return compare(facts, read_table(spark, tables_dir, "dataset_catalog"),
                    read_table(spark, tables_dir, "grid_cells"))
+
+
+def region_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dataset averaged over each map region and warming level, weighted by area."""
+    facts = _facts(spark, tables_dir).unionByName(read_table(spark, tables_dir, "global_facts"))
+    return regions.region_averages(facts, *[read_table(spark, tables_dir, t)
+                                            for t in ("dataset_catalog", "grid_cells", "map_layers")])
+
+
+def run_region_percentiles(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Percentiles of each map region, and the quarantined rows whose percentiles fall."""
+    curves, falling = regions.percentile_curves(read_table(spark, tables_dir, "pctl_rows"),
+                                                read_table(spark, tables_dir, "dataset_catalog"))
+    found = regions.region_percentiles(curves, read_table(spark, tables_dir, "grid_cells"),
+                                       read_table(spark, tables_dir, "map_layers"))
+    return found, stored(falling, f"{run_dir(spark, 'region_percentiles')}/quarantined")
+
+
+def region_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spread of outcomes over each map region and warming level."""
+    return run_region_percentiles(spark, tables_dir)[0]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climagrid.operators import geometry as geo
+from climagrid.operators import merging as mg
 from climagrid.operators import scenarios as sc
 from climagrid.operators import tiling as tl
 from climagrid.operators.common import materialized
@@ -13,7 +14,7 @@ from climagrid.session import run_dir
 from climagrid.sources import geojson as gj
 from climagrid.sources import vector_tiles as vt
 from climagrid.sources.store import DatasetStore
-from climagrid.sources.tables import read_table
+from climagrid.sources.tables import read_table, stored
 
 EXPORT_VERSION = "v3"
 
@@ -161,6 +162,13 @@ def geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats
 
 
+def _tile_features(spark: SparkSession, tables_dir: str, facts: DataFrame, owner: str = "atlasgrid",
+                   version: int = 3) -> DataFrame:
+    cells = read_table(spark, tables_dir, "grid_cells")
+    export = sc.export_projection(facts, read_table(spark, tables_dir, "dataset_catalog"), cells)
+    return tl.tileset_features(export, cells, read_table(spark, tables_dir, "map_layers"), owner, version)
+
+
 def build_tiles(spark: SparkSession, tables_dir: str, store: DatasetStore | None = None,
                 owner: str = "atlasgrid", version: int = 3,
                 dataset_ids: list[int] | None = None,
@@ -176,10 +184,7 @@ def build_tiles(spark: SparkSession, tables_dir: str, store: DatasetStore | None
     facts = facts if facts is not None else read_table(spark, tables_dir, "stored_facts")
     if dataset_ids is not None:
         facts = facts.where(F.col("dataset_id").isin(list(dataset_ids)))
-    cells = read_table(spark, tables_dir, "grid_cells")
-    layers = read_table(spark, tables_dir, "map_layers")
-    export = sc.export_projection(facts, read_table(spark, tables_dir, "dataset_catalog"), cells)
-    feats = tl.tileset_features(export, cells, layers, owner, version)
+    feats = _tile_features(spark, tables_dir, facts, owner, version)
     store = store or DatasetStore(spark, f"{run_dir(spark, 'tilesets')}/tiles")
     store.write(vt.encode_tiles(feats))
     return store.read(), store
@@ -191,6 +196,20 @@ def build_tilesets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tiles.select("tileset", "z", "x", "y", "layers", "features", "bytes", "tile")
 
 
+def run_merged_features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Tile features of all stored datasets, merged where neighbours are equal, and what that saves."""
+    folder = run_dir(spark, "merged_features")
+    facts = read_table(spark, tables_dir, "stored_facts").unionByName(read_table(spark, tables_dir, "global_facts"))
+    before = stored(_tile_features(spark, tables_dir, facts), f"{folder}/features")
+    after = stored(mg.merge_features(before), f"{folder}/merged")
+    return after, stored(mg.merge_report(before, after), f"{folder}/report")
+
+
+def merged_tile_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tile features with neighbours of equal values merged into larger boxes."""
+    return run_merged_features(spark, tables_dir)[0]
+
+
 def tile_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features of the stored tile files, with box and properties."""
     return vt.tile_file_features(read_table(spark, tables_dir, "tile_files"))

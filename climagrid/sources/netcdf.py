@@ -340,10 +340,17 @@ def _check_shape(vars_: list[Variable], path: str) -> tuple[list[str], list[int]
 
 
 def _axis(fetch, h: Header, dim: str, size: int) -> np.ndarray:
-    """Coordinate values along ``dim`` (the index when there is no coordinate variable)."""
+    """Coordinate values along ``dim`` (the index when there is no coordinate variable).
+
+    Some writers leave the coordinates of an unlimited dimension in their machine's byte order.
+    They read as numbers too small for any coordinate, and are turned round.
+    """
     coord = h.variables.get(dim)
     if coord is not None and coord.dims == [dim]:
-        return unpack(read_flat(fetch, h, coord, 0, coord.shape[0]), coord)
+        values = read_flat(fetch, h, coord, 0, coord.shape[0])
+        if values.dtype.kind == "f" and 0 < np.abs(values).max(initial=0) < np.finfo(values.dtype).tiny:
+            values = values.byteswap()
+        return unpack(values, coord)
     return np.arange(size, dtype=np.float64)
 
 
