@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from climagrid.functions.keys import rcm_hash
 from climagrid.functions.values import is_known_scenario, scenario_label
-from climagrid.operators.common import bounded_broadcast
+from climagrid.operators.common import bounded_broadcast, materialized
 from climagrid.operators.comparison import box_area
 from climagrid.operators.geometry import split_antimeridian
 from climagrid.operators.ingest import catalog_files
@@ -119,7 +119,7 @@ def region_percentiles(curves: DataFrame, cells: DataFrame, layers: DataFrame) -
     layer, dataset and level has of them is bounded by the cells of its box.
     """
     regional = layers.where(F.col("tileset_kind") != "world")
-    weighted = curves.join(layer_shares(cells.where("grid = 'RCM'"), regional), "coordinate_hash")
+    weighted = materialized(curves.join(layer_shares(cells.where("grid = 'RCM'"), regional), "coordinate_hash"))
     share = F.col("share")
     totals = weighted.groupBy(*REGION).agg(
         F.sum("share").alias("total"), F.min(F.get("curve", 0)["value"]).alias("least"),
