@@ -12,15 +12,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climagrid.llm.slicing import (REPLY, cuts_of, decode_sorted, encode_sorted, group_starts,
-                                   range_bounds, read_replies, replies, table_of)
+from climagrid.llm.slicing import (REPLY, column, cuts_of, decode_sorted, encode_sorted, group_starts, packed,
+                                   range_bounds, read_replies, replies, table_of, unpacked, whole_row)
 from climagrid.operators.common import materialized
 from climagrid.session import shared_root, ship_package
 
 BLOCK_ROWS = 1 << 14
 OWNER_ROWS = 1 << 20
 BLOCK = "slice long, rows int, doc_ids binary, known binary, digests binary"
-REQUEST = "owner int, slice long, hashes binary"
+REQUEST = "owner int, slice long, hashes binary, again binary"
 RESULT = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 ROW = "row long, doc_id long, text_sha256 string, suspect boolean"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -31,7 +31,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Group documents whose texts are identical after lower-casing A-Z.
 
     Each partition digests its texts and sends the sorted 64-bit fingerprints, Golomb-coded,
-    to the owners of their hash ranges.  Owners answer with bitmaps of the fingerprints that
+    to the owners of their hash ranges: each one once for every block of rows, with a bit that tells
+    whether the block has it again.  Owners answer with bitmaps of the fingerprints that
     occur twice.  Only the texts of those suspects are shuffled, and grouped by their bytes
     with copies merged before the shuffle, so a text in a third of all rows is one row of
     each task.
@@ -43,8 +44,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     spark = docs.sparkSession
     ship_package(spark)
     shared_root(spark)
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = docs.select(column(id_col).cast("long").alias("doc_id"),
+                        F.coalesce(column(text_col), F.lit("")).alias("text"))
     blocks = texts.mapInArrow(_digests, BLOCK).checkpoint()
     rows = _with_suspects(blocks).checkpoint()
     suspects = rows.filter("suspect")
@@ -56,7 +57,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
              .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
              .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
     stays = suspects.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row"))["row"].alias("keep_row"))
-    groups = equal.join(stays, "text_sha256")
+    # Stored, so that the rows of a very frequent text can be split over tasks when they meet it.
+    groups = materialized(equal.join(stays, "text_sha256"))
     grouped = suspects.join(groups, "text_sha256").withColumn("kept", F.col("row") == F.col("keep_row"))
     alone = rows.filter("not suspect").select(
         "*", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
@@ -66,9 +68,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with their columns."""
-    sha = F.sha2(F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, LOWER), 256)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), sha.alias("sha"),
-                       F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)).alias("key"))
+    sha = F.sha2(F.translate(F.coalesce(column(text_col), F.lit("")), UPPER, LOWER), 256)
+    rows = docs.select(whole_row(docs).alias("row"), sha.alias("sha"),
+                       F.coalesce(column(id_col).cast("long"), F.lit(-1 << 63)).alias("key"))
     gone = (exact_duplicates(docs, id_col, text_col).filter("not kept")
             .groupBy(F.coalesce("doc_id", F.lit(-1 << 63)).alias("key"), F.col("text_sha256").alias("sha"))
             .agg(F.max(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("repeated")))
@@ -105,10 +107,10 @@ def _with_suspects(blocks: DataFrame) -> DataFrame:
         lower = range_bounds(owners)
         for batch in batches:
             for row in batch.to_pylist():
-                values = np.sort(_fingerprints(row["digests"]))
+                values, times = np.unique(_fingerprints(row["digests"]), return_counts=True)
                 cuts = cuts_of(values, owners)
                 yield from table_of(REQUEST, [
-                    (i, row["slice"], encode_sorted(values[a:b] - lower[i]))
+                    (i, row["slice"], encode_sorted(values[a:b] - lower[i]), packed(times[a:b] > 1))
                     for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]).to_batches()
 
     def mark(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
@@ -119,23 +121,23 @@ def _with_suspects(blocks: DataFrame) -> DataFrame:
 
 
 def _twice(key: tuple, table: pa.Table) -> pa.Table:
-    """One bit per fingerprint: it occurs twice or more."""
+    """One bit per fingerprint of a block: it occurs twice or more, in one block or in several."""
     parts = [decode_sorted(x) for x in table.column("hashes").to_pylist()]
+    again = [unpacked(x, len(part)) for x, part in zip(table.column("again").to_pylist(), parts)]
     values = np.concatenate(parts)
     order = np.argsort(values, kind="stable")
-    counts = np.diff(np.append(group_starts(values[order]), len(values)))
+    starts = group_starts(values[order])
+    counts = np.diff(np.append(starts, len(values)))
     flags = np.empty(len(values), bool)
-    flags[order] = np.repeat(counts > 1, counts)
+    flags[order] = np.repeat((counts > 1) | np.logical_or.reduceat(np.concatenate(again)[order], starts), counts)
     return replies("twice", key[0].as_py(), table, flags, [len(x) for x in parts])
 
 
 def _mark(blocks: list[dict], bitmaps: pa.Table, owners: int) -> pa.Table:
     rows = []
     for block in blocks:
-        values = _fingerprints(block["digests"])
-        order = np.argsort(values, kind="stable")
-        suspect = np.empty(len(values), bool)
-        suspect[order] = read_replies(bitmaps, "twice", values[order], 64, owners)
+        values, of = np.unique(_fingerprints(block["digests"]), return_inverse=True)
+        suspect = read_replies(bitmaps, "twice", values, 64, owners)[of]
         ids = np.frombuffer(block["doc_ids"], np.int64).tolist()
         known = np.frombuffer(block["known"], bool).tolist()
         digest = block["digests"].hex()

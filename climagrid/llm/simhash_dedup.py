@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from climagrid.llm.components import connected_components
 from climagrid.llm.exact_dedup import FOLD
-from climagrid.llm.slicing import pieces
+from climagrid.llm.slicing import column, pieces, whole_row
 from climagrid.operators.common import materialized
 from climagrid.session import ship_package
 
@@ -48,8 +48,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int =
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of ``simhash_groups``, with the columns of ``docs``: that with the
     smallest id (NULL last), and of repeated rows any one."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(text_col).alias("text_hash"),
-                       F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("key"))
+    rows = docs.select(whole_row(docs).alias("row"), F.xxhash64(column(text_col)).alias("text_hash"),
+                       F.coalesce(column(id_col).cast("long"), F.lit(LAST)).alias("key"))
     stays = (_grouped(docs, shingle, max_distance, id_col, text_col)
              .groupBy("component", F.coalesce("doc_id", F.lit(LAST)).alias("key"), "text_hash")
              .agg(F.count("*").alias("copies"))
@@ -72,8 +72,8 @@ def _grouped(docs, shingle, max_distance, id_col, text_col) -> DataFrame:
                 "fingerprint": pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))})
 
     prints = materialized(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
-                    F.col(text_col).alias("text"))
+        docs.select(column(id_col).cast("long").alias("doc_id"), F.xxhash64(column(text_col)).alias("text_hash"),
+                    column(text_col).alias("text"))
         .mapInArrow(digest, "doc_id long, text_hash long, fingerprint long"))
     distinct = materialized(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(_links(distinct.select("fingerprint"), max_distance))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 3 << 20
@@ -50,6 +50,16 @@ def sliced(docs: DataFrame, id_col: str, text_col: str,
     return rows.withColumn("slice", where).repartition(partitions or tasks, "slice"), total
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns as one value, whatever their names."""
+    return F.struct(*[column(c).alias(c) for c in docs.columns])
+
+
+def column(name: str) -> Column:
+    """The column with exactly this name, dots included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def owner_count(total_bytes: int) -> int:
     return max(1, math.ceil(total_bytes / OWNER_BYTES))
 
