@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -17,8 +16,8 @@ from climagrid.operators.common import bounded_broadcast, materialized
 from climagrid.session import ship_package
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 LONGEST = 24             # bytes that the network reads at once; longer words are read in parts
+CONTEXT = 4              # bytes on either side of a part that are read, but not counted
 TRAINING_DOCS = 2000     # labelled documents of each language in a sample, by hash of id and text
 SCORED_DOCS = 1000       # held-out documents of each language that tell the least score
 MARGIN = 0.75            # good texts outside a sample may score so much lower than those in it
@@ -131,6 +130,21 @@ def padded(words: list[bytes]) -> np.ndarray:
     return np.array(words, f"S{width}").view(np.uint8).reshape(len(words), width)
 
 
+def parts_of(word: bytes) -> list[tuple[bytes, int, int]]:
+    """(part, first, end): a word in parts of at most LONGEST bytes, each with the positions that it counts for.
+
+    Parts overlap, so every position but those at the ends of the word has context on both sides."""
+    if len(word) <= LONGEST:
+        return [(word, 0, len(word))]
+    starts = range(0, len(word) - 2 * CONTEXT, LONGEST - 2 * CONTEXT)
+    return [(word[i:i + LONGEST], CONTEXT if i else 0, LONGEST - CONTEXT if i < starts[-1] else len(word) - i)
+            for i in starts]
+
+
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def words_of(text: str) -> list[bytes]:
     """Lower-case words as bytes."""
     return text.lower().replace("\0", " ").encode().split()
@@ -162,7 +176,8 @@ def train_network(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
             for text, docs in zip(batch.column(0).to_pylist(), batch.column(3).to_pylist()):
                 words, share = words_of(text), -(-2 * words_each // min(docs, most_docs))
                 at = np.linspace(0, len(words), min(share, len(words)), endpoint=False).astype(int)
-                found.append([words[i][:LONGEST] for i in at])
+                # Of a long word, another part each time.
+                found.append([parts[i % len(parts)][0] for i in at if (parts := parts_of(words[i]))])
             yield pa.record_batch({"lang": batch.column(1), "draw": batch.column(2),
                                    "words": pa.array(found, pa.list_(pa.binary()))})
 
@@ -234,7 +249,7 @@ class Reader:
         for a, b in pieces(texts) if self.network else [(0, len(texts))]:
             found = self.probabilities([words_of(t) for t in texts[a:b]]) if self.network else [None] * b
             for text, row in zip(texts[a:b], found):
-                known = row is not None and LETTER.search(text) is not None
+                known = row is not None and has_letter(text)
                 langs.append(self.network.labels[int(row.argmax())] if known else UNDETERMINED)
                 scores.append(float(row.max()) if known else 0.0)
         return langs, scores
@@ -245,13 +260,15 @@ class Reader:
 
     def learn(self, words: list[bytes]) -> None:
         """Sum the label probabilities over the positions of new words."""
-        parts = [(w[i:i + LONGEST], k) for k, w in enumerate(words) for i in range(0, len(w), LONGEST)]
+        parts = [(part, first, end, k) for k, w in enumerate(words) for part, first, end in parts_of(w)]
         parts.sort(key=lambda part: len(part[0]))
         sums = np.zeros((len(words), len(self.network.labels)), np.float32)
         for start in range(0, len(parts), GROUP):
-            group, owner = zip(*parts[start:start + GROUP])
+            group, first, end, owner = zip(*parts[start:start + GROUP])
             rows = padded(list(group))
-            np.add.at(sums, list(owner), (self.network.forward(rows) * (rows != PAD)[..., None]).sum(1))
+            place = np.arange(rows.shape[1])
+            counted = (place >= np.array(first)[:, None]) & (place < np.array(end)[:, None])
+            np.add.at(sums, list(owner), (self.network.forward(rows) * counted[..., None]).sum(1))
         first, end = len(self.known), len(self.known) + len(words)
         self.known.update(zip(words, range(first, end)))
         if end > len(self.sums):
@@ -312,7 +329,7 @@ def keep_identified(docs: DataFrame, network: Network | None, least_score: float
             if reader.network:
                 stay = [x != UNDETERMINED and s >= least_score for x, s in zip(*reader.judge(texts))]
             else:
-                stay = [LETTER.search(t or "") is not None for t in texts]
+                stay = [has_letter(t) for t in texts]
             yield batch.filter(pa.array(stay, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
