@@ -23,9 +23,9 @@ CACHE_WORDS = 200_000
 #: Spreads (quartile distance scaled to a normal distribution) from the median of texts of like
 #: length in a language or script within which a measure may lie.
 BAND = 4.0
-#: Texts of a language and length class (a doubling of the word count) that have a band of their
-#: own; smaller classes have that of the whole language.
-ENOUGH = 100
+#: A length class (a doubling of the word count) of so many texts has a band half way between its own
+#: and that of its whole language; larger ones come closer to their own, smaller ones to the whole.
+HALF_OWN = 100
 #: The least spread assumed of very long texts.  Short ones scatter more: a text of SHORT words
 #: has twice as much.
 LEAST_SPREAD = {"chars_per_token": 0.005, "byte_share": 0.02, "token_entropy": 0.003}
@@ -85,10 +85,11 @@ def quality_rules(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
             f"{m}_level", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"{m}_q") for m in MEASURES)))
     whole = quartiles.filter("of is not null and of_size is null").select(
         F.col("of").alias("whole_of"), *(F.col(f"{m}_q").alias(f"{m}_whole") for m in MEASURES))
-    classes = quartiles.filter((F.col("texts") >= ENOUGH) & F.col("of_size").isNotNull())
+    classes = quartiles.filter(F.col("of_size").isNotNull())
+    own = F.coalesce("texts", F.lit(0)) / (F.coalesce("texts", F.lit(0)) + HALF_OWN)
     inside = F.lit(True)
     for m, least in LEAST_SPREAD.items():
-        q = F.coalesce(f"{m}_q", f"{m}_whole")
+        q = [F.coalesce(F.col(f"{m}_q")[i] * own, F.lit(0.0)) + F.col(f"{m}_whole")[i] * (1 - own) for i in range(3)]
         spread = F.greatest((q[2] - q[0]) / 1.349,
                             least * (1 + F.sqrt(SHORT / F.greatest("n_words", F.lit(1)))))
         inside &= F.coalesce(F.abs(F.col(f"{m}_level") - q[1]) <= BAND * spread, F.lit(True))

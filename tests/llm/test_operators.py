@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -179,6 +180,46 @@ def test_mixing(docs, rows):
     assert all(size[s] <= total[s] <= 2 * size[s] + 9000 for s in size)
 
 
+def test_mixing_meets_its_limits_or_fails(spark):
+    sizes = {"a": 8000, "b": 1500, "c": 500}
+    df = spark.createDataFrame([(i, s, "w " * 10) for s, n in sizes.items() for i in range(n // 10)],
+                               "`doc.id` int, `from.where` string, text string")
+    entropy = lambda parts: -sum(p * np.log(p) for p in parts if p)
+    for target in (0.2, 0.5, entropy([0.8, 0.15, 0.05]), 0.9, 1.09):
+        used = {r[0]: r[1] for r in mixing.mix_sources(df, target_entropy=target, budget=20_000, source_col="from.where")
+                .groupBy("row.`from.where`").agg({"tokens": "sum"}).collect()}
+        assert sum(used.values()) == pytest.approx(20_000, rel=0.02)
+        assert entropy([n / sum(used.values()) for n in used.values()]) == pytest.approx(target, abs=0.03)
+    for limits in ({"target_entropy": 1.2}, {"target_entropy": -0.1}, {"budget": 20_000, "max_epochs": 1.25}):
+        with pytest.raises(ValueError):
+            mixing.mix_sources(df, source_col="from.where", **limits)
+    assert mixing.mix_sources(df, budget=12_000, max_epochs=1.25, source_col="from.where").count() == pytest.approx(1200, rel=0.02)
+
+
+def test_a_text_in_a_third_of_all_rows_is_sent_once_a_block():
+    texts = ["same"] * 40_000 + [str(i) for i in range(80_000)] + ["7", "8"]
+    blocks = []
+    for start in range(0, len(texts), exact_dedup.BLOCK_ROWS):
+        part = texts[start:start + exact_dedup.BLOCK_ROWS]
+        values, times = np.unique(exact_dedup._fingerprints(b"".join(hashlib.sha256(t.encode()).digest() for t in part)), return_counts=True)
+        blocks.append((0, len(blocks), slicing.encode_sorted(values), slicing.packed(times > 1), values))
+    same = exact_dedup._fingerprints(hashlib.sha256(b"same").digest())[0]
+    assert sum((b[4] == same).sum() for b in blocks) == 3
+    answers = exact_dedup._twice((pa.scalar(0),), slicing.table_of(exact_dedup.REQUEST, [b[:4] for b in blocks]))
+    twice = set()
+    for row in answers.to_pylist():
+        values = blocks[row["slice"]][4]
+        twice |= set(values[slicing.unpacked(row["bits"], len(values))].tolist())
+    assert twice == {int(exact_dedup._fingerprints(hashlib.sha256(t).digest())[0]) for t in (b"same", b"7", b"8")}
+
+
+def test_column_names_with_dots(spark):
+    df = spark.createDataFrame([(1, "a text", "x"), (2, "A text", "y"), (3, "other words here", None)], "doc_id int, text string, `a.b` string")
+    for keep in (exact_dedup.drop_exact_duplicates, simhash_dedup.drop_near_duplicates):
+        kept = keep(df)
+        assert kept.columns == df.columns and kept.count() == 2
+
+
 def test_quality_counts(docs, rows):
     want = []
     for i, text, *_ in rows:
@@ -227,6 +268,19 @@ def test_language_of_odd_texts(docs):
         assert r.lang_pred in ("en", "und") and 0 <= r.score <= 1
 
 
+def test_long_words_are_read_whole():
+    """Every position of a word counts once, and has its surroundings."""
+    word = bytes(range(1, 200))
+    for n in (1, 24, 25, 33, 40, 41, 199):
+        parts = language_id.parts_of(word[:n])
+        assert b"".join(p[a:b] for p, a, b in parts) == word[:n]
+        assert all(len(p) <= language_id.LONGEST for p, _, _ in parts)
+        assert all(a == language_id.CONTEXT for _, a, _ in parts[1:])
+        assert all(len(p) - b == language_id.CONTEXT for p, _, b in parts[:-1])
+    assert not any(map(language_id.has_letter, (None, "", "\u00bd 12", "\u00b2 \u2460 \u2167")))
+    assert language_id.has_letter("1 \u4e2d")
+
+
 def test_rare_languages_are_learned_from_whole_texts(spark):
     rng = random.Random(4)
     header = "terms and conditions of this licence " * 30
