@@ -8,17 +8,17 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climagrid.llm.components import connected_components
 from climagrid.llm.exact_dedup import FOLD
-from climagrid.llm.slicing import column, pieces, whole_row
-from climagrid.operators.common import materialized
+from climagrid.llm.slicing import column, group_starts, pieces, whole_row
+from climagrid.operators.common import bounded_broadcast, materialized
 from climagrid.session import ship_package
 
 NODE_SIZE = 1 << 15      # fingerprints below one node of the shared top of the trie, on average
-LEAST_DEPTH = 4          # levels of the shared top at least
+CROWD = 1 << 18          # fingerprints of one node that a task joins at once; larger nodes are cut
 FRONTIER = 1 << 17       # node pairs that are split at once
 SMALL = 8                # node pairs with fewer leaf pairs are compared leaf by leaf
 SEED = 42
@@ -31,10 +31,11 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4,
 
     Distinct fingerprints form a binary trie.  It is joined with itself: pairs of nodes are
     split together, differing bits add up, and a pair goes once they exceed what is allowed.
-    Two fingerprints that differ in k bits differ in k/2 at most in one half, so the join runs
-    twice, once led by each half, where only half the errors are allowed until that half is
-    used up.  The nodes near the root are dealt to tasks as pairs.  A task emits a tree for
-    each group it finds, never its pairs, and skips node pairs that are already one group.
+    Of k + 2 blocks of bits, k errors leave two blocks equal.  So there is one trie for every pair
+    of blocks, which lead its fingerprints and must be equal: a fingerprint goes to one task for
+    each pair (15 for four bits), however large the table.  A node that near copies crowd is cut
+    into parts, and each two parts meet in a task.  A task emits a tree for each group it finds,
+    never its pairs, and skips node pairs that are already one group.
 
     Returns one row per input row: doc_id, fingerprint (signed long) and component_id, the
     smallest doc_id of the group.  A NULL or empty text has fingerprint zero, linked like any
@@ -122,54 +123,78 @@ def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _links(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Links (a, b) between distinct fingerprints that connect every group."""
-    depth = max(LEAST_DEPTH, (distinct.count() // NODE_SIZE).bit_length())
-    half = max_distance // 2
-    flips = np.array([sum(1 << i for i in chosen) for n in range(half + 1)
-                      for chosen in combinations(range(depth), n)], np.uint64)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every fingerprint to each pair of top nodes that it belongs to."""
-        for batch in batches:
-            values = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            for turned in (0, 1):
-                top = _turn(values, turned) >> np.uint64(64 - depth)
-                for flip in flips:
-                    other = top ^ flip
-                    pair = (np.minimum(top, other) << np.uint64(depth)) | np.maximum(top, other)
-                    yield pa.record_batch({
-                        "pair": pa.array(((pair << np.uint64(1)) | np.uint64(turned)).view(np.int64)),
-                        "value": pa.array(values.view(np.int64))})
-
-    def join(key: tuple, table: pa.Table) -> pa.Table:
-        turned = key[0].as_py() & 1
-        values = table.column("value").to_numpy().view(np.uint64)
-        leaves = np.sort(_turn(values, turned))
-        root = trie_groups(leaves, max_distance, half)
-        own = np.flatnonzero(root != np.arange(len(leaves)))
-        a, b = (_turn(leaves[x], turned).view(np.int64) for x in (own, root[own]))
-        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+def block_pairs(max_distance: int) -> list[list[tuple[int, int]]]:
+    """For every pair of blocks of bits: all blocks (lowest bit, width), that pair first."""
+    edges = [64 * i // (max_distance + 2) for i in range(max_distance + 3)]
+    blocks = [(low, high - low) for low, high in zip(edges, edges[1:])]
+    return [[*pair, *(b for b in blocks if b not in pair)] for pair in combinations(blocks, 2)]
 
-    return (distinct.mapInArrow(deal, "pair long, value long").groupBy("pair")
-            .applyInArrow(join, "a long, b long"))
 
+def led_by(values: np.ndarray, blocks: list[tuple[int, int]]) -> np.ndarray:
+    """The blocks of each fingerprint in this order, from the highest bit down."""
+    out = np.zeros(len(values), np.uint64)
+    for low, width in blocks:
+        out = (out << np.uint64(width)) | ((values >> np.uint64(low)) & np.uint64((1 << width) - 1))
+    return out
 
-def _turn(values: np.ndarray, turned: int) -> np.ndarray:
-    """Swap the halves of each fingerprint if ``turned``."""
-    return (values << np.uint64(32)) | (values >> np.uint64(32)) if turned else values
 
+def _links(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Links (a, b) between distinct fingerprints that connect every group."""
+    orders = block_pairs(max_distance)
+    lead = [first[1] + second[1] for first, second, *_ in orders]
+    depth = min([*lead, (distinct.count() // NODE_SIZE).bit_length()])
 
-def trie_groups(leaves: np.ndarray, most: int, half: int) -> np.ndarray:
+    def join(key: tuple, table: pa.Table) -> pa.Table:
+        order = key[0].as_py() >> 32
+        values = table.column("fingerprint").to_numpy().view(np.uint64)
+        leaves = led_by(values, orders[order])
+        rank = np.argsort(leaves)
+        root = trie_groups(leaves[rank], max_distance, lead[order])
+        values = values[rank].view(np.int64)
+        # The smallest fingerprint names a group, so that tasks which find the same one agree.
+        name = np.full(len(values), LAST)
+        np.minimum.at(name, root, values)
+        name = name[root]
+        return pa.table({"a": pa.array(values[values != name]), "b": pa.array(name[values != name])})
+
+    return _dealt(distinct, orders, depth).groupBy("node", "part", "other").applyInArrow(join, "a long, b long")
+
+
+def _dealt(distinct: DataFrame, orders: list[list[tuple[int, int]]], depth: int) -> DataFrame:
+    """Every fingerprint with its top node in each trie, and the two parts of the node that meet."""
+    def block(low: int, width: int) -> Column:
+        return F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << width) - 1))
+
+    nodes = []
+    for i, ((low, width), (next_low, next_width), *_) in enumerate(orders):
+        lead = F.shiftleft(block(low, width), next_width).bitwiseOR(block(next_low, next_width))
+        nodes.append(F.shiftrightunsigned(lead, width + next_width - depth) + F.lit(i << 32))
+    dealt = distinct.select("fingerprint", F.explode(F.array(*nodes)).alias("node"))
+    crowded = materialized(dealt.groupBy("node").agg(F.count("*").alias("size")).filter(F.col("size") > CROWD)
+                           .select("node", F.ceil(F.col("size") * 2 / CROWD).alias("parts")))
+    part = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
+    met = (dealt.join(bounded_broadcast(crowded), "node").withColumn("own", part)
+           .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+           .filter("met != own").select("fingerprint", "node", F.least("own", "met").alias("part"),
+                                        F.greatest("own", "met").alias("other")))
+    alone = F.lit(0).cast("long")
+    return (dealt.join(bounded_broadcast(crowded), "node", "left_anti")
+            .select("fingerprint", "node", alone.alias("part"), alone.alias("other")).unionByName(met))
+
+
+def trie_groups(leaves: np.ndarray, most: int, lead: int) -> np.ndarray:
     """The first leaf of each sorted, distinct leaf's group, by joining their trie with itself.
 
     A node is a range of leaves that share their leading bits; a pair of nodes carries the
-    number of leading bits in which they differ.
+    number of leading bits in which they differ.  The first ``lead`` bits must be equal, so the
+    join begins with the nodes below them.
     """
-    n = len(leaves)
-    root = np.arange(n)
+    root = np.arange(len(leaves))
+    first = group_starts(leaves >> np.uint64(64 - lead))
+    end = np.append(first[1:], len(leaves))
     # Columns: begin and end of both nodes, bits used, errors.
-    stack = [np.array([[0, n, 0, n, 0, 0]])] if n > 1 else []
+    nodes = np.stack((first, end, first, end, np.full(len(first), lead), np.zeros_like(first)), axis=1)[end - first > 1]
+    stack = [nodes] if len(nodes) else []
     while stack:
         pairs = stack.pop()
         if len(pairs) > FRONTIER:
@@ -179,7 +204,7 @@ def trie_groups(leaves: np.ndarray, most: int, half: int) -> np.ndarray:
         a, a_end, b, b_end, _, _ = pairs.T
         small = (a_end - a) * (b_end - b) <= SMALL
         root = _link_leaves(leaves, root, pairs[small], most)
-        pairs = _split(leaves, pairs[~small], most, half)
+        pairs = _split(leaves, pairs[~small], most)
         if len(pairs):
             stack.append(pairs)
     return root
@@ -193,7 +218,7 @@ def _one_group(root: np.ndarray, pairs: np.ndarray) -> np.ndarray:
             & (root[a] == root[b]))
 
 
-def _split(leaves, pairs, most, half):
+def _split(leaves, pairs, most):
     """The pairs of children of each node pair that stay within the allowed errors."""
     if not len(pairs):
         return pairs
@@ -202,11 +227,10 @@ def _split(leaves, pairs, most, half):
     middle = [np.searchsorted(leaves, (leaves[x] & ~(bit | (bit - np.uint64(1)))) | bit) for x in (a, b)]
     a_mid, b_mid = np.clip(middle[0], a, a_end), np.clip(middle[1], b, b_end)
     same, used = a == b, used + 1
-    allowed = np.where(used <= 32, half, most)
     children = [np.stack(x, axis=1) for x in (
         (a, a_mid, b, b_mid, used, errors), (a_mid, a_end, b_mid, b_end, used, errors),
         (a, a_mid, b_mid, b_end, used, errors + 1), (a_mid, a_end, b, b_mid, used, errors + 1))]
-    near = errors + 1 <= allowed
+    near = errors < most
     children = np.concatenate((children[0], children[1], children[2][near], children[3][near & ~same]))
     a, a_end, b, b_end, _, _ = children.T
     return children[(a < a_end) & (b < b_end) & ~((a == b) & (a_end - a == 1))]

@@ -128,15 +128,62 @@ def test_trie_join_finds_chains_and_dense_groups():
     base = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
     flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (60, 12, 3)).astype(np.uint64), axis=2)
     leaves = np.unique(np.concatenate((base, (base[:, None] ^ flips).ravel())))
-    for a in (leaves, np.sort(simhash_dedup._turn(leaves, 1))):
-        want = np.arange(len(a))
-        links = np.bitwise_count(a[:, None] ^ a[None]) <= 4
-        for _ in range(20):
-            want = np.where(links, want[None], len(a)).min(1)
-        led = np.bitwise_count((a[:, None] ^ a[None]) >> np.uint64(32)) <= 2
-        got = simhash_dedup.trie_groups(a, 4, 2)
-        assert (got[:, None] == got[None])[links & led].all()       # every link this half leads
-        assert (want[got] == want).all()                            # and no other group
+    orders = simhash_dedup.block_pairs(4)
+    assert len(orders) == 15
+    found = np.zeros((len(leaves), len(leaves)), bool)
+    near = np.bitwise_count(leaves[:, None] ^ leaves[None]) <= 4
+    group = np.arange(len(leaves))
+    for _ in range(20):
+        group = np.where(near, group[None], len(leaves)).min(1)
+    for order in orders:
+        turned = simhash_dedup.led_by(leaves, order)
+        assert len(np.unique(turned)) == len(leaves)
+        rank, lead = np.argsort(turned), order[0][1] + order[1][1]
+        root = simhash_dedup.trie_groups(turned[rank], 4, lead)
+        got = np.empty(len(leaves), int)
+        got[rank] = rank[root]
+        led = (turned[:, None] ^ turned[None]) >> np.uint64(64 - lead) == 0
+        together = got[:, None] == got[None]
+        assert together[near & led].all()            # every link that this pair of blocks leads
+        assert (group[got] == group).all()           # and no other group
+        found |= together
+    assert found[near].all()
+
+
+@pytest.mark.parametrize("crowd", [1 << 18, 40])
+def test_near_copies_that_crowd_a_node(spark, monkeypatch, crowd):
+    """Fingerprints round one text, cut into parts or not, and each dealt 15 times if not."""
+    monkeypatch.setattr(simhash_dedup, "CROWD", crowd)
+    rng = random.Random(6)
+    values = {-1, 0, rng.getrandbits(63)}
+    while len(values) < 400:
+        near = rng.choice(sorted(values)) ^ sum(1 << b for b in rng.sample(range(63), rng.randint(2, 7)))
+        values.add(near)
+    distinct = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    if crowd > 400:
+        assert simhash_dedup._dealt(distinct, simhash_dedup.block_pairs(4), 0).count() == 15 * 400
+    else:
+        parts = simhash_dedup._dealt(distinct, simhash_dedup.block_pairs(4), 0).groupBy("node", "part", "other")
+        assert max(r["count"] for r in parts.count().collect()) < 80
+    root = {v: v for v in values}
+
+    def top(v):
+        while root[v] != v:
+            v = root[v]
+        return v
+
+    def groups(links):
+        root.update({v: v for v in values})
+        for a, b in links:
+            root[top(a)] = top(b)
+        members = defaultdict(set)
+        for v in values:
+            members[top(v)].add(v)
+        return sorted(map(sorted, members.values()))
+
+    want = groups([(a, b) for a in values for b in values if ((a ^ b) % (1 << 64)).bit_count() <= 4])
+    assert 1 < len(want) < 400
+    assert groups([tuple(r) for r in simhash_dedup._links(distinct, 4).collect()]) == want
 
 
 def test_packing(docs, rows):
