@@ -14,6 +14,7 @@ from climagrid.llm.slicing import (REPLY, cuts_of, decode_sorted, encode_sorted,
                                    word_hashes)
 from climagrid.session import ship_package
 
+PROBE = "owner int, slice long, hashes binary, reference binary, again binary"
 REQUEST = "owner int, slice long, hashes binary, extra binary"
 RESULT = "doc_id long, n_words long, n_removed long, text binary"
 LAST = np.iinfo(np.int64).max
@@ -53,7 +54,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     def cut(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         return _cut(left, right, window, block, bits, owners)
 
-    hits = slices.applyInArrow(probe, REQUEST).groupBy("owner").applyInArrow(_answer_probes, REPLY)
+    hits = slices.applyInArrow(probe, PROBE).groupBy("owner").applyInArrow(_answer_probes, REPLY)
     earlier = (slices.cogroup(hits.groupBy("slice")).applyInArrow(confirm, REQUEST)
                .groupBy("owner").applyInArrow(_answer_windows, REPLY))
     return slices.cogroup(hits.unionByName(earlier).groupBy("slice")).applyInArrow(cut, RESULT)
@@ -73,23 +74,26 @@ def _blocks(texts: list[bytes], block: int, bits: int):
 
 def _probes(slice_id: int, texts: list[bytes], block: int, bits: int, owners: int) -> pa.Table:
     _, _, _, runs, aligned = _blocks(texts, block, bits)
-    order = np.argsort(runs, kind="stable")
-    runs, aligned = runs[order], aligned[order]
-    lower, cuts = range_bounds(owners, bits), cuts_of(runs, owners, bits)
-    return table_of(REQUEST, [(i, slice_id, encode_sorted(runs[a:b] - lower[i]), packed(aligned[a:b]))
-                            for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b])
+    values, of, times = np.unique(runs, return_inverse=True, return_counts=True)
+    reference = np.zeros(len(values), bool)
+    reference[of[aligned]] = True
+    lower, cuts = range_bounds(owners, bits), cuts_of(values, owners, bits)
+    return table_of(PROBE, [(i, slice_id, encode_sorted(values[a:b] - lower[i]), packed(reference[a:b]),
+                             packed(times[a:b] > 1)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b])
 
 
 def _answer_probes(key: tuple, table: pa.Table) -> pa.Table:
-    """One bit per probe: a reference block has this value and the run occurs at least twice."""
+    """One bit per distinct probe of a slice: a reference block has this value and the run occurs at least twice."""
     parts = [decode_sorted(x) for x in table.column("hashes").to_pylist()]
     sizes = [len(x) for x in parts]
-    blocks = np.concatenate([unpacked(x, n) for x, n in zip(table.column("extra").to_pylist(), sizes)])
+    reference, again = (np.concatenate([unpacked(x, n) for x, n in zip(table.column(c).to_pylist(), sizes)])
+                        for c in ("reference", "again"))
     values = np.concatenate(parts)
     order = np.argsort(values, kind="stable")
     starts = group_starts(values[order])
     lengths = np.diff(np.append(starts, len(values)))
-    hit = (lengths > 1) & np.logical_or.reduceat(blocks[order], starts)
+    hit = (((lengths > 1) | np.logical_or.reduceat(again[order], starts))
+           & np.logical_or.reduceat(reference[order], starts))
     flags = np.empty(len(values), bool)
     flags[order] = np.repeat(hit, lengths)
     return replies("block", key[0].as_py(), table, flags, sizes)
@@ -99,9 +103,9 @@ def _candidates(left, answers, window, block, bits, owners):
     """Windows around the hits: start, hash, and the document id; also the text of each word."""
     texts = texts_of(left)
     words, owner_text, inside, runs, _ = _blocks(texts, block, bits)
-    order = np.argsort(runs, kind="stable")
+    values, of = np.unique(runs, return_inverse=True)
     hit = np.zeros(len(words) + 1, np.int64)
-    hit[inside[order[read_replies(answers, "block", runs[order], bits, owners)]]] = 1
+    hit[inside[read_replies(answers, "block", values, bits, owners)[of]]] = 1
     windows = rolling_words(words, window)
     n, before = len(windows), np.concatenate(([0], np.cumsum(hit)))
     start = np.flatnonzero((owner_text[:n] == owner_text[window - 1:])

@@ -77,6 +77,16 @@ def test_substring_dedup(docs, rows):
     same(substring_dedup.remove_repeated_passages(docs).collect(), want)
 
 
+def test_a_passage_repeated_in_a_slice_is_probed_once():
+    texts = [b"one two three four five six seven"] * 5000 + [b"a b c d e f g"]
+    rows = [substring_dedup._probes(i, texts[i:], 7, 40, 1).to_pylist() for i in (0, 4999, 5000)]
+    assert [len(slicing.decode_sorted(r["hashes"])) for r, in rows] == [2, 2, 1]
+    for chosen, hits in ((rows[:1], [1]), (rows[1:2], [0]), (rows[1:], [1, 1])):
+        table = pa.Table.from_pylist([r for r, in chosen])
+        answers = substring_dedup._answer_probes((pa.scalar(0),), table).to_pylist()
+        assert [slicing.unpacked(r["bits"], 8).sum() for r in answers] == hits
+
+
 @pytest.mark.parametrize("frequent", [2000, 2])
 def test_repeated_bytes(docs, rows, frequent):
     seen = Counter(t[p:p + 200] for _, text, *_ in rows for t in [(text or "").encode()] for p in range(len(t) - 199))
