@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -9,27 +10,192 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climagrid.llm.slicing import FACTORS, mixed
+from climagrid.llm.slicing import FACTORS, column, mixed
 from climagrid.session import ship_package
 
 ALLOW, BLOCK = "allow", "block"
 FEATURES = 1 << 16
 BLOCK_FROM = 0.65        # probability from which the regression blocks; unknown names stay near 0.5
 WIDTHS = (3, 4, 5)
-
-# Site themes behind the labelled URL table; each fills every pattern.
-BLOCKED_THEMES = ("adult", "bets", "betting", "bingo", "cams", "casino", "cheap-pills", "crack", "escort",
-                  "jackpot", "keygen", "payday-loans", "poker", "porn", "replica-watches", "sex", "slots",
-                  "torrents", "viagra", "warez", "win-cash", "xxx")
-ALLOWED_THEMES = ("art", "biology", "blog", "books", "city", "docs", "forum", "garden", "health", "history",
-                  "kitchen", "library", "museum", "music", "news", "recipes", "school", "science", "shop",
-                  "sport", "travel", "university", "weather", "wiki")
-PATTERNS = ("https://{}.example.com/en/12", "http://www.{}-online.example.org/{}/7.html",
-            "https://free-{}.example.net/de/345", "http://m.the{}.example.com/page")
-#: (URL, verdict): what the regression learns from unless the caller has a table.
-LABELLED_URLS = tuple((pattern.format(theme, theme), verdict)
-                      for themes, verdict in ((BLOCKED_THEMES, BLOCK), (ALLOWED_THEMES, ALLOW))
-                      for theme in themes for pattern in PATTERNS)
+# What sites of every kind have: names before and after their own, folders and pages.
+PREFIXES = ("", "www.", "m.", "blog.")
+ENDINGS = (".com", ".net", ".org", ".info", ".co.uk", ".de", ".fr", ".es")
+PATHS = ("", "index.html", "en/", "de/", "fr/", "es/", "page/{}", "{}.html", "en/{}", "de/{}", "fr/{}", "2021/{}/")
+VARIANTS = 30
+
+# What the regression learns from unless the caller has a table.  Blocked: gambling, adult, pills, pirated
+# files, loans, counterfeits, advertising and tracking, fraud.  All blocked names are made up.
+BLOCKED_URLS = """
+https://www.lucky-casino-royal.com/slots/free-spins
+http://casinobonus777.net/no-deposit
+https://bestonlinecasinos.info/roulette
+https://play.vegas-slots.co/jackpot
+https://pokerstarsclub.biz/texas-holdem
+http://online-poker-cash.com/
+https://sportbetting-tips.net/odds/today
+https://www.bet4win.eu/live-bets
+https://bingo-palace.co.uk/win-cash
+https://gambling-king.org/blackjack
+https://spielautomaten-gratis.de/gewinn
+https://apuestas-deportivas.es/bonos
+https://winmoneynow.click/lottery
+https://hotgirlscam.com/live
+http://sexy-girls-online.net/chat
+https://www.free-porn-tube.com/videos/new
+https://xxx-movies-hd.net/milf
+https://adult-dating-hookup.com/join
+https://nude-webcams.tv/models
+http://escorts-in-town.com/girls
+https://sexchat24.de/frauen
+https://m.pornovideos.biz/teens-18
+https://hentai-xxx.club/gallery
+https://erotik-kontakte.com/sex
+https://videos-porno-gratis.es/chicas
+https://naked-babes.org/pics
+https://fetish-cams.net/room/12
+https://hot-singles-nearby.com/signup
+https://buy-viagra-online.com/cheap
+http://cheap-pills-pharmacy.net/cialis
+https://www.canadian-meds-discount.biz/no-prescription
+https://order-xanax-overnight.com/
+https://generic-cialis-store.org/buy
+https://weightloss-miracle-pills.com/order
+https://potenzmittel-rezeptfrei.de/viagra
+https://steroids-shop.biz/buy-online
+https://keto-diet-miracle.xyz/offer
+https://crackedsoftware.net/download/keygen
+http://warez-downloads.org/full-version
+https://torrent-movies-free.com/1080p
+https://www.serialkeys-crack.com/office-activator
+https://piratestreams.tv/watch-free
+https://free-mp3-downloads.biz/album-zip
+https://nulled-scripts.net/wordpress-themes
+https://apk-mod-hack.com/unlimited-coins
+https://filmstreaming-gratuit.net/telecharger
+https://roms-iso-torrents.com/download
+https://payday-loans-fast.com/apply
+http://instant-cash-advance.net/bad-credit
+https://quick-loan-approval.biz/apply-now
+https://kredit-ohne-schufa-sofort.de/antrag
+https://debt-relief-now.org/free-quote
+https://creditrepairfast.com/offer
+https://replica-watches-outlet.com/rolex
+http://fake-designer-bags.net/louis
+https://cheap-jerseys-wholesale.biz/nfl
+https://replicahandbags.co/sale
+https://outlet-sunglasses-cheap.com/discount
+https://ads.clickserver.net/banner/728x90
+https://track.adnetwork.com/pixel
+https://adserver.popunder-media.com/click
+http://ad-tracking.com/redirect
+https://banners.affiliate-clicks.net/offer
+https://pixel.tracker-stats.com/track
+https://click.promo-mailer.biz/unsubscribe
+https://popads-traffic.com/adclick
+https://cdn.ads-delivery.net/adsbygoogle
+https://go.affiliatetracker.click/aff
+https://free-iphone-winner.com/claim-prize
+http://you-won-giftcard.xyz/survey
+https://secure-login-verify-account.com/update
+https://paypa1-account-alert.com/login-verify
+https://bitcoin-doubler.biz/invest
+https://crypto-profit-robot.com/get-rich
+https://earn-money-fast-home.com/easy-cash
+https://forex-signals-guaranteed.net/profit
+https://buy-followers-cheap.com/likes
+https://seo-backlinks-cheap.biz/buy
+https://essay-writers-cheap.com/order-now
+https://free-robux-generator.club/hack
+https://psychic-love-spells.com/order
+https://virus-alert-support.click/call-now
+""".split()
+ALLOWED_URLS = """
+https://www.bbc.co.uk/news/science-environment
+https://www.theguardian.com/books/reviews
+https://en.wikipedia.org/wiki/Photosynthesis
+https://de.wikipedia.org/wiki/Niederschlag
+https://fr.wikipedia.org/wiki/Histoire
+https://www.nasa.gov/missions/station
+https://www.noaa.gov/weather
+https://www.metoffice.gov.uk/research/climate
+https://www.kent.gov.uk/roads-and-travel
+https://www.manchester.gov.uk/council-tax
+https://www.sussex.ac.uk/study/courses
+https://www.ox.ac.uk/admissions
+https://www.mit.edu/research
+https://cs.stanford.edu/people
+https://www.uni-heidelberg.de/de/studium
+https://www.ethz.ch/en/news
+https://www.sorbonne-universite.fr/formation
+https://www.unam.mx/cultura
+https://arxiv.org/abs/1706.03762
+https://www.nature.com/articles/climate
+https://pubmed.ncbi.nlm.nih.gov/31978945
+https://www.who.int/health-topics/malaria
+https://www.nhs.uk/conditions/asthma
+https://www.mayoclinic.org/diseases-conditions
+https://www.cancer.org/treatment
+https://www.gov.uk/renew-driving-licence
+https://www.bundestag.de/dokumente
+https://www.service-public.fr/particuliers
+https://europa.eu/european-union/law
+https://www.un.org/en/about-us
+https://www.loc.gov/collections
+https://www.bl.uk/manuscripts
+https://www.gutenberg.org/ebooks/1342
+https://archive.org/details/texts
+https://www.metmuseum.org/art/collection
+https://www.louvre.fr/expositions
+https://www.nationalgallery.org.uk/paintings
+https://docs.python.org/3/library/itertools.html
+https://spark.apache.org/docs/latest/sql-programming-guide.html
+https://developer.mozilla.org/en-US/docs/Web
+https://stackoverflow.com/questions/11227809
+https://github.com/numpy/numpy/issues
+https://www.postgresql.org/docs/current/indexes.html
+https://kernel.org/doc/html/latest
+https://www.nytimes.com/section/world
+https://www.lemonde.fr/politique
+https://www.spiegel.de/wissenschaft
+https://elpais.com/economia
+https://www.reuters.com/markets/commodities
+https://www.washingtonpost.com/opinions
+https://www.economist.com/finance-and-economics
+https://www.bankofengland.co.uk/monetary-policy
+https://www.allrecipes.com/recipe/16354/bread
+https://www.bbcgoodfood.com/recipes/soup
+https://smittenkitchen.com/2019/06/salad
+https://www.chefkoch.de/rezepte
+https://www.rhs.org.uk/plants/roses
+https://www.gardenersworld.com/how-to/grow-plants
+https://www.nationaltrust.org.uk/visit/cornwall
+https://www.lonelyplanet.com/italy/rome
+https://www.bahn.de/reiseauskunft
+https://www.nationalrail.co.uk/stations
+https://www.ikea.com/gb/en/furniture
+https://www.etsy.com/listing/pottery
+https://shop.lego.com/en-GB/category
+https://www.bookshop.org/lists/poetry
+https://www.imdb.com/title/tt0111161
+https://www.rottentomatoes.com/m/casablanca
+https://www.fifa.com/tournaments/womens-world-cup
+https://www.olympics.com/en/athletes
+https://www.cricinfo.com/series/ashes
+https://www.chess.com/openings
+https://blog.kitchen-stories.org/2021/bread
+https://blog.teachers-network.org/lesson-plans
+https://forum.gardening-club.org/topic/345
+https://forum.ubuntuusers.de/topic/drucker
+https://m.local-paper.com/town/news.html
+https://myhistoryblog.wordpress.com/2014/05/castles
+https://www.smallvillage-school.org/parents
+https://www.stmarys-church.org.uk/services
+https://www.redcross.org/donate
+https://www.wwf.org/species/tiger
+https://www.birdlife.org/projects
+https://www.analyticsvidhya.com/tutorials
+""".split()
+LABELLED_URLS = tuple([(url, BLOCK) for url in BLOCKED_URLS] + [(url, ALLOW) for url in ALLOWED_URLS])
 
 
 def host_of(url: Column) -> Column:
@@ -63,11 +229,12 @@ def filter_urls(pages: DataFrame, rules: dict[str, str],
     The longest fitting rule decides.  Where none fits, a logistic regression on hashed character
     n-grams of host and path does, trained on the small table ``labelled``; score is its
     probability of blocking, for every row.  A NULL URL, or one without ://, has empty host and
-    path, no n-grams of a site, and is allowed unless most of the table is blocked.
+    path, no n-grams of a site, and is allowed unless most of the table is blocked.  Repeated rows
+    stay, an empty table gives none, and other columns of ``pages`` play no part.
     """
     ship_package(pages.sparkSession)
-    url = F.col(url_col)
-    parts = pages.select(F.col(id_col).cast("long").alias("page_id"), host_of(url).alias("host"),
+    url = column(url_col)
+    parts = pages.select(column(id_col).cast("long").alias("page_id"), host_of(url).alias("host"),
                          path_of(url).alias("path"))
     parts = parts.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     ruled = F.create_map(*[F.lit(x) for item in rules.items() for x in item])[F.col("rule")] if rules \
@@ -139,7 +306,18 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 def train_url_model(labelled: Sequence[tuple[str, str]]) -> UrlModel:
-    """Train on a small table of (URL, verdict)."""
-    urls = [url.partition("://")[2].partition("?")[0].partition("#")[0] for url, _ in labelled]
-    blocked = np.array([verdict == BLOCK for _, verdict in labelled], bool)
-    return UrlModel().train(urls, blocked)
+    """Train on a small table of (URL, verdict).
+
+    Each URL is also seen with other usual prefixes, endings and pages, so that these do not tell
+    the classes apart just because a small table has more of one in one class.
+    """
+    urls, blocked, rng = [], [], random.Random(1)
+    for url, verdict in labelled:
+        host, slash, path = url.partition("://")[2].partition("?")[0].partition("#")[0].partition("/")
+        bare = host.removeprefix("www.").removeprefix("m.").removeprefix("blog.")
+        name = bare.rpartition(".")[0] or bare
+        urls += [host + slash + path, *(
+            rng.choice(PREFIXES) + rng.choice((bare, name + rng.choice(ENDINGS))) + "/"
+            + rng.choice((path, rng.choice(PATHS).format(rng.randrange(1000)))) for _ in range(VARIANTS))]
+        blocked += [verdict == BLOCK] * (VARIANTS + 1)
+    return UrlModel().train(urls, np.array(blocked, bool))
