@@ -7,9 +7,9 @@ an axis-aligned box, so a feature is one polygon ring of four corners and its
 properties are numeric.  Reading accepts any geometry and keeps its bounding
 box, and any numeric property value.
 
-Because a tile is a concatenation of layers, each (tile, layer) group is
-encoded on its own and the tile is joined from its layers' bytes inside the
-JVM; no Python call holds more than one layer of one tile.
+Because a tile is a concatenation of layers, layers are encoded from arrays of
+all their features and the tile is joined from its layers' bytes inside the
+JVM; Python holds one batch of rows and the layer that it continues.
 
 Files are named ``{tileset}-{z}-{x}-{y}.mvt``.
 """
@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from climagrid.sources.files import filesystem
 
 POLYGON = 3
 MOVE_TO, LINE_TO, CLOSE_PATH = 1, 2, 7
+FEATURE_BLOCK = 1 << 16    # features whose bytes are put together at once
 FILE_PATTERN = r"^(?:.*/)?([^/]+)-(\d+)-(\d+)-(\d+)\.mvt$"
 
 
@@ -56,14 +58,6 @@ def _delimited(field: int, payload: bytes) -> bytes:
     return _key(field, 2) + _varint(len(payload)) + payload
 
 
-def _packed(field: int, values: Iterable[int]) -> bytes:
-    return _delimited(field, b"".join(_varint(v) for v in values))
-
-
-def _zigzag(n: int) -> int:
-    return (n << 1) if n >= 0 else ((-n) << 1) - 1
-
-
 def _unzigzag(n: int) -> int:
     return (n >> 1) ^ -(n & 1)
 
@@ -109,44 +103,114 @@ def _unpacked(buf: bytes, span: tuple[int, int]) -> list[int]:
 
 # ---------------------------------------------------------------- encoding
 
-def box_geometry(x0: int, y0: int, x1: int, y1: int) -> list[int]:
-    """Command stream of a box ring: top-left, top-right, bottom-right, bottom-left.
+def _varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The varints of numbers below 2**35, one after the other, and the bytes of each."""
+    sizes = np.ones(len(numbers), np.int64)
+    out = np.empty((len(numbers), 5), np.uint8)
+    for i in range(5):
+        rest = numbers >> (7 * (i + 1))
+        out[:, i] = (numbers >> (7 * i)) & 0x7F | (rest > 0) << 7
+        if i < 4:
+            sizes += rest > 0
+    return out[np.arange(5) < sizes[:, None]], sizes
+
+
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of each run of values, given where the runs end."""
+    return np.diff(np.concatenate(([0], np.cumsum(values)))[ends], prepend=0)
 
-    With y growing downwards this ring is clockwise, which the encoding
-    requires of an exterior ring (positive surveyor's area).
-    """
-    return [(1 << 3) | MOVE_TO, _zigzag(x0), _zigzag(y0),
-            (3 << 3) | LINE_TO, _zigzag(x1 - x0), 0, 0, _zigzag(y1 - y0),
-            _zigzag(x0 - x1), 0,
-            (1 << 3) | CLOSE_PATH]
 
+def _zigzags(n: np.ndarray) -> np.ndarray:
+    return (n << 1) ^ (n >> 63)
 
-def encode_layer(name: str, extent: int,
-                 features: Iterable[tuple[int, int, int, int, dict[str, float]]]) -> bytes:
-    """One ``Layer`` message, already framed as field 3 of a tile.
 
-    ``features`` are ``(x0, y0, x1, y1, properties)`` with numeric properties;
-    keys and values are shared through the layer's tables in first-seen order.
+def _feature_messages(boxes: np.ndarray, tags: np.ndarray, counts: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """``Feature`` messages of boxes (rows of x0, y0, x1, y1), and the bytes of each.
+
+    A feature is a sequence of varints throughout: its tags, ``counts`` of them
+    for each box, and the ring top-left, top-right, bottom-right, bottom-left.
+    With y growing downwards this ring is clockwise, which the encoding
+    requires of an exterior ring (positive surveyor's area).
+    """
+    x0, y0, x1, y1 = boxes.T
+    ring = np.zeros((len(boxes), 15), np.int64)
+    ring[:, :3] = (3 << 3), POLYGON, (4 << 3) | 2
+    ring[:, 4], ring[:, 7], ring[:, 14] = (1 << 3) | MOVE_TO, (3 << 3) | LINE_TO, (1 << 3) | CLOSE_PATH
+    for i, n in ((5, x0), (6, y0), (8, x1 - x0), (11, y1 - y0), (12, x0 - x1)):
+        ring[:, i] = _zigzags(n)
+    ring[:, 3] = _varints(ring[:, 4:].ravel())[1].reshape(-1, 11).sum(axis=1)
+    tag_bytes = _sums(_varints(tags)[1], np.cumsum(counts))
+    # Fields 2 and 4 with their lengths, and field 3 with the polygon type.
+    size = 4 + _varints(tag_bytes)[1] + tag_bytes + _varints(ring[:, 3])[1] + ring[:, 3]
+
+    ends = np.cumsum(19 + counts)
+    numbers = np.empty(int(ends[-1]), np.int64)
+    head = (ends - 19 - counts)[:, None] + np.arange(4)
+    tail = (ends - 15)[:, None] + np.arange(15)
+    numbers[head] = np.stack([np.full(len(boxes), 18), size, np.full(len(boxes), 18), tag_bytes], axis=1)
+    numbers[tail] = ring
+    of_tags = np.ones(len(numbers), bool)
+    of_tags[head] = of_tags[tail] = False
+    numbers[of_tags] = tags
+    data, sizes = _varints(numbers)
+    return data.tobytes(), _sums(sizes, ends)
+
+
+def _shared_table(layer: np.ndarray, codes: np.ndarray, layers: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each entry's place in its layer's table of distinct codes, in first-seen order.
+
+    Also the entries that stand for the tables' rows, and where each layer's rows begin.
+    """
+    width = int(codes.max()) + 1 if len(codes) else 1
+    _, first, of = np.unique(layer * width + codes, return_index=True, return_inverse=True)
+    order = np.argsort(first)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    rows = first[order]
+    begin = np.searchsorted(layer[rows], np.arange(layers + 1))
+    return rank[of] - begin[layer], rows, begin
+
+
+def encode_layers(names: list[str], extents: list[int], counts: np.ndarray, boxes: np.ndarray,
+                  attrs: pa.MapArray) -> list[bytes]:
+    """``Layer`` messages, each already framed as field 3 of a tile.
+
+    Layer ``i`` has the next ``counts[i]`` of the boxes (rows of x0, y0, x1, y1)
+    with their numeric properties; keys and values are shared through the
+    layer's tables in first-seen order.
     """
-    keys: dict[str, int] = {}
-    values: dict[float, int] = {}
-    body = bytearray()
-    body += _key(15, 0) + _varint(2)
-    body += _delimited(1, name.encode("utf-8"))
-    for x0, y0, x1, y1, props in features:
-        tags = []
-        for k, v in props.items():
-            tags.append(keys.setdefault(k, len(keys)))
-            tags.append(values.setdefault(float(v), len(values)))
-        feat = _packed(2, tags) + _key(3, 0) + _varint(POLYGON) \
-            + _packed(4, box_geometry(int(x0), int(y0), int(x1), int(y1)))
-        body += _delimited(2, feat)
-    for k in keys:
-        body += _delimited(3, k.encode("utf-8"))
-    for v in values:
-        body += _delimited(4, _key(3, 1) + struct.pack("<d", v))
-    body += _key(5, 0) + _varint(extent)
-    return _delimited(3, bytes(body))
+    layers = len(names)
+    offsets = attrs.offsets.to_numpy().astype(np.int64)
+    entries = slice(offsets[0], offsets[-1])
+    properties = np.diff(offsets)
+    layer = np.repeat(np.repeat(np.arange(layers), counts), properties)
+    keys = attrs.keys[entries].dictionary_encode()
+    key_codes = keys.indices.to_numpy().astype(np.int64)
+    values = attrs.items[entries].to_numpy(zero_copy_only=False).astype("<f8")
+    key_place, key_rows, key_begin = _shared_table(layer, key_codes, layers)
+    value_codes = np.unique(values.view(np.int64), return_inverse=True)[1]
+    value_place, value_rows, value_begin = _shared_table(layer, value_codes, layers)
+
+    tags = np.stack([key_place, value_place], axis=1).ravel()
+    tag_ends = 2 * (offsets - offsets[0])
+    parts, sizes = [], [np.zeros(0, np.int64)]
+    for a in range(0, len(boxes), FEATURE_BLOCK):
+        b = min(a + FEATURE_BLOCK, len(boxes))
+        data, size = _feature_messages(boxes[a:b], tags[tag_ends[a]:tag_ends[b]], 2 * properties[a:b])
+        parts.append(data)
+        sizes.append(size)
+    features = memoryview(b"".join(parts))
+    cuts = np.concatenate(([0], _sums(np.concatenate(sizes), np.cumsum(counts)).cumsum()))
+
+    key_messages = [_delimited(3, k.encode("utf-8")) for k in keys.dictionary.to_pylist()]
+    value_messages = np.empty((len(value_rows), 11), np.uint8)
+    value_messages[:, :3] = (4 << 3) | 2, 9, (3 << 3) | 1
+    value_messages[:, 3:] = values[value_rows].view(np.uint8).reshape(-1, 8)
+    return [_delimited(3, b"".join((
+        _key(15, 0), _varint(2), _delimited(1, names[i].encode("utf-8")), features[cuts[i]:cuts[i + 1]],
+        *(key_messages[k] for k in key_codes[key_rows[key_begin[i]:key_begin[i + 1]]]),
+        value_messages[value_begin[i]:value_begin[i + 1]].tobytes(), _key(5, 0), _varint(extents[i]))))
+        for i in range(layers)]
 
 
 # ---------------------------------------------------------------- decoding
@@ -238,43 +302,50 @@ LAYER_BYTES = T.StructType([
 GROUP = ["tileset", "z", "x", "y", "layer"]
 
 
+def _changes(batch: pa.RecordBatch, before: pa.RecordBatch | None) -> np.ndarray:
+    """The rows of a batch whose (tile, layer) group differs from that of the row before."""
+    changed = np.zeros(batch.num_rows, bool)
+    for c in GROUP:
+        column = batch.column(c)
+        if before is not None:
+            column = pa.concat_arrays([before.column(c)[-1:], column])
+        codes = column.dictionary_encode("encode").indices.to_numpy()
+        changed[len(changed) - len(codes) + 1:] |= codes[1:] != codes[:-1]
+    return np.flatnonzero(changed)
+
+
+def _encode_groups(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row per (tile, layer) group of some sorted rows."""
+    rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+    starts = np.append(0, _changes(rows, None))
+    counts = np.diff(np.append(starts, rows.num_rows))
+    heads = rows.select(["dataset_id", *GROUP, "extent"]).take(pa.array(starts))
+    boxes = np.stack([rows.column(c).to_numpy().astype(np.int64) for c in ("x0", "y0", "x1", "y1")], axis=1)
+    encoded = encode_layers(heads.column("layer").to_pylist(), heads.column("extent").to_pylist(), counts,
+                            boxes, rows.column("attrs"))
+    return pa.RecordBatch.from_arrays(
+        [*(heads.column(c) for c in ["dataset_id", *GROUP]), pa.array(counts), pa.array(encoded, pa.binary())],
+        schema=_arrow(LAYER_BYTES))
+
+
 def _encode_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Encode the (tile, layer) groups of one partition, whose rows arrive sorted by group.
 
-    A group's rows are contiguous, so each layer is encoded as soon as the
-    next group starts; only one group is held at a time.
+    The groups that end in a batch are encoded together; the rows of its last
+    one wait for the next batch.
     """
-    schema = _arrow(LAYER_BYTES)
-    out: dict[str, list] = {f.name: [] for f in LAYER_BYTES.fields}
-    key, meta, feats = None, None, []
-
-    def flush():
-        name, extent = meta["layer"], meta["extent"]
-        out["dataset_id"].append(meta["dataset_id"])
-        for c in GROUP:
-            out[c].append(meta[c])
-        out["features"].append(len(feats))
-        out["layer_bytes"].append(encode_layer(name, extent, feats))
-
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        cols = batch.to_pydict()
-        for i in range(batch.num_rows):
-            k = tuple(cols[c][i] for c in GROUP)
-            if k != key:
-                if key is not None:
-                    flush()
-                key, feats = k, []
-                meta = {c: cols[c][i] for c in GROUP + ["dataset_id", "extent"]}
-            attrs = cols["attrs"][i]
-            feats.append((cols["x0"][i], cols["y0"][i], cols["x1"][i], cols["y1"][i],
-                          dict(attrs) if attrs is not None else {}))
-        if len(out["layer"]) >= 256:
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
-            out = {f.name: [] for f in LAYER_BYTES.fields}
-    if key is not None:
-        flush()
-    if out["layer"]:
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+        if not batch.num_rows:
+            continue
+        changes = _changes(batch, held[-1] if held else None)
+        if len(changes):
+            last = int(changes[-1])
+            yield _encode_groups([*held, batch[:last]])
+            held, batch = [], batch[last:]
+        held.append(batch)
+    if held:
+        yield _encode_groups(held)
 
 
 def _arrow(schema: T.StructType) -> pa.Schema:
@@ -289,9 +360,9 @@ def encode_tiles(features: DataFrame) -> DataFrame:
 
     ``features`` has ``dataset_id, tileset, z, x, y, layer, extent, x0, y0, x1,
     y1`` and ``attrs map<string,double>``.  Rows are hash-partitioned on the
-    (tile, layer) group and sorted within each partition, so one Arrow-batched
-    Python pass per partition encodes every group in turn (features in pixel
-    order).  The layers of a tile (a few dozen at most) are then concatenated
+    (tile, layer) group and sorted within each partition, so one pass per
+    partition encodes the groups of each Arrow batch together (features in
+    pixel order).  The layers of a tile (a few dozen at most) are then concatenated
     in name order by a JVM aggregate.
     """
     ship_package(features.sparkSession)

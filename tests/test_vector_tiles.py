@@ -2,6 +2,8 @@
 
 import struct
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,8 +32,17 @@ def test_decode_hand_built_tile():
     assert list(vt.decode_tile(TILE)) == [("a", 4096, (1, 2, 3, 5), {"k": 1.5})]
 
 
+def encode_layers(*layers):
+    """The layers' bytes, from (name, extent, [(x0, y0, x1, y1, properties)]) each."""
+    feats = [f for _, _, own in layers for f in own]
+    attrs = pa.array([list(f[4].items()) for f in feats], pa.map_(pa.string(), pa.float64()))
+    return vt.encode_layers([x[0] for x in layers], [x[1] for x in layers],
+                            np.array([len(x[2]) for x in layers]),
+                            np.array([f[:4] for f in feats], np.int64), attrs)
+
+
 def test_encode_matches_hand_built_tile():
-    assert vt.encode_layer("a", 4096, [(1, 2, 3, 5, {"k": 1.5})]) == TILE
+    assert encode_layers(("a", 4096, [(1, 2, 3, 5, {"k": 1.5})])) == [TILE]
 
 
 def test_round_trip_shares_tables_and_keeps_odd_values():
@@ -39,12 +50,39 @@ def test_round_trip_shares_tables_and_keeps_odd_values():
              (10, 20, 11, 21, {"m": -99999.0}),
              (5, 5, 9, 9, {}),
              (4000, 7, 4096, 4000, {"n": 1e300, "m": -0.25})]
-    tile = vt.encode_layer("east_00", 4096, feats) + vt.encode_layer("west_00", 512, feats[:1])
+    tile = b"".join(encode_layers(("east_00", 4096, feats), ("west_00", 512, feats[:1])))
     got = list(vt.decode_tile(tile))
     assert [(g[0], g[1]) for g in got] == [("east_00", 4096)] * 4 + [("west_00", 512)]
     assert [(g[2], g[3]) for g in got[:4]] == [((f[0], f[1], f[2], f[3]), f[4]) for f in feats]
 
 
+def test_layers_do_not_depend_on_how_rows_are_batched():
+    """Layers that span batches, share batches or fill one exactly come out the same, one row each."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for x, layer, n in ((0, "a", 7), (0, "b", 1), (1, "b", 300), (2, "a", 2), (2, "c", 5)):
+        for _ in range(n):
+            west, north = (int(v) for v in rng.integers(-5, 4000, 2))
+            attrs = [(k, float(rng.integers(0, 300)) / 2) for k in "pqrs" if rng.random() < 0.7]
+            rows.append({"dataset_id": 1, "tileset": "t", "z": 3, "x": x, "y": 0, "layer": layer,
+                         "extent": 4096, "x0": west, "y0": north, "x1": west + 3, "y1": north + 200,
+                         "attrs": attrs})
+    schema = pa.schema([("dataset_id", pa.int32()), ("tileset", pa.string()), ("z", pa.int32()),
+                        ("x", pa.int32()), ("y", pa.int32()), ("layer", pa.string()), ("extent", pa.int32()),
+                        *((c, pa.int32()) for c in ("x0", "y0", "x1", "y1")),
+                        ("attrs", pa.map_(pa.string(), pa.float64()))])
+    whole = pa.RecordBatch.from_pylist(rows, schema=schema)
+    results = []
+    for size in (1, 7, 8, 50, 1000):
+        batches = [whole[i:i + size] for i in range(0, len(rows), size)] + [whole[:0]]
+        results.append([r for b in vt._encode_sorted(iter(batches)) for r in b.to_pylist()])
+    assert all(r == results[0] for r in results)
+    assert [r["features"] for r in results[0]] == [7, 1, 300, 2, 5]
+    decoded = [f for r in results[0] for f in vt.decode_tile(r["layer_bytes"])]
+    assert decoded == [(r["layer"], 4096, (r["x0"], r["y0"], r["x1"], r["y1"]), dict(r["attrs"])) for r in rows]
+    assert list(vt._encode_sorted(iter([whole[:0]]))) == []
+
+
 def test_bbox_of_other_geometries():
     # A two-point line string from (-3, 7) to (5, -1): MoveTo(1), LineTo(1).
     line = [9, 5, 14, 10, 16, 15]
