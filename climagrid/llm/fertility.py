@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import base64
+import os
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,20 +34,27 @@ HALF_OWN = 100
 LEAST_SPREAD = {"chars_per_token": 0.005, "byte_share": 0.02, "token_entropy": 0.003}
 SHORT = 400
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-MEASURES = tuple(LEAST_SPREAD)
-SCHEMA = ", ".join(["doc_id long", "lang string", *(f"{c} long" for c in COUNTS),
-                    *(f"{m} double" for m in MEASURES)])
+#: How a byte-level vocabulary cuts a text before it merges bytes.
+CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def quality_rules(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text",
+def measures_of(vocabularies: int) -> list[str]:
+    """The measures' columns: those of the second vocabulary end with _2, and so on."""
+    return [m + (f"_{i + 1}" if i else "") for i in range(vocabularies) for m in LEAST_SPREAD]
+
+
+def quality_rules(docs: DataFrame, vocabularies: list[str], id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str | None = "lang") -> DataFrame:
-    """Judge each text by simple counts and by what a public vocabulary makes of it.
+    """Judge each text by simple counts and by what public vocabularies make of it.
+
+    ``vocabularies`` are files of sentencepiece (.model) or tiktoken (.tiktoken).  Two of different
+    make see different faults: one spells rare characters as bytes, the other merges bytes.
 
     Counts: words, code points in words, symbols, lines with a word that equal an earlier line,
     and words in 3-word windows that the text has twice or more.  Under ``MIN_WORDS`` words, or
     over half of them repeated, a text fails (base_failed).  Measures, over the tokens of every
-    word: characters per token, the share of byte-fallback tokens, and the entropy of the tokens
-    relative to the largest possible.  A text is rejected if a measure lies outside the band of
+    word and for each vocabulary: characters per token, the share of tokens that are bytes instead of
+    whole characters, and the entropy of the tokens relative to the largest possible.  A text is rejected if a measure lies outside the band of
     its language, or of its script where the language is NULL or ``lang_col`` is None.  Bands
     come from the quartiles of all documents that do not fail, by length, once the trend with the
     length is taken out: the entropy falls and the scatter shrinks as texts grow.
@@ -54,41 +64,48 @@ def quality_rules(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     """
     spark = docs.sparkSession
     ship_package(spark)
-    with open(model_path, "rb") as file:
-        model = spark.sparkContext.broadcast(file.read())
+    contents = []
+    for path in vocabularies:
+        with open(path, "rb") as file:
+            contents.append((os.path.splitext(path)[1], file.read()))
+    models = spark.sparkContext.broadcast(contents)
+    measures = measures_of(len(vocabularies))
+    schema = ", ".join(["doc_id long", "lang string", *(f"{c} long" for c in COUNTS),
+                        *(f"{m} double" for m in measures)])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model.value)
+        loaded = [vocabulary(*model) for model in models.value]
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             langs = [lang or script(t) for lang, t in zip(batch.column(2).to_pylist(), texts)]
             raw = [t.encode() for t in texts]
             columns = [np.concatenate(x) for x in zip(*(
-                (*text_counts(texts[a:b], raw[a:b]), *vocabulary.measures(raw[a:b])) for a, b in pieces(raw)))]
+                (*text_counts(texts[a:b], raw[a:b]), *(m for v in loaded for m in v.measures(raw[a:b])))
+                for a, b in pieces(raw)))]
             yield pa.record_batch({"doc_id": batch.column(0), "lang": pa.array(langs, pa.string())} | {
-                name: pa.array(values, from_pandas=True) for name, values in zip(COUNTS + MEASURES, columns)})
+                name: pa.array(values, from_pandas=True) for name, values in zip((*COUNTS, *measures), columns)})
 
     lang = F.col(lang_col).cast("string") if lang_col else F.lit(None).cast("string")
     rows = materialized(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                                    lang.alias("lang")).mapInArrow(measure, SCHEMA)
+                                    lang.alias("lang")).mapInArrow(measure, schema)
                         .withColumnRenamed("lang", "band")
                         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                                     | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))))
     length = F.log2(F.greatest("n_words", F.lit(1)))
     trends = rows.filter("not base_failed").groupBy(F.col("band").alias("trend_of")).agg(
-        *(F.regr_slope(F.col(m), length).alias(f"{m}_trend") for m in MEASURES))
+        *(F.regr_slope(F.col(m), length).alias(f"{m}_trend") for m in measures))
     level = rows.join(bounded_broadcast(trends), F.col("band") == F.col("trend_of"), "left").select(
         *rows.columns, F.floor(length).alias("size"),
-        *((F.col(m) - F.coalesce(f"{m}_trend", F.lit(0.0)) * length).alias(f"{m}_level") for m in MEASURES))
+        *((F.col(m) - F.coalesce(f"{m}_trend", F.lit(0.0)) * length).alias(f"{m}_level") for m in measures))
     quartiles = materialized(level.filter("not base_failed").rollup(F.col("band").alias("of"), F.col("size").alias("of_size")).agg(
         F.count("*").alias("texts"), *(F.percentile_approx(
-            f"{m}_level", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"{m}_q") for m in MEASURES)))
+            f"{m}_level", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"{m}_q") for m in measures)))
     whole = quartiles.filter("of is not null and of_size is null").select(
-        F.col("of").alias("whole_of"), *(F.col(f"{m}_q").alias(f"{m}_whole") for m in MEASURES))
+        F.col("of").alias("whole_of"), *(F.col(f"{m}_q").alias(f"{m}_whole") for m in measures))
     classes = quartiles.filter(F.col("of_size").isNotNull())
     own = F.coalesce("texts", F.lit(0)) / (F.coalesce("texts", F.lit(0)) + HALF_OWN)
     inside = F.lit(True)
-    for m, least in LEAST_SPREAD.items():
+    for m, least in zip(measures, [*LEAST_SPREAD.values()] * len(vocabularies)):
         q = [F.coalesce(F.col(f"{m}_q")[i] * own, F.lit(0.0)) + F.col(f"{m}_whole")[i] * (1 - own) for i in range(3)]
         spread = F.greatest((q[2] - q[0]) / 1.349,
                             least * (1 + F.sqrt(SHORT / F.greatest("n_words", F.lit(1)))))
@@ -96,7 +113,7 @@ def quality_rules(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     return (level.join(bounded_broadcast(whole), F.col("band") == F.col("whole_of"), "left")
             .join(bounded_broadcast(classes), (F.col("band") == F.col("of")) & (F.col("size") == F.col("of_size")), "left")
             .withColumn("kept", ~F.col("base_failed") & inside)
-            .select("doc_id", "band", *COUNTS, *MEASURES, "base_failed", "kept"))
+            .select("doc_id", "band", *COUNTS, *measures, "base_failed", "kept"))
 
 
 def script(text: str) -> str:
@@ -132,14 +149,40 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+@lru_cache(maxsize=4)
+def vocabulary(kind: str, content: bytes) -> Vocabulary:
+    """A vocabulary from the content of its file; a Python worker keeps it for its next tasks."""
+    if kind == ".model":
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_proto=content)
+        return Vocabulary(lambda words: model.encode(words, num_threads=1),
+                          [model.is_byte(i) for i in range(model.get_piece_size())])
+    if kind == ".tiktoken":
+        from tiktoken import Encoding
+
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+        encoding = Encoding("words", pat_str=CUTS, mergeable_ranks=ranks, special_tokens={})
+        partial = np.zeros(max(ranks.values()) + 1, bool)
+        partial[[rank for token, rank in ranks.items() if not _whole(token)]] = True
+        # Within a text, a word's first token holds the space before it.
+        return Vocabulary(lambda words: [encoding.encode_ordinary(" " + w) for w in words], partial)
+    raise ValueError(f"no vocabulary of this kind is known: {kind}")
+
+
+def _whole(token: bytes) -> bool:
+    try:
+        return bool(token.decode())
+    except UnicodeDecodeError:
+        return False
+
+
 class Vocabulary:
     """Tokens of single words; frequent words are looked up."""
 
-    def __init__(self, model: bytes):
-        from sentencepiece import SentencePieceProcessor
-
-        self.model = SentencePieceProcessor(model_proto=model)
-        self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], is_byte: list[bool] | np.ndarray):
+        self.encode = encode
+        self.is_byte = np.array(is_byte)
         self.known: dict[bytes, bytes] = {}
 
     def tokens(self, text: bytes) -> bytes:
@@ -148,12 +191,12 @@ class Vocabulary:
         if new:
             if len(self.known) > CACHE_WORDS:
                 self.known, new = {}, list(set(words))
-            for word, ids in zip(new, self.model.encode([w.decode() for w in new], num_threads=1)):
+            for word, ids in zip(new, self.encode([w.decode() for w in new])):
                 self.known[word] = np.array(ids, "<u4").tobytes()
         return b"".join(map(self.known.__getitem__, words))
 
     def measures(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """The columns of MEASURES; NaN for a text without tokens."""
+        """The measures in the order of LEAST_SPREAD; NaN for a text without tokens."""
         found = [self.tokens(t) for t in texts]
         count = np.array([len(x) // 4 for x in found])
         ids = np.frombuffer(b"".join(found), "<u4").astype(np.int64)

@@ -69,8 +69,10 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and tokeniser fertility of each document, and whether it is kept."""
-    judged = fertility.quality_rules(_documents(spark, tables_dir), tokenizer("piece_bpe_32k.model"))
-    return judged.select("doc_id", *fertility.COUNTS, "base_failed", "kept", *fertility.MEASURES)
+    vocabularies = [tokenizer("piece_bpe_32k.model"), tokenizer("byte_bpe_multi_50k.tiktoken")]
+    judged = fertility.quality_rules(_documents(spark, tables_dir), vocabularies)
+    return judged.select("doc_id", *fertility.COUNTS, "base_failed", "kept",
+                         *fertility.measures_of(len(vocabularies)))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

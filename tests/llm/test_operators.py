@@ -287,11 +287,33 @@ def test_quality_counts(docs, rows):
         again = {k + j for k in range(len(words) - 2) if windows[tuple(words[k:k + 3])] > 1 for j in range(3)}
         want.append((i, len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
                      len(lines) - len(set(lines)), len(again), len(words) < 50 or 2 * len(again) > len(words)))
-    got = fertility.quality_rules(docs, queries.tokenizer("piece_bpe_32k.model")).collect()
+    got = fertility.quality_rules(docs, [queries.tokenizer("piece_bpe_32k.model")]).collect()
     same([tuple(r[c] for c in ("doc_id", *fertility.COUNTS, "base_failed")) for r in got], want)
     assert not any(r.kept and r.base_failed for r in got)
 
 
+def test_fertility_measures_of_each_vocabulary():
+    """Against tokens of each text, counted one by one."""
+    texts = ["the rain and the wind and the rain", "größe élan 雨雪 🜁🜂 mañana", "x", "", "###$$$ &&&"]
+    for name in ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"):
+        with open(queries.tokenizer(name), "rb") as file:
+            vocabulary = fertility.vocabulary("." + name.split(".")[1], file.read())
+        got = list(zip(*vocabulary.measures([t.encode() for t in texts])))
+        for text, (chars, byte_share, entropy) in zip(texts, got):
+            tokens = [t for word in text.split() for t in vocabulary.encode([word])[0]]
+            if not tokens:
+                assert np.isnan([chars, byte_share, entropy]).all()
+                continue
+            n = len(tokens)
+            assert np.isclose(chars, len("".join(text.split())) / n)
+            assert np.isclose(byte_share, sum(bool(vocabulary.is_byte[t]) for t in tokens) / n)
+            shares = np.array(list(Counter(tokens).values())) / n
+            assert np.isclose(entropy, -(shares * np.log(shares)).sum() / np.log(n) if n > 1 else 1)
+        assert got[0][1] == 0 and got[1][1] > 0
+    with pytest.raises(ValueError):
+        fertility.vocabulary(".txt", b"")
+
+
 def test_quality_bands_part_junk_from_prose(spark, sf01):
     judged = queries.document_quality(spark, sf01).filter("not base_failed").join(
         spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").collect()
@@ -427,7 +449,7 @@ def test_empty_tables(spark, docs):
     for result in (substring_dedup.remove_repeated_passages(none), repeat_index.remove_repeated_bytes(none),
                    exact_dedup.exact_duplicates(none), exact_dedup.drop_exact_duplicates(none),
                    simhash_dedup.simhash_groups(none), simhash_dedup.drop_near_duplicates(none), mixing.mix_sources(none),
-                   packing.pack_documents(none, path), fertility.quality_rules(none, model), personal_data.personal_data(none),
+                   packing.pack_documents(none, path), fertility.quality_rules(none, [model]), personal_data.personal_data(none),
                    language_id.identify_language(none, language_id.train_network(none)), language_id.keep_identified(none, None)):
         assert result.count() == 0
 
