@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climagrid.llm.slicing import (REPLY, column, cuts_of, decode_sorted, encode_sorted, group_starts, packed,
+from climagrid.llm.slicing import (REPLY, column, cuts_of, decode_sorted, encode_sorted, mixed, packed,
                                    range_bounds, read_replies, replies, table_of, unpacked, whole_row)
 from climagrid.operators.common import materialized
 from climagrid.session import shared_root, ship_package
@@ -32,8 +32,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Each partition digests its texts and sends the sorted 64-bit fingerprints, Golomb-coded,
     to the owners of their hash ranges: each one once for every block of rows, with a bit that tells
-    whether the block has it again.  Owners answer with bitmaps of the fingerprints that
-    occur twice.  Only the texts of those suspects are shuffled, and grouped by their bytes
+    whether the block has it again.  They travel in two steps, so that messages stay long however
+    many blocks and owners there are: relays merge those of many blocks in one wide range, and send
+    them on to the owners within it.  Owners answer with bitmaps of the fingerprints that occur
+    twice, which go back the same way.  Only the texts of those suspects are shuffled, and grouped by their bytes
     with copies merged before the shuffle, so a text in a third of all rows is one row of
     each task.
 
@@ -99,38 +101,76 @@ def _fingerprints(digests: bytes) -> np.ndarray:
     return np.frombuffer(digests, ">u8")[::4].astype(np.uint64)
 
 
+class Routes:
+    """The way of fingerprints from blocks over relays to owners.
+
+    The hash space has ``wide`` ranges of ``wide`` owners each.  A relay takes one wide range from
+    so many blocks that it holds about as much as an owner.
+    """
+
+    def __init__(self, blocks: int, rows: int):
+        self.wide = max(1, math.ceil(math.sqrt(rows / OWNER_ROWS)))
+        self.owners = self.wide ** 2
+        self.bundles = max(1, math.ceil(blocks * BLOCK_ROWS / OWNER_ROWS / self.wide))
+
+    def relay(self, block: int, part: int) -> int:
+        return int(mixed(np.array([block], np.uint64))[0]) % self.bundles * self.wide + part
+
+
 def _with_suspects(blocks: DataFrame) -> DataFrame:
-    total = blocks.agg(F.sum("rows")).first()[0] or 0
-    owners = max(1, math.ceil(total / OWNER_ROWS))
+    count, total = blocks.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    routes = Routes(count, total)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lower = range_bounds(owners)
         for batch in batches:
             for row in batch.to_pylist():
                 values, times = np.unique(_fingerprints(row["digests"]), return_counts=True)
-                cuts = cuts_of(values, owners)
                 yield from table_of(REQUEST, [
-                    (i, row["slice"], encode_sorted(values[a:b] - lower[i]), packed(times[a:b] > 1))
-                    for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]).to_batches()
+                    (routes.relay(row["slice"], i), row["slice"], hashes, again)
+                    for i, hashes, again in _messages(values, times > 1, routes.wide)]).to_batches()
+
+    def forward(key: tuple, table: pa.Table) -> pa.Table:
+        relay = key[0].as_py()
+        values, again, _, _ = _merged(table, range_bounds(routes.wide)[relay % routes.wide])
+        return table_of(REQUEST, [(i, relay, *x) for i, *x in _messages(values, again, routes.owners)])
+
+    def back(key: tuple, asked: pa.Table, answers: pa.Table) -> pa.Table:
+        part = key[0].as_py() % routes.wide
+        values, _, of, sizes = _merged(asked, range_bounds(routes.wide)[part])
+        return replies("twice", part, asked, read_replies(answers, "twice", values, 64, routes.owners)[of], sizes)
 
     def mark(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        return _mark(left.to_pylist(), right, owners)
+        return _mark(left.to_pylist(), right, routes.wide)
 
-    bitmaps = blocks.mapInArrow(ask, REQUEST).groupBy("owner").applyInArrow(_twice, REPLY)
+    asked = blocks.mapInArrow(ask, REQUEST).groupBy("owner")
+    answers = asked.applyInArrow(forward, REQUEST).groupBy("owner").applyInArrow(_twice, REPLY)
+    bitmaps = asked.cogroup(answers.groupBy("slice")).applyInArrow(back, REPLY)
     return blocks.groupBy("slice").cogroup(bitmaps.groupBy("slice")).applyInArrow(mark, ROW)
 
 
-def _twice(key: tuple, table: pa.Table) -> pa.Table:
-    """One bit per fingerprint of a block: it occurs twice or more, in one block or in several."""
+def _messages(values: np.ndarray, again: np.ndarray, ranges: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Distinct sorted fingerprints by hash range: its number, their code, and whether each occurs again."""
+    lower, cuts = range_bounds(ranges), cuts_of(values, ranges)
+    for i in np.flatnonzero(np.diff(cuts)).tolist():
+        a, b = cuts[i], cuts[i + 1]
+        yield i, encode_sorted(values[a:b] - lower[i]), packed(again[a:b])
+
+
+def _merged(table: pa.Table, lower: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """The distinct fingerprints of some messages, whether each occurs twice or more, the place of
+    every sent one among them, and how many each message has."""
     parts = [decode_sorted(x) for x in table.column("hashes").to_pylist()]
     again = [unpacked(x, len(part)) for x, part in zip(table.column("again").to_pylist(), parts)]
-    values = np.concatenate(parts)
-    order = np.argsort(values, kind="stable")
-    starts = group_starts(values[order])
-    counts = np.diff(np.append(starts, len(values)))
-    flags = np.empty(len(values), bool)
-    flags[order] = np.repeat((counts > 1) | np.logical_or.reduceat(np.concatenate(again)[order], starts), counts)
-    return replies("twice", key[0].as_py(), table, flags, [len(x) for x in parts])
+    values, of, times = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    twice = times > 1
+    twice[of[np.concatenate(again)]] = True
+    return values + lower, twice, of, [len(x) for x in parts]
+
+
+def _twice(key: tuple, table: pa.Table) -> pa.Table:
+    """One bit per fingerprint of a relay: it occurs twice or more, in one block or in several."""
+    _, twice, of, sizes = _merged(table, np.uint64(0))
+    return replies("twice", key[0].as_py(), table, twice[of], sizes)
 
 
 def _mark(blocks: list[dict], bitmaps: pa.Table, owners: int) -> pa.Table:

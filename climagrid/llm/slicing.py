@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -160,6 +161,7 @@ def decode_sorted(code: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.uint64)
 
 
+@lru_cache(maxsize=8)
 def range_bounds(owners: int, bits: int = 64) -> np.ndarray:
     """The first value of each owner's range, for values of so many bits."""
     return np.array([-((-i << bits) // owners) for i in range(owners)], np.uint64)

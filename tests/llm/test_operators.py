@@ -101,7 +101,10 @@ def test_repeated_bytes(docs, rows, frequent):
     same(repeat_index.remove_repeated_bytes(docs, frequent=frequent).collect(), want)
 
 
-def test_exact_duplicates(docs, rows):
+@pytest.mark.parametrize("owner_rows", [exact_dedup.OWNER_ROWS, 4])
+def test_exact_duplicates(docs, rows, monkeypatch, owner_rows):
+    """With one owner of fingerprints, and with 25 behind many relays."""
+    monkeypatch.setattr(exact_dedup, "OWNER_ROWS", owner_rows)
     groups = defaultdict(list)
     for i, text, *_ in rows:
         groups[(text or "").encode().translate(exact_dedup.FOLD)].append(i)
@@ -116,6 +119,16 @@ def test_exact_duplicates(docs, rows):
          [(i, t) for t, i in largest.items()])
 
 
+def test_fingerprint_messages_stay_long():
+    """However many rows there are, relays and owners hold as much, and messages do not shrink to single values."""
+    for rows in (10 ** 6, 10 ** 9, 5 * 10 ** 10):
+        routes = exact_dedup.Routes(rows // exact_dedup.BLOCK_ROWS + 1, rows)
+        assert rows / routes.owners <= exact_dedup.OWNER_ROWS
+        assert rows / routes.wide / routes.bundles <= 1.1 * exact_dedup.OWNER_ROWS
+        assert exact_dedup.BLOCK_ROWS / routes.wide > 50
+        assert rows / routes.bundles / routes.owners > 1000
+
+
 def test_simhash_groups(docs, rows):
     prints = []
     for _, text, *_ in rows:
