@@ -20,7 +20,8 @@ from climagrid.session import shared_root, ship_package
 BLOCK_ROWS = 1 << 14
 OWNER_ROWS = 1 << 20
 BLOCK = "slice long, rows int, doc_ids binary, known binary, digests binary"
-REQUEST = "owner int, slice long, hashes binary, again binary"
+# Relays are met again by number, so it has the type of a reply's slice: Spark deals int and long apart.
+REQUEST = "owner long, slice long, hashes binary, again binary"
 RESULT = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 ROW = "row long, doc_id long, text_sha256 string, suspect boolean"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

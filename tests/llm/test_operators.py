@@ -102,9 +102,17 @@ def test_repeated_bytes(docs, rows, frequent):
 
 
 @pytest.mark.parametrize("owner_rows", [exact_dedup.OWNER_ROWS, 4])
-def test_exact_duplicates(docs, rows, monkeypatch, owner_rows):
-    """With one owner of fingerprints, and with 25 behind many relays."""
+def test_exact_duplicates(spark, docs, rows, monkeypatch, owner_rows):
+    """With one owner of fingerprints, and with 25 behind many relays, each shuffle in several partitions."""
     monkeypatch.setattr(exact_dedup, "OWNER_ROWS", owner_rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        check_exact_duplicates(docs, rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def check_exact_duplicates(docs, rows):
     groups = defaultdict(list)
     for i, text, *_ in rows:
         groups[(text or "").encode().translate(exact_dedup.FOLD)].append(i)
