@@ -13,11 +13,12 @@ from climagrid.operators.common import bounded_broadcast, materialized
 BLOCKS = 256             # blocks of each source; the last epoch ends at a block
 PROBES = 32              # exponents tried in one pass
 PASSES = 5
+MAX_EPOCHS = 4.0         # up to here, repeated text teaches a model almost as much as new text
 STEEPEST = 64.0          # exponent beyond which the largest source has practically all
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def mix_sources(docs: DataFrame, max_epochs: float = 1.25, target_entropy: float | None = None,
+def mix_sources(docs: DataFrame, max_epochs: float = MAX_EPOCHS, target_entropy: float | None = None,
                 budget: int | None = None, seed: int = 0, source_col: str = "source",
                 text_col: str = "text") -> DataFrame:
     """Repeat documents so that each source has its share of the mixture.

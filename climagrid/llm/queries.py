@@ -41,8 +41,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents of a mixture in which small sources are seen up to 1.25 times."""
-    return mixing.mix_sources(_documents(spark, tables_dir), max_epochs=1.25).select(
+    """The documents of a mixture in which small sources are seen up to four times."""
+    return mixing.mix_sources(_documents(spark, tables_dir)).select(
         "row.doc_id", "row.source", "tokens", "epoch", "position")
 
 

@@ -29,8 +29,8 @@ def distinct_fingerprints(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document, those of small sources partly twice."""
-    return mixing.mix_sources(docs, max_epochs=1.25).select("row.*")
+    """Every document, those of small sources up to four times."""
+    return mixing.mix_sources(docs).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -274,6 +274,18 @@ def test_mixing_meets_its_limits_or_fails(spark):
     assert mixing.mix_sources(df, budget=12_000, max_epochs=1.25, source_col="from.where").count() == pytest.approx(1200, rel=0.02)
 
 
+def test_small_sources_gain_in_the_mixture(spark, tmp_path):
+    """A source of a twentieth of the largest one's size is seen four times, not just a little more than once."""
+    import corpus_pipeline
+
+    sizes = {"large": 8000, "middle": 2000, "small": 400}
+    docs = spark.createDataFrame([(i, "w " * 10, s) for s, n in sizes.items() for i in range(n)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for mixed in (queries.source_mixture(spark, str(tmp_path)), corpus_pipeline.mixed_sources(spark, docs, "")):
+        used = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+        assert used["large"] == 8000 and used["small"] == pytest.approx(1600, rel=0.02) and used["middle"] > 3000
+
+
 def test_a_text_in_a_third_of_all_rows_is_sent_once_a_block():
     texts = ["same"] * 40_000 + [str(i) for i in range(80_000)] + ["7", "8"]
     blocks = []
