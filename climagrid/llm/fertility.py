@@ -8,6 +8,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ SYMBOLS = "#*$%&|<>"
 WHITE = "\t\n\x0b\x0c\r "
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
-CACHE_WORDS = 200_000
 #: Spreads (quartile distance scaled to a normal distribution) from the median of texts of like
 #: length in a language or script within which a measure may lie.
 BAND = 4.0
@@ -80,8 +80,8 @@ def quality_rules(docs: DataFrame, vocabularies: list[str], id_col: str = "doc_i
             langs = [lang or script(t) for lang, t in zip(batch.column(2).to_pylist(), texts)]
             raw = [t.encode() for t in texts]
             columns = [np.concatenate(x) for x in zip(*(
-                (*text_counts(texts[a:b], raw[a:b]), *(m for v in loaded for m in v.measures(raw[a:b])))
-                for a, b in pieces(raw)))]
+                (*text_counts(texts[a:b], raw[a:b]), *(m for v in loaded for m in v.measures(raw[a:b], words)))
+                for a, b in pieces(raw) for words in [different_words(raw[a:b])]))]
             yield pa.record_batch({"doc_id": batch.column(0), "lang": pa.array(langs, pa.string())} | {
                 name: pa.array(values, from_pandas=True) for name, values in zip((*COUNTS, *measures), columns)})
 
@@ -165,8 +165,21 @@ def vocabulary(kind: str, content: bytes) -> Vocabulary:
         encoding = Encoding("words", pat_str=CUTS, mergeable_ranks=ranks, special_tokens={})
         partial = np.zeros(max(ranks.values()) + 1, bool)
         partial[[rank for token, rank in ranks.items() if not _whole(token)]] = True
-        # Within a text, a word's first token holds the space before it.
-        return Vocabulary(lambda words: [encoding.encode_ordinary(" " + w) for w in words], partial)
+        width = np.zeros(len(partial), np.int64)
+        width[list(ranks.values())] = list(map(len, ranks))
+
+        def encode(words: list[str]) -> list[list[int]]:
+            """Within a text, a word's first token holds the space before it, and none reaches into the next word.
+
+            Only a wide space at the start of a word could join one before it, so such words are read alone."""
+            together = [w for w in words if not w[:1].isspace()]
+            ids = encoding.encode_ordinary("".join(" " + w for w in together))
+            ends = np.cumsum([1 + len(w.encode()) for w in together])
+            cuts = [0, *np.searchsorted(np.cumsum(width[np.array(ids, int)]), ends, "right").tolist()]
+            found = (ids[a:b] for a, b in pairwise(cuts))
+            return [encoding.encode_ordinary(" " + w) if w[:1].isspace() else next(found) for w in words]
+
+        return Vocabulary(encode, partial)
     raise ValueError(f"no vocabulary of this kind is known: {kind}")
 
 
@@ -177,30 +190,34 @@ def _whole(token: bytes) -> bool:
         return False
 
 
+def different_words(texts: list[bytes]) -> tuple[list[str], np.ndarray, list[int]]:
+    """The different words of all texts, which of them each word is, and how many words each text has."""
+    words = [t.split() for t in texts]
+    found = pa.array(list(chain.from_iterable(words)), pa.binary()).dictionary_encode()
+    return found.dictionary.cast(pa.string()).to_pylist(), found.indices.to_numpy(), list(map(len, words))
+
+
 class Vocabulary:
-    """Tokens of single words; frequent words are looked up."""
+    """Tokens of single words; each different word of some texts is encoded once."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], is_byte: list[bool] | np.ndarray):
         self.encode = encode
         self.is_byte = np.array(is_byte)
-        self.known: dict[bytes, bytes] = {}
-
-    def tokens(self, text: bytes) -> bytes:
-        words = text.split()
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) > CACHE_WORDS:
-                self.known, new = {}, list(set(words))
-            for word, ids in zip(new, self.encode([w.decode() for w in new])):
-                self.known[word] = np.array(ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
-
-    def measures(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """The measures in the order of LEAST_SPREAD; NaN for a text without tokens."""
-        found = [self.tokens(t) for t in texts]
-        count = np.array([len(x) // 4 for x in found])
-        ids = np.frombuffer(b"".join(found), "<u4").astype(np.int64)
-        owner = np.repeat(np.arange(len(texts)), count)
+
+    def measures(self, texts: list[bytes], words: tuple[list[str], np.ndarray, list[int]] | None = None
+                 ) -> tuple[np.ndarray, ...]:
+        """The measures in the order of LEAST_SPREAD; NaN for a text without tokens.
+
+        ``words`` are the ``different_words`` of the texts, if they are known."""
+        different, which, n_words = words or different_words(texts)
+        tokens = self.encode(different)
+        length = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        # The tokens of each different word are copied to wherever it stands.
+        times = length[which]
+        first = (np.cumsum(length) - length)[which] - (np.cumsum(times) - times)
+        ids = np.fromiter(chain.from_iterable(tokens), np.int64, length.sum())[np.repeat(first, times) + np.arange(times.sum())]
+        owner = np.repeat(np.repeat(np.arange(len(texts)), n_words), times)
+        count = np.bincount(owner, minlength=len(texts))
         chars = np.array([len(t.decode()) - sum(map(t.count, map(str.encode, WHITE))) for t in texts])
         size = len(self.is_byte)
         pairs, times = np.unique(owner * size + ids, return_counts=True)

@@ -347,6 +347,21 @@ def test_fertility_measures_of_each_vocabulary():
         fertility.vocabulary(".txt", b"")
 
 
+def test_words_are_encoded_together_as_alone():
+    """One call for all different words of some texts gives the tokens that each has by itself."""
+    texts = ["wind größe 雨雪 'tis x's ### 12ab \u00a0 rain\u00a0 \u00a0snow \u3000\u00a0 \u2003fog\u2003 wind", "wind sun\u00a0", "", "\u00a0hail"]
+    with open(queries.tokenizer("byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        vocabulary = fertility.vocabulary(".tiktoken", file.read())
+    words, which, counts = fertility.different_words([t.encode() for t in texts])
+    assert len(set(words)) == len(words) and counts == [len(split(t)) for t in texts]
+    assert [words[i].encode() for i in which] == [w for t in texts for w in split(t)]
+    assert vocabulary.encode(words) == [vocabulary.encode([w])[0] for w in words]
+    calls = []
+    counted = fertility.Vocabulary(lambda words: calls.append(words) or vocabulary.encode(words), vocabulary.is_byte)
+    counted.measures([t.encode() for t in texts])
+    assert calls == [words]
+
+
 def test_quality_bands_part_junk_from_prose(spark, sf01):
     judged = queries.document_quality(spark, sf01).filter("not base_failed").join(
         spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").collect()
