@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import pickle
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
@@ -18,8 +19,10 @@ from climagrid.session import ship_package
 UNDETERMINED = "und"
 LONGEST = 24             # bytes that the network reads at once; longer words are read in parts
 CONTEXT = 4              # bytes on either side of a part that are read, but not counted
-TRAINING_DOCS = 2000     # labelled documents of each language in a sample, by hash of id and text
-SCORED_DOCS = 1000       # held-out documents of each language that tell the least score
+WORDS_EACH = 10_000      # readings of each language's words in one pass, at least
+PART_WORDS = 100_000     # readings of words from which one task learns
+TURNS = 8                # how often the tasks' networks are averaged
+STEPS = 1 << 16          # scores are counted in so many steps
 MARGIN = 0.75            # good texts outside a sample may score so much lower than those in it
 CACHE_WORDS = 250_000
 HIDDEN, EMBEDDED = 16, 12
@@ -67,22 +70,24 @@ class Network:
         scores /= scores.sum(-1, keepdims=True)
         return (scores, features, steps) if keep else scores
 
-    def gradients(self, words: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
-        """Backpropagation through time of the mean cross-entropy over all positions."""
+    def gradients(self, words: np.ndarray, label: np.ndarray, weight: np.ndarray | None = None) -> dict[str, np.ndarray]:
+        """Backpropagation through time of the mean cross-entropy over all positions, each times its word's weight."""
         w, (n, length) = self.weights, words.shape
         scores, features, steps = self.forward(words, keep=True)
         real = (words != PAD)[..., None]
         error = scores.copy()
         error[np.arange(n), :, label] -= 1
         error *= real / real.sum()
+        if weight is not None:
+            error *= weight[:, None, None]
         grads = {k: np.zeros_like(v) for k, v in w.items()}
         grads["out"] = np.einsum("nth,ntl->hl", features, error, optimize=True)
         grads["out_bias"] = error.sum((0, 1))
         back = error @ w["out"].T
         back = np.stack((back[..., :HIDDEN], back[:, ::-1, HIDDEN:]))
         into = np.zeros((2, 256, 3 * HIDDEN), np.float32)
+        found = np.empty((2, length, n, 3 * HIDDEN), error.dtype)
         carry = np.zeros((2, n, HIDDEN), np.float32)
-        side = np.arange(2)[:, None]
         for t in reversed(range(length)):
             byte, state, update, reset, new, live = steps[t]
             carry = carry + back[:, :, t]
@@ -93,14 +98,19 @@ class Network:
                                       through * state * reset * (1 - reset)), axis=-1)
             grads["new"] += (reset * state).transpose(0, 2, 1) @ d_new
             grads["gates"] += state.transpose(0, 2, 1) @ d_gates
-            np.add.at(into, (side, byte), np.concatenate((d_gates, d_new), axis=-1))
+            found[:, t, :, :2 * HIDDEN], found[:, t, :, 2 * HIDDEN:] = d_gates, d_new
             carry = (carry - step * update + through * reset + d_gates @ w["gates"].transpose(0, 2, 1))
+        for side, read in enumerate((words, words[:, ::-1])):
+            at = read.T.ravel()
+            order = np.argsort(at, kind="stable")
+            values, first = np.unique(at[order], return_index=True)
+            into[side, values] = np.add.reduceat(found[side].reshape(-1, 3 * HIDDEN)[order], first)
         grads["input"] = w["embed"].T @ into
         grads["bias"] = into.sum(1, keepdims=True)
         grads["embed"] = (into @ w["input"].transpose(0, 2, 1)).sum(0)
         return grads
 
-    def train(self, words: np.ndarray, label: np.ndarray, passes: int = 3, batch: int = 512,
+    def train(self, words: np.ndarray, label: np.ndarray, weight: np.ndarray, passes: int = 3, batch: int = 512,
               rate: float = 0.01, seed: int = 5) -> None:
         """Adam over shuffled batches of words of like length, with a falling rate."""
         rng, moments, step = np.random.default_rng(seed), {}, 0
@@ -113,7 +123,7 @@ class Network:
                 chosen = order[start:start + batch]
                 step += 1
                 part = words[chosen, :lengths[chosen].max()]
-                for k, g in self.gradients(part, label[chosen]).items():
+                for k, g in self.gradients(part, label[chosen], weight[chosen]).items():
                     m, v = moments.get(k, (0.0, 0.0))
                     moments[k] = m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
                     self.weights[k] -= (rate * (1 - step / (total + 1)) * (m / (1 - 0.9 ** step))
@@ -150,61 +160,82 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().replace("\0", " ").encode().split()
 
 
-def _sample(labelled: DataFrame, most_docs: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """(text, lang, draw, docs) of about ``most_docs`` documents of each language, or of all ``docs``
-    that it has if they are fewer; rows with the same id and text have the same draw."""
-    known = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"),
-        F.xxhash64(F.col(id_col).cast("string"), text_col).alias("draw"))
-    sizes = materialized(known.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("docs")))
-    return known.join(bounded_broadcast(sizes), F.col("lang") == F.col("of")).filter(
-        F.col("draw") / 2.0 ** 64 + 0.5 <= most_docs / F.col("docs")).select("text", "lang", "draw", "docs")
+def _known(labelled: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    """(text, lang) of the rows that have both."""
+    return labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
 
 
-def train_network(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang", most_docs: int = TRAINING_DOCS,
-                  words_each: int = 10_000) -> Network | None:
-    """A network trained on a bounded sample: about ``most_docs`` documents of each language, with
-    words from all parts of their texts, and of these ``words_each`` for each language, so that
-    a frequent language is not favoured.  None if no row has both text and language."""
-    ship_package(labelled.sparkSession)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word, or part of a long word, stands in texts of each language."""
+    def counted() -> pa.RecordBatch:
+        rows = [(lang, part, n) for lang, words in found.items() for word, n in words.items() for part, _, _ in parts_of(word)]
+        langs, parts, times = zip(*rows) if rows else ((), (), ())
+        return pa.record_batch({"lang": pa.array(langs, pa.string()), "word": pa.array(parts, pa.binary()),
+                                "times": pa.array(times, pa.int64())})
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of each text, its share of twice the words needed, at even distances."""
-        for batch in batches:
-            found = []
-            for text, docs in zip(batch.column(0).to_pylist(), batch.column(3).to_pylist()):
-                words, share = words_of(text), -(-2 * words_each // min(docs, most_docs))
-                at = np.linspace(0, len(words), min(share, len(words)), endpoint=False).astype(int)
-                # Of a long word, another part each time.
-                found.append([parts[i % len(parts)][0] for i in at if (parts := parts_of(words[i]))])
-            yield pa.record_batch({"lang": batch.column(1), "draw": batch.column(2),
-                                   "words": pa.array(found, pa.list_(pa.binary()))})
-
-    rows = (_sample(labelled, most_docs, id_col, text_col, lang_col)
-            .mapInArrow(spread, "lang string, draw long, words array<binary>")
-            .dropDuplicates(["lang", "draw"]).collect())
-    words = defaultdict(list)
-    for row in sorted(rows, key=lambda row: (row["lang"], row["draw"])):
-        words[row["lang"]] += map(bytes, row["words"])
-    labels = sorted(x for x in words if words[x])
+    found: dict[str, Counter] = defaultdict(Counter)
+    for batch in batches:
+        for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            found[lang].update(words_of(text))
+        if sum(map(len, found.values())) > CACHE_WORDS:
+            yield counted()
+            found.clear()
+    yield counted()
+
+
+def train_network(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Network | None:
+    """A network trained on every word of all documents with text and language; None if there are none.
+
+    Each different word of a language is read at least once and weighs as much as its share of that
+    language's words, so a frequent language is not favoured; frequent words are read more often instead
+    of weighing much more.  Tasks learn from parts of the words; their networks are averaged ``TURNS`` times.
+    """
+    ship_package(labelled.sparkSession)
+    words = materialized(_known(labelled, text_col, lang_col).mapInArrow(_count_words, "lang string, word binary, times long")
+                         .groupBy("lang", "word").agg(F.sum("times").alias("times")))
+    sizes = materialized(words.groupBy(F.col("lang").alias("of")).agg(
+        F.sum("times").alias("total"), F.greatest(F.count("*") / 4, F.lit(WORDS_EACH)).alias("readings")))
+    labels = sorted(row["of"] for row in sizes.collect())
     if not labels:
         return None
-    rng = np.random.default_rng(3)
-    chosen = [words[x][i] for x in labels for i in rng.integers(0, len(words[x]), words_each)]
+    share = F.col("times") / F.col("total")
+    readings = F.ceil(share * F.col("readings")).cast("int")
+    read = words.join(bounded_broadcast(sizes), F.col("lang") == F.col("of")).select(
+        "lang", "word", (share / readings).alias("weight"), F.explode(F.sequence(F.lit(1), readings)).alias("reading"))
+    count = read.count()
+    parts = -(-count // PART_WORDS)
+    place = F.xxhash64("lang", "word", "reading")
+    read = materialized(read.select("lang", "word", (F.col("weight") * (count / len(labels))).alias("weight"),
+                                    F.pmod(place, F.lit(TURNS)).alias("turn"),
+                                    F.pmod(F.xxhash64(place), F.lit(parts)).alias("part")))
+    passes = max(1, round(6 * WORDS_EACH * len(labels) / count))
     network = Network(labels)
-    network.train(padded(chosen), np.repeat(np.arange(len(labels)), words_each))
+    for turn in range(TURNS):
+        rate = 0.01 * (1 - turn / TURNS)
+
+        def learn(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+            table = table.sort_by([("word", "ascending"), ("lang", "ascending")])
+            label = np.searchsorted(network.labels, table.column("lang").to_pylist())
+            network.train(padded(table.column("word").to_pylist()), label,
+                          table.column("weight").to_numpy().astype(np.float32), passes, rate=rate)
+            return pa.table({"part": [key[0].as_py()], "weights": [pickle.dumps(network.weights)]})
+
+        learned = read.filter(F.col("turn") == turn).repartition(parts, "part").groupBy("part").applyInArrow(
+            learn, "part long, weights binary").collect()
+        if learned:
+            found = [pickle.loads(row["weights"]) for row in sorted(learned, key=lambda row: row["part"])]
+            network.weights = {k: np.mean([w[k] for w in found], axis=0) for k in network.weights}
     return network
 
 
 def train_with_least_score(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           lang_col: str = "lang", most_docs: int = SCORED_DOCS) -> tuple[Network | None, float]:
+                           lang_col: str = "lang") -> tuple[Network | None, float]:
     """A network trained on nine tenths of the labelled documents, and the least score to trust.
 
-    The rest, about ``most_docs`` of each language, tells the score (see ``least_score``).
+    All the others, whose labels the network has not seen, tell the score (see ``least_score``).
     """
     held_out = F.pmod(F.xxhash64(text_col, F.col(id_col).cast("string")), F.lit(10)) == 0
-    network = train_network(labelled.filter(~held_out), id_col, text_col, lang_col)
+    network = train_network(labelled.filter(~held_out), text_col, lang_col)
     if network is None:
         return None, 0.0
     model = labelled.sparkSession.sparkContext.broadcast(network)
@@ -214,22 +245,21 @@ def train_with_least_score(labelled: DataFrame, id_col: str = "doc_id", text_col
         for batch in batches:
             langs, scores = reader.judge(batch.column(0).to_pylist())
             right = [a == b for a, b in zip(langs, batch.column(1).to_pylist())]
-            yield pa.record_batch({"draw": batch.column(2), "score": pa.array(scores, pa.float64()),
-                                   "right": pa.array(right, pa.bool_())}).filter(
+            yield pa.record_batch({"score": pa.array(scores, pa.float64()), "right": pa.array(right, pa.bool_())}).filter(
                 pa.array([x != UNDETERMINED for x in langs], pa.bool_()))
 
-    rows = (_sample(labelled.filter(held_out), most_docs, id_col, text_col, lang_col)
-            .mapInArrow(score, "draw long, score double, right boolean").dropDuplicates(["draw"]).collect())
-    return network, least_score([(row["score"], row["right"]) for row in rows])
+    rows = (_known(labelled.filter(held_out), text_col, lang_col).mapInArrow(score, "score double, right boolean")
+            .groupBy((F.ceil(F.col("score") * STEPS) / STEPS).alias("score"), "right").count().collect())
+    return network, least_score([(row["score"], row["right"]) for row in rows], [row["count"] for row in rows])
 
 
-def least_score(judged: list[tuple[float, bool]]) -> float:
-    """From (score, right) of labels: the score up to which wrong ones outnumber right ones by the
+def least_score(judged: list[tuple[float, bool]], times: list[int] | None = None) -> float:
+    """From (score, right) of labels, each found once or so many ``times``: the score up to which wrong ones outnumber right ones by the
     most, but at least MARGIN of the lowest score of a right one."""
     least = MARGIN * min((score for score, right in judged if right), default=0.0)
     most = ahead = 0
-    for score, right in sorted(judged):
-        ahead += -1 if right else 1
+    for (score, right), n in sorted(zip(judged, times or [1] * len(judged))):
+        ahead += -n if right else n
         if ahead > most:
             most, least = ahead, max(least, float(np.nextafter(score, 1)))
     return least

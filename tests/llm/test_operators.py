@@ -413,11 +413,29 @@ def test_rare_languages_are_learned_from_whole_texts(spark):
     header = "terms and conditions of this licence " * 30
     rows = [(i, header + "".join(rng.choice("aeiou") + rng.choice("bdg") for _ in range(4)) + " wind rain" * 200, "en") for i in range(2000)]
     rows += [(-i, header + "žluťoučký kůň úpěl ďábelské ódy " * 100, "cs") for i in range(1, 6)]
-    network = language_id.train_network(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_docs=50)
+    network = language_id.train_network(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert network.labels == ["cs", "en"]
     assert language_id.Reader(network).judge(["příliš žluťoučký kůň", "wind rain"])[0] == ["cs", "en"]
 
 
+def test_every_labelled_document_is_learned_from(spark, monkeypatch):
+    """A word in one of 5,000 documents is counted, and all held-out documents tell the least score."""
+    rows = [(i, f"wind rain only{i}", "en") for i in range(5000)] + [(-i, f"vent pluie seul{i}", "fr") for i in range(1, 5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    counted = language_id._known(docs, "text", "lang").mapInArrow(language_id._count_words, "lang string, word binary, times long")
+    got = Counter()
+    for r in counted.collect():
+        got[r.lang, bytes(r.word).decode()] += r.times
+    assert got == Counter((lang, word) for _, text, lang in rows for word in text.split())
+    seen, least_score = [], language_id.least_score
+    monkeypatch.setattr(language_id, "PART_WORDS", 5000)
+    monkeypatch.setattr(language_id, "least_score", lambda judged, times: seen.append(sum(times)) or least_score(judged, times))
+    network, _ = language_id.train_with_least_score(docs)
+    held_out = docs.filter("pmod(xxhash64(text, cast(doc_id as string)), 10) = 0").count()
+    assert seen == [held_out]
+    assert language_id.Reader(network).judge(["wind rain", "vent pluie"])[0] == ["en", "fr"]
+
+
 def test_language_stage_without_labels_keeps_texts(spark):
     import corpus_pipeline
 
