merged_tile_features merges boxes after a single shuffle

Symptom: merged_tile_features wrote 608 MB of shuffle and read 672 MB for 0.02 GB of input tables.
Evidence: The plan of merge_features held 12 exchanges. Features were dealt by their values, which hold doubles; Spark groups by a normalised form of them, did not recognise the partitioning and shuffled again for each window, aggregate and join.
Fix: Features are dealt once by tile layer and hash of their values, which all steps can use. Windows give the edges of a group and the ends of merged spans, in place of a self-join and aggregates.
Effect: at 1 GB of input CPU 1940 -> 826 s, shuffle 6.19 -> 1.48 GB, spill 0.04 -> 0.00 GB, read 0.33 -> 0.29 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 705 -> 730 MB; at 6 GB of input CPU 7456 -> 2590 s, shuffle 36.50 -> 8.80 GB, spill 2.09 -> 0.00 GB, read 1.97 -> 1.73 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 705 -> 830 MB; with hot keys, at 1 GB of input CPU 1732 -> 808 s, shuffle 6.19 -> 1.48 GB, spill 0.04 -> 0.00 GB, read 0.33 -> 0.29 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 705 -> 730 MB.

@@ -7,17 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from climagrid.functions.keys import normalize_zero
+
 TILE_LAYER = ["tileset", "z", "x", "y", "layer"]
-GROUP = [*TILE_LAYER, "values"]
+SPREAD = [*TILE_LAYER, "values_hash"]
+GROUP = [*SPREAD, "values"]
 
 
 def merge_spans(boxes: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
-    """Spans ``low`` to ``high`` with equal ``keys`` that overlap or touch, as one each."""
+    """Spans ``low`` to ``high`` with equal ``keys`` that overlap or touch, as one each.
+
+    A merged span starts where no earlier one reaches, and ends where those before the next start end.
+    """
     order = Window.partitionBy(*keys).orderBy(low, high)
     reach = F.max(high).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return (boxes.withColumn("starts", F.when(F.col(low) <= reach, 0).otherwise(1))
-            .withColumn("span", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*keys, "span").agg(F.min(low).alias(low), F.max(high).alias(high)).drop("span"))
+    last = F.max(high).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    starts = (boxes.select(*keys, low, reach.alias("reach"), last.alias("last"))
+              .where(F.col("reach").isNull() | (F.col(low) > F.col("reach"))))
+    end = F.coalesce(F.lead("reach").over(Window.partitionBy(*keys).orderBy(low)), F.col("last"))
+    return starts.select(*keys, low, end.alias(high))
 
 
 def merge_features(features: DataFrame) -> DataFrame:
@@ -26,17 +34,22 @@ def merge_features(features: DataFrame) -> DataFrame:
     The boxes of such a group cover exactly the pixels that it covered before, without overlap:
     each pixel row is cut into its longest runs, and equal runs in successive rows form one box.
     Cells of one lattice row are merged first, which leaves few boxes to cut where others begin or end.
-    One shuffle by tile, layer and values serves all steps; what it brings together is bounded
-    by the pixels of a tile.
+    Features without attributes or without a part of their tile layer's key are left out.
+    One shuffle by tile, layer and hash of the values serves all steps; what it brings together is
+    bounded by the pixels of a tile.  The values themselves cannot serve as its key: Spark groups by
+    a normalised form of doubles, does not recognise the partitioning and would shuffle for each step.
     """
-    boxes = features.select(*TILE_LAYER, F.array_sort(F.map_entries("attrs")).alias("values"), "x0", "y0", "x1", "y1")
-    rows = merge_spans(boxes.repartition(*GROUP), [*GROUP, "y0", "y1"], "x0", "x1")
-    edges = rows.select(*GROUP, F.explode(F.array("y0", "y1")).alias("edge")).groupBy(*GROUP).agg(
-        F.array_sort(F.collect_set("edge")).alias("edges"))
-    inside = F.filter("edges", lambda e: (e >= F.col("y0")) & (e <= F.col("y1")))
+    attrs = F.transform_values("attrs", lambda _, value: normalize_zero(value))
+    boxes = features.dropna(subset=[*TILE_LAYER, "attrs"]).select(
+        *TILE_LAYER, F.array_sort(F.map_entries(attrs)).alias("values"), "x0", "y0", "x1", "y1")
+    spread = boxes.withColumn("values_hash", F.hash("values")).repartition(*SPREAD)
+    rows = merge_spans(spread, [*GROUP, "y0", "y1"], "x0", "x1")
+    group = Window.partitionBy(*GROUP)
+    edges = F.array_union(F.collect_set("y0").over(group), F.collect_set("y1").over(group))
+    inside = F.array_sort(F.filter("edges", lambda e: (e >= F.col("y0")) & (e <= F.col("y1"))))
     strips = F.transform(F.slice("inside", 1, F.size("inside") - 1), lambda e, i: F.struct(
         e.alias("top"), F.get("inside", i + 1).alias("bottom")))
-    cut = rows.join(edges, GROUP).withColumn("inside", inside).select(*GROUP, "x0", "x1", F.inline(strips))
+    cut = rows.withColumn("edges", edges).withColumn("inside", inside).select(*GROUP, "x0", "x1", F.inline(strips))
     runs = merge_spans(cut, [*GROUP, "top", "bottom"], "x0", "x1")
     merged = merge_spans(runs, [*GROUP, "x0", "x1"], "top", "bottom")
     return merged.select(*TILE_LAYER, "x0", F.col("top").alias("y0"), "x1", F.col("bottom").alias("y1"),

@@ -10,6 +10,9 @@ from climagrid.operators import areas, merging
 from climagrid.plans import tile_jobs
 from pyspark.sql import functions as F
 
+FEATURE = ("tileset string, z int, x int, y int, layer string, x0 int, y0 int, x1 int, y1 int, "
+           "attrs map<string,double>")
+
 
 def flooded(classes):
     """(cells, class) of each connected area of ``classes``: (column, row) -> class."""
@@ -101,14 +104,29 @@ def test_merged_boxes_cover_the_same_pixels(spark):
         if draw.random() < 0.5:
             attrs = dict(reversed(attrs.items()))
         rows.append((f"t{draw.randrange(2)}", 2, 0, draw.randrange(2), "l", x, y, x + draw.randint(1, 6), y + draw.randint(1, 6), attrs))
-    df = spark.createDataFrame(rows + rows[:50], "tileset string, z int, x int, y int, layer string, x0 int, y0 int, "
-                               "x1 int, y1 int, attrs map<string,double>")
+    df = spark.createDataFrame(rows + rows[:50], FEATURE)
     merged = merging.merge_features(df)
     assert plain(merged) == by_pixel(rows)
     report = merging.merge_report(df, merged).collect()
     assert sum(r.features_before for r in report) == 450 and sum(r.features_after for r in report) == merged.count()
 
 
+def test_merging_shuffles_once(spark):
+    df = spark.createDataFrame([("t", 2, 0, 0, "l", 0, 0, 1, 1, {"a": 1.0})], FEATURE)
+    plan = merging.merge_features(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_merging_of_zeros_missing_numbers_and_missing_keys(spark):
+    nan = float("nan")
+    box = lambda x, attrs, layer="l": ("t", 2, 0, 0, layer, x, 0, x + 1, 1, attrs)
+    rows = [box(0, {"a": -0.0}), box(1, {"a": 0.0}), box(5, {"a": nan}), box(6, {"a": nan}), box(10, {"a": None}),
+            box(11, {"a": None}), box(20, {}), box(21, {}), box(30, None), box(31, {"a": 1.0}, None)]
+    merged = merging.merge_features(spark.createDataFrame(rows, FEATURE).repartition(3)).collect()
+    assert sorted((r.x0, r.x1, str(r.attrs)) for r in merged) == [
+        (0, 2, "{'a': 0.0}"), (5, 7, "{'a': nan}"), (10, 12, "{'a': None}"), (20, 22, "{}")]
+
+
 def test_merged_tiles_of_the_stored_datasets(spark, sf001):
     merged, report = tile_jobs.run_merged_features(spark, sf001)
     facts = tile_jobs.read_table(spark, sf001, "stored_facts").unionByName(tile_jobs.read_table(spark, sf001, "global_facts"))
