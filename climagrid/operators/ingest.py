redelivery_changes finds old and new facts in one aggregate

Symptom: redelivery_changes wrote and read 146 MB of shuffle for 0.05 GB of input tables.
Evidence: Facts were shuffled once by cell key and delivery, to merge repeated rows, and then again by cell key (71 and 74 MB). Most of each shuffled row was the 32-letter text of the cell key.
Fix: One aggregate by cell key takes the newest delivery's values and those of the last earlier delivery. The cell key, which is only compared, is shuffled as 16 bytes instead of its text.
Effect: at 1 GB of input CPU 869 -> 856 s, shuffle 2.05 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 49 -> 57 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 4160 -> 4062 s, shuffle 12.56 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 73 -> 96 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 873 -> 815 s, shuffle 2.05 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 49 -> 59 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -330,8 +330,9 @@ def redelivery_changes(cube_rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Every delivery is turned into facts by the rules of the ingest.  A key's
     new fact is that of the newest delivery, its old one that of the last
-    earlier delivery holding the key.  Files delivered once are left out before
-    any value is converted.
+    earlier delivery holding the key; of rows repeated in a delivery the largest
+    values count.  One aggregate finds both, so each fact is shuffled once.
+    Files delivered once are left out before any value is converted.
     """
     tagged = tag_dataset(cube_rows, catalog_files(catalog, "RCM"))
     # One row per dataset: a bounded broadcast.
@@ -341,13 +342,15 @@ def redelivery_changes(cube_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     kept = drop_empty_cells(tagged.join(newest, "dataset_id"))
     key = ["dataset_id", "coordinate_hash", "warming_scenario"]
     values = ["low_value", "mid_value", "high_value"]
-    deliveries = (to_statistics(map_variables(kept)).groupBy(*key, "delivered_at")
-                  .agg(*[F.max(c).alias(c) for c in values]).join(newest, "dataset_id"))
     is_new = F.col("delivered_at") == F.col("newest")
-    pairs = deliveries.groupBy(*key).agg(
-        F.max(F.when(is_new, F.struct(*values))).alias("new"),
-        F.max(F.when(~is_new, F.struct("delivered_at", F.struct(*values).alias("fact"))))["fact"].alias("old"))
-    new, old = F.col("new"), F.col("old")
+    # The cell key is only compared here, and its bytes are half as long as their text.
+    facts = to_statistics(map_variables(kept)).withColumn("coordinate_hash", F.unhex("coordinate_hash"))
+    pairs = facts.join(newest, "dataset_id").groupBy(*key).agg(
+        F.bool_or(is_new).alias("has_new"), F.bool_or(~is_new).alias("has_old"),
+        *[F.max(F.when(is_new, F.col(c))).alias(f"new_{c}") for c in values],
+        *[F.max(F.when(~is_new, F.struct("delivered_at", c)))[c].alias(f"old_{c}") for c in values])
+    new, old = [F.when(F.col(f"has_{side}"), F.struct(*[F.col(f"{side}_{c}").alias(c) for c in values]))
+                for side in ("new", "old")]
     both = new.isNotNull() & old.isNotNull()
     equal = new.eqNullSafe(old)
     mids = [F.when(~side["mid_value"].isin(ERROR_VALUE, BARREN_VALUE), side["mid_value"])

@@ -1,6 +1,7 @@
 """Places, regions and histories against plain loops over whole tables."""
 
 import collections
+import datetime
 import math
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from climagrid.operators import history, ingest, regions, spelling
 from climagrid.plans import enrich_jobs, ingest_jobs, scenario_jobs, tile_jobs
-from climagrid.schema import MID_COLUMNS, PERCENTILE_COLUMNS, SCENARIOS
+from climagrid.schema import MID_COLUMNS, PERCENTILE_COLUMNS, RCM_VARIABLES, SCENARIOS
 from climagrid.sources.tables import read_table
 
 KEY = ["dataset_id", "coordinate_hash", "warming_scenario"]
@@ -241,6 +242,34 @@ def test_delivery_history(spark, sf001, odd):
                 assert end is not None and (end < start or end == start and old != new)
 
 
+def made_up_deliveries(spark, catalog, rows):
+    """The only entry of a whole-number regional dataset, and cube rows of its file for (day, lon, values)."""
+    entry = catalog.where("grid = 'RCM' AND unit <> 'z-score'").orderBy("id").limit(1)
+    file = entry.first()["filename"]
+    schema = "source_file string, delivered_at timestamp, wl double, lat double, lon double, " + ", ".join(
+        f"{c} double" for c in RCM_VARIABLES)
+    cube = [(file, day and datetime.datetime(2025, 1, day), 1.0, 10.0, lon, *map(float, values)) for day, lon, values in rows]
+    return entry, spark.createDataFrame(cube, schema).repartition(4)
+
+
+def cell_shuffles(df):
+    """Shuffles by cell in the plan of a table that has not been computed yet."""
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return sum("Exchange hashpartitioning" in line and "coordinate_hash" in line for line in plan)
+
+
+def test_redelivery_with_repeated_and_missing_rows(spark, sf001):
+    nan = float("nan")
+    entry, cube = made_up_deliveries(spark, read_table(spark, sf001, "dataset_catalog"), [
+        (1, 10.0, [5] * 4), (2, 10.0, [7] * 4), (2, 10.0, [9] * 4), (3, 10.0, [9] * 4),  # same as the larger repeat
+        (2, 10.2, [1, nan, nan, 3]), (2, 10.2, [nan, 2, 2, nan]), (3, 10.2, [1, 2, 2, 3]),  # same, from two halves
+        (3, 10.4, [1] * 4), (1, 10.6, [4] * 4), (1, 10.8, [1] * 4), (3, 10.8, [4] * 4),  # added, removed, changed
+        (None, 11.0, [1] * 4)])  # without a time: neither old nor new, so counted as added and as removed
+    found = ingest.redelivery_changes(cube, entry)
+    assert cell_shuffles(found) == 1
+    assert [tuple(r)[1:] for r in found.collect()] == [("1.0", 2, 2, 2, 1, 3)]
+
+
 def test_tile_differences(spark, sf01, odd):
     for tables in (sf01, odd):
         cube, catalog = read_table(spark, tables, "cube_rows"), read_table(spark, tables, "dataset_catalog")
