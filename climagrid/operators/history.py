@@ -42,19 +42,25 @@ def delivery_history(cube_rows: DataFrame, gcm_rows: DataFrame, catalog: DataFra
 
     Every delivery is read by the rules of the ingest and replaces its dataset.  Deliveries that
     repeat a fact lengthen its span; a fact that vanishes and comes back has two spans.  A key's
-    facts meet in one window, which holds at most one row per delivery.
+    facts meet in one window, which holds at most one row per delivery.  Facts are shuffled with the
+    bytes of their cell key, half as long as its text, and before the delivery's columns are joined.
     """
     spans = None
     for rows, grid, to_facts in ((cube_rows, "RCM", _regional_facts), (gcm_rows, "GCM", ing.global_facts)):
         tagged = ing.tag_dataset(rows, ing.catalog_files(catalog, grid))
-        facts = _per_delivery(to_facts(tagged)).join(deliveries(tagged), ["dataset_id", "delivered_at"])
+        facts = to_facts(tagged).withColumn("coordinate_hash", F.unhex("coordinate_hash"))
+        facts = _per_delivery(facts).repartition(*KEY).join(deliveries(tagged), ["dataset_id", "delivered_at"])
         order = Window.partitionBy(*KEY).orderBy("number")
         fact = F.struct(*VALUES)
         repeats = (F.lag("number").over(order) == F.col("number") - 1) & F.lag(fact).over(order).eqNullSafe(fact)
-        marked = facts.withColumn("starts", F.when(repeats, 0).otherwise(1))
-        part = (marked.withColumn("span", F.sum("starts").over(order)).groupBy(*KEY, "span")
-                .agg(*[F.max(c).alias(c) for c in VALUES], F.min("delivered_at").alias("valid_from"),
-                     F.max_by("replaced_at", "number").alias("valid_to")).drop("span"))
+        whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        starts = facts.withColumns({
+            "repeats": F.coalesce(repeats, F.lit(False)), "ended_before": F.lag("replaced_at").over(order),
+            "ended_last": F.last("replaced_at").over(whole)}).where("NOT repeats")
+        # A span ends when the last fact before the next span was replaced.
+        valid_to = F.coalesce(F.lead("ended_before").over(order), F.col("ended_last"))
+        part = starts.select(*KEY, *VALUES, F.col("delivered_at").alias("valid_from"), valid_to.alias("valid_to")) \
+            .withColumn("coordinate_hash", F.lower(F.hex("coordinate_hash")))
         spans = part if spans is None else spans.unionByName(part)
     return spans
 

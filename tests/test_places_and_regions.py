@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from climagrid.functions.keys import rcm_hash
 from climagrid.operators import history, ingest, regions, spelling
 from climagrid.plans import enrich_jobs, ingest_jobs, scenario_jobs, tile_jobs
 from climagrid.schema import MID_COLUMNS, PERCENTILE_COLUMNS, RCM_VARIABLES, SCENARIOS
@@ -253,9 +254,14 @@ def made_up_deliveries(spark, catalog, rows):
 
 
 def cell_shuffles(df):
-    """Shuffles by cell in the plan of a table that has not been computed yet."""
-    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
-    return sum("Exchange hashpartitioning" in line and "coordinate_hash" in line for line in plan)
+    """Shuffles by cell in the plan of a table that has not been computed yet: lines of the plan from each to the next."""
+    found = []
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        if "Exchange hashpartitioning" in line and "coordinate_hash" in line:
+            found.append([])
+        if found:
+            found[-1].append(line)
+    return found
 
 
 def test_redelivery_with_repeated_and_missing_rows(spark, sf001):
@@ -266,10 +272,26 @@ def test_redelivery_with_repeated_and_missing_rows(spark, sf001):
         (3, 10.4, [1] * 4), (1, 10.6, [4] * 4), (1, 10.8, [1] * 4), (3, 10.8, [4] * 4),  # added, removed, changed
         (None, 11.0, [1] * 4)])  # without a time: neither old nor new, so counted as added and as removed
     found = ingest.redelivery_changes(cube, entry)
-    assert cell_shuffles(found) == 1
+    assert len(cell_shuffles(found)) == 1
     assert [tuple(r)[1:] for r in found.collect()] == [("1.0", 2, 2, 2, 1, 3)]
 
 
+def test_history_with_repeated_and_missing_rows(spark, sf001):
+    nan = float("nan")
+    entry, cube = made_up_deliveries(spark, read_table(spark, sf001, "dataset_catalog"), [
+        (1, 10.0, [5] * 4), (2, 10.0, [7] * 4), (2, 10.0, [9] * 4), (3, 10.0, [9] * 4),  # the larger repeat counts
+        (1, 10.2, [1] * 4), (3, 10.2, [1] * 4),  # gone for a while
+        (2, 10.4, [2, nan, nan, nan]), (2, 10.4, [nan, 2, 2, 2]), (3, 10.4, [2] * 4),  # whole from two halves
+        (None, 11.0, [1] * 4)])  # held at no time
+    kept = history.delivery_history(cube, read_table(spark, sf001, "gcm_rows"), entry)
+    per_delivery = cell_shuffles(kept)[0]
+    assert not any("Join" in line for line in per_delivery)
+    cells = {r.key: r.lon for r in cube.select("lon", rcm_hash(F.col("lon"), F.col("lat")).alias("key")).collect()}
+    days = lambda r: tuple(t and t.day for t in (r.valid_from, r.valid_to))
+    assert sorted((cells[r.coordinate_hash], int(r.mid_value), *days(r)) for r in kept.collect()) == [
+        (10.0, 5, 1, 2), (10.0, 9, 2, None), (10.2, 1, 1, 2), (10.2, 1, 3, None), (10.4, 2, 2, None)]
+
+
 def test_tile_differences(spark, sf01, odd):
     for tables in (sf01, odd):
         cube, catalog = read_table(spark, tables, "cube_rows"), read_table(spark, tables, "dataset_catalog")
